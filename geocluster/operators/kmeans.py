@@ -45,7 +45,7 @@ from geocluster.operators.nearest import (
     LITERAL_MAX,
     Center,
     assign_nearest,
-    assign_nearest_by_group,
+    nearest_in_array,
 )
 
 # Rows sampled per requested center before falling back to a larger sample.
@@ -91,6 +91,19 @@ def sample_distinct(
         frac = min(1.0, frac * 64)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when it has fewer partitions than that.
+
+    Small inputs often load as one partition; every k-means pass would then
+    run in a single task. Large inputs already have many partitions and are
+    left as they are, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def location_key(lat: str = "lat", lon: str = "lon") -> Column:
     return F.concat(F.col(lat).cast("string"), F.lit(","), F.col(lon).cast("string"))
 
@@ -137,25 +150,54 @@ def _move_km(method: str, a: Center, b: Center) -> float:
     return 2 * EARTH_RADIUS_KM * math.atan2(math.sqrt(h), math.sqrt(1 - h))
 
 
-def _centers_frame(spark, group_cols, group_types, state) -> DataFrame:
-    fields = [T.StructField(g, t) for g, t in zip(group_cols, group_types)]
-    fields += [
-        T.StructField("cluster_id", T.IntegerType()),
-        T.StructField("lat", T.DoubleType()),
-        T.StructField("lon", T.DoubleType()),
-    ]
-    rows = [(*g, c.cluster_id, c.lat, c.lon) for g, cs in state.items() for c in cs]
-    return spark.createDataFrame(rows, T.StructType(fields))
-
-
-def _assign(points, state, group_cols, group_types, method):
-    if not group_cols:
-        return assign_nearest(points, state[()], method, distance_col=None, xyz=("x", "y", "z"))
-    n = sum(len(cs) for cs in state.values())
-    centers = _centers_frame(points.sparkSession, group_cols, group_types, state)
-    return assign_nearest_by_group(
-        points, centers, list(group_cols), method, distance_col=None, n_centers=n, xyz=("x", "y", "z")
+CENTER_ARRAY = "array<struct<id:int,lat:double,lon:double,x:double,y:double,z:double>>"
+
+
+def centers_literal(centers: list[Center]) -> Column:
+    """The centers as one array-of-struct literal, built by a single SQL expression.
+
+    Values are written with ``repr``, which round-trips every double exactly.
+    """
+    items = ",".join(
+        f"named_struct('id', {c.cluster_id}, 'lat', {c.lat!r}D, 'lon', {c.lon!r}D, "
+        f"'x', {c.x!r}D, 'y', {c.y!r}D, 'z', {c.z!r}D)"
+        for c in centers
     )
+    return F.expr(f"CAST(array({items}) AS {CENTER_ARRAY})")
+
+
+class _Assigner:
+    """Nearest-center labelling for every pass of one run.
+
+    The labelling expression scans an array of centers and has the same shape
+    every pass, so it is built once and Spark reuses its compiled code. When
+    ungrouped, the array is a literal folded into the plan (complex literals
+    are referenced, not spelled out in generated code). When grouped, one row
+    per group holding its array is built on the driver and broadcast-joined to
+    the points on the group key, within a checked size.
+    """
+
+    def __init__(self, spark, group_cols, group_types, method):
+        self.spark = spark
+        self.group_cols = list(group_cols)
+        fields = [T.StructField(g, t) for g, t in zip(group_cols, group_types)]
+        self.schema = T.StructType(fields + [T.StructField("_centers", T.DataType.fromDDL(CENTER_ARRAY))])
+        self.nearest = nearest_in_array("_centers", method, xyz=("x", "y", "z"))
+
+    def prepare(self, points: DataFrame) -> DataFrame:
+        return points
+
+    def label(self, prepared: DataFrame, state: dict, id_col: str = "cluster_id") -> DataFrame:
+        """``prepared`` with ``id_col``, the nearest center of its own group."""
+        if not self.group_cols:
+            out = prepared.withColumn("_centers", centers_literal(state[()]))
+        else:
+            rows = [(*g, [(c.cluster_id, c.lat, c.lon, c.x, c.y, c.z) for c in cs]) for g, cs in state.items()]
+            table = self.spark.createDataFrame(rows, self.schema)
+            if sum(len(cs) for cs in state.values()) <= BROADCAST_MAX:
+                table = F.broadcast(table)
+            out = prepared.join(table, self.group_cols)
+        return out.withColumn(id_col, self.nearest["id"]).drop("_centers")
 
 
 def _initial_state(init: DataFrame, group_cols) -> dict:
@@ -219,7 +261,7 @@ def kmeans(
     spark = points.sparkSession
     pts = points if "x" in points.columns else with_cartesian(points)
     if persist:
-        pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
+        pts = spread(pts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         group_types = [pts.schema[g].dataType for g in group_cols]
         if init is None:
@@ -233,24 +275,25 @@ def kmeans(
         state = _initial_state(init, group_cols)
         if not state:
             raise ValueError("no initial centers")
+        assigner = _Assigner(spark, group_cols, group_types, method)
+        base = assigner.prepare(pts)
+        sum_exprs = [
+            F.count(F.lit(1)).alias("n"),
+            F.avg("x").alias("mx"),
+            F.avg("y").alias("my"),
+            F.avg("z").alias("mz"),
+        ]
+        lat, lon = vector_to_latlon("mx", "my", "mz", centroid)
+        nx, ny, nz = cartesian(lat, lon)
+        out_exprs = [*group_cols, "cluster_id", lat.alias("lat"), lon.alias("lon"), nx.alias("x"), ny.alias("y"), nz.alias("z")]
         done: dict = {}
         shift: dict = {}
         for it in range(1, max_iter + 1):
             active = {g: cs for g, cs in state.items() if g not in done}
             if not active:
                 break
-            assigned = _assign(pts, active, group_cols, group_types, method)
-            sums = assigned.groupBy(*group_cols, "cluster_id").agg(
-                F.count(F.lit(1)).alias("n"),
-                F.avg("x").alias("mx"),
-                F.avg("y").alias("my"),
-                F.avg("z").alias("mz"),
-            )
-            lat, lon = vector_to_latlon("mx", "my", "mz", centroid)
-            nx, ny, nz = cartesian(lat, lon)
-            new_rows = sums.select(
-                *group_cols, "cluster_id", lat.alias("lat"), lon.alias("lon"), nx.alias("x"), ny.alias("y"), nz.alias("z")
-            ).collect()
+            assigned = assigner.label(base, active)
+            new_rows = assigned.groupBy(*group_cols, "cluster_id").agg(*sum_exprs).select(*out_exprs).collect()
             by_group: dict = {}
             for r in new_rows:
                 by_group.setdefault(tuple(r[c] for c in group_cols), []).append(r)
@@ -276,7 +319,7 @@ def kmeans(
         iterations = {g: done.get(g, max_iter) for g in state}
         converged = {g: g in done for g in state}
 
-        final = _assign(pts, state, group_cols, group_types, method)
+        final = assigner.label(base, state)
         counts = {
             (tuple(r[c] for c in group_cols), r.cluster_id): r.n
             for r in final.groupBy(*group_cols, "cluster_id").agg(F.count(F.lit(1)).alias("n")).collect()
@@ -295,7 +338,8 @@ def kmeans(
             for c in cs
         ]
         centers = spark.createDataFrame(rows, T.StructType(fields))
-        labelled = _assign(points if "x" in points.columns else with_cartesian(points), state, group_cols, group_types, method)
+        source = points if "x" in points.columns else with_cartesian(points)
+        labelled = assigner.label(assigner.prepare(source), state)
         if "x" not in points.columns:
             labelled = labelled.drop("x", "y", "z")
         return KMeansResult(centers, labelled, iterations, shift, converged)

@@ -32,7 +32,7 @@ from geocluster.functions.geometry import (
 from geocluster.functions.parsing import valid_location
 
 # Up to this many centers the distance expressions are unrolled.
-UNROLL_MAX = 32
+UNROLL_MAX = 24
 # Largest center set written into a plan as literals.
 LITERAL_MAX = 20_000
 # Largest total number of centers broadcast for per-group assignment.
@@ -125,6 +125,10 @@ def nearest_center(
     )
 
 
+def _center_struct_type() -> str:
+    return "array<struct<id:int,lat:double,lon:double,x:double,y:double,z:double>>"
+
+
 def assign_nearest(
     points: DataFrame,
     centers: DataFrame | list[Center],
@@ -137,12 +141,30 @@ def assign_nearest(
 
     Appends ``id_col`` and, unless ``distance_col`` is None, the distance in km
     by ``method`` (``"chord"`` or ``"great_circle"``). Narrow: no shuffle.
+
+    Up to ``UNROLL_MAX`` centers are unrolled into the generated code. Larger
+    sets travel as data: one row holding the array of centers is broadcast
+    and joined on a constant key, so the plan stays the same size whatever k
+    is, and repeated runs with new centers reuse the compiled code.
     """
     check_method(method)
     if isinstance(centers, DataFrame):
         centers = collect_centers(centers)
-    best = nearest_center(centers, method, xyz=xyz)
-    out = points.withColumn("_nearest", best).withColumn(id_col, F.col("_nearest.id"))
+    if len(centers) <= UNROLL_MAX:
+        best = nearest_center(centers, method, xyz=xyz)
+        out = points.withColumn("_nearest", best)
+    else:
+        table = points.sparkSession.createDataFrame(
+            [(0, [(c.cluster_id, c.lat, c.lon, c.x, c.y, c.z) for c in centers])],
+            f"_one int, _centers {_center_struct_type()}",
+        )
+        out = (
+            points.withColumn("_one", F.lit(0))
+            .join(F.broadcast(table), "_one")
+            .withColumn("_nearest", nearest_in_array("_centers", method, xyz=xyz))
+            .drop("_one", "_centers")
+        )
+    out = out.withColumn(id_col, F.col("_nearest.id"))
     if distance_col:
         out = out.withColumn(distance_col, F.col("_nearest.d"))
     return out.drop("_nearest")

@@ -138,9 +138,9 @@ def kmeans_elbow(spark: SparkSession, data_dir: str, k_max: int = 10) -> DataFra
     """
     from pyspark import StorageLevel
 
-    from geocluster.operators.kmeans import sample_locations
+    from geocluster.operators.kmeans import sample_locations, spread
 
-    pts = with_cartesian(comma_points(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    pts = spread(with_cartesian(comma_points(spark, data_dir))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = pts.count()
         if n == 0:

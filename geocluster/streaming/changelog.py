@@ -1,0 +1,31 @@
+"""Append-only per-batch output, resolved into a keyed table on read.
+
+Each micro-batch writes its rows into its own ``batch_id=<n>`` partition with
+dynamic partition overwrite. A batch that Spark replays after a restart
+overwrites its own partition, so nothing is counted twice; readers combine the
+partitions by key (sum, max or latest), which is the upsert.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
+    (
+        batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(path)
+    )
+
+
+def read_changelog(spark: SparkSession, path: str) -> DataFrame | None:
+    """All committed batch rows, or None if no batch has been written."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
