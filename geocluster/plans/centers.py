@@ -9,6 +9,7 @@ from geocluster.functions.geometry import chord_km, haversine_km
 from geocluster.operators.kmeans import center_shift as shift_between
 from geocluster.operators.nearest import assign_nearest
 from geocluster.plans.points import all_points, comma_points
+from geocluster.plans.reference_sql import center_set as _cs, chord as _chord, haversine as _hav, points_cte as _pts, ALL_POINTS as _ALL, xyz as _xyz
 from geocluster.sources.center_sets import center_set
 from geocluster.sources.tables import CENTER_SETS, read_table
 
@@ -126,3 +127,53 @@ def approx_distance_percentiles(
     return agg.select(
         F.posexplode("est").alias("i", "d_km"), "n_points"
     ).select(F.get(qs, F.col("i")).alias("q"), "d_km", "n_points")
+
+
+# Reference SQL (DuckDB) stating what each job returns; used by the tests.
+def _nearest_sql(points: str, set_name: str, dist) -> str:
+    d = dist("p.lat", "p.lon", "c.lat", "c.lon")
+    return f"""
+SELECT any_value(source_file) AS source_file, any_value(line_no) AS line_no, any_value(lat) AS lat, any_value(lon) AS lon,
+       arg_min(cid, [d, cid]) AS cluster_id, min(d) AS distance_km
+FROM (SELECT p.*, c.cluster_id AS cid, {d} AS d
+      FROM (SELECT *, row_number() OVER () AS rid FROM {points}) p, {_cs(set_name)} c
+      WHERE c.lat IS NOT NULL AND c.lon IS NOT NULL)
+GROUP BY rid
+"""
+
+
+NEAREST_WEST5_CHORD_SQL = _nearest_sql(_pts("comma"), "west_5", _chord)
+NEAREST_WORLD12_ARC_SQL = _nearest_sql(_ALL, "world_12", _hav)
+WEST5_SHIFT_SQL = f"""
+SELECT o.cluster_id, o.lat AS old_lat, o.lon AS old_lon, n.lat AS new_lat, n.lon AS new_lon,
+       {_chord('o.lat', 'o.lon', 'n.lat', 'n.lon')} AS chord_km, {_hav('o.lat', 'o.lon', 'n.lat', 'n.lon')} AS arc_km
+FROM {_cs('west_5')} o JOIN {_cs('west_5_moved')} n USING (cluster_id)
+"""
+TOTAL_SHIFT_SQL = f"""
+WITH b AS {_cs('west_5')},
+s AS (SELECT set_name, cluster_id, lat, lon FROM center_sets WHERE set_name <> 'west_5'),
+names AS (SELECT DISTINCT set_name FROM s),
+j AS (SELECT coalesce(n.set_name, x.set_name) AS set_name, coalesce(x.cluster_id, b.cluster_id) AS cluster_id, x.lat, x.lon, b.lat AS b_lat, b.lon AS b_lon,
+             x.cluster_id IS NOT NULL AND b.cluster_id IS NOT NULL AND x.lat IS NOT NULL AND x.lon IS NOT NULL
+             AND b.lat IS NOT NULL AND b.lon IS NOT NULL AS m
+      FROM names n CROSS JOIN b FULL OUTER JOIN s x ON x.set_name = n.set_name AND x.cluster_id = b.cluster_id)
+SELECT set_name, CAST(count(*) FILTER (WHERE m) AS INTEGER) AS n_matched,
+       CAST(count(*) FILTER (WHERE NOT m) AS INTEGER) AS n_unmatched,
+       coalesce(sum(CASE WHEN m THEN {_chord('b_lat', 'b_lon', 'lat', 'lon')} END), 0.0) AS total_chord_km,
+       coalesce(sum(CASE WHEN m THEN {_hav('b_lat', 'b_lon', 'lat', 'lon')} END), 0.0) AS total_arc_km,
+       count(*) FILTER (WHERE NOT m) = 0 AS comparable
+FROM j GROUP BY set_name
+"""
+SET_DISTANCES_SQL = f"""
+SELECT a.set_name, a.cluster_id AS from_id, b.cluster_id AS to_id,
+       {_chord('a.lat', 'a.lon', 'b.lat', 'b.lon')} AS chord_km, {_hav('a.lat', 'a.lon', 'b.lat', 'b.lon')} AS arc_km
+FROM center_sets a JOIN center_sets b ON a.set_name = b.set_name AND a.cluster_id < b.cluster_id
+"""
+
+REFERENCE_SQL = {
+    "assign_nearest_chord": NEAREST_WEST5_CHORD_SQL,
+    "assign_nearest_great_circle": NEAREST_WORLD12_ARC_SQL,
+    "center_shift": WEST5_SHIFT_SQL,
+    "total_center_shift": TOTAL_SHIFT_SQL,
+    "center_set_distances": SET_DISTANCES_SQL,
+}

@@ -11,6 +11,7 @@ from geocluster.operators.kmeans import KMeansResult, kmeans, kmeans_step as one
 from geocluster.operators.nearest import assign_nearest
 from geocluster.plans.devices import device_locations
 from geocluster.plans.points import all_points, comma_points
+from geocluster.plans.reference_sql import center_set as _cs, chord as _chord, points_cte as _pts, xyz as _xyz
 from geocluster.session import fresh_dir
 from geocluster.sources.center_sets import center_set
 from geocluster.sources.runs import read_run_assignments as typed_assignments
@@ -215,3 +216,29 @@ def kmeans_model_apply(spark: SparkSession, data_dir: str, k: int = 5, model_dir
         .join(n_reports, "cluster_id", "left")
         .select("cluster_id", "lat", "lon", "n_train", F.coalesce("n_reports", F.lit(0)).alias("n_reports"))
     )
+
+
+# Reference SQL (DuckDB) stating what each job returns; used by the tests.
+SAMPLE_FIVE_CENTERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY h, id) - 1 AS INTEGER) AS cluster_id, source_file, line_no, lat, lon
+FROM (SELECT DISTINCT source_file, line_no, lat, lon, source_file || ':' || CAST(line_no AS VARCHAR) AS id,
+             md5('1:' || source_file || ':' || CAST(line_no AS VARCHAR)) AS h FROM {_pts('comma')})
+ORDER BY h, id LIMIT 5
+"""
+_PX, _PY, _PZ = _xyz("p.lat", "p.lon")
+ONE_PASS_WEST5_SQL = f"""
+WITH p AS (SELECT *, row_number() OVER () AS rid, {_PX} AS px, {_PY} AS py, {_PZ} AS pz FROM {_pts('comma')} p),
+a AS (SELECT rid, any_value(px) AS px, any_value(py) AS py, any_value(pz) AS pz, arg_min(c.cluster_id, [d, c.cluster_id]) AS cid
+      FROM (SELECT p.*, c.cluster_id, {_chord('p.lat', 'p.lon', 'c.lat', 'c.lon')} AS d FROM p, {_cs('west_5')} c) c
+      GROUP BY rid),
+m AS (SELECT cid, count(*) AS n_points, avg(px) AS mx, avg(py) AS my, avg(pz) AS mz FROM a GROUP BY cid),
+n AS (SELECT cid AS cluster_id, n_points,
+             degrees(asin(greatest(-1.0, least(1.0, mz / 6371.0)))) AS lat, degrees(atan2(my, mx)) AS lon FROM m)
+SELECT n.cluster_id, n.lat, n.lon, n.n_points, {_chord('o.lat', 'o.lon', 'n.lat', 'n.lon')} AS shift_km
+FROM n JOIN {_cs('west_5')} o USING (cluster_id)
+"""
+
+REFERENCE_SQL = {
+    "sample_centers": SAMPLE_FIVE_CENTERS_SQL,
+    "kmeans_step": ONE_PASS_WEST5_SQL,
+}

@@ -27,6 +27,7 @@ from geocluster.sources.device_status import (
     quarantine,
     with_fields,
 )
+from geocluster.plans.reference_sql import DEVICE_LOCATIONS as _DL, DEVICE_SPLIT as _DS, center_set as _cs_sql, chord as _chord, haversine as _hav, report_time as _rt, xyz as _xyz
 from geocluster.sources.keyed_table import merge_into
 from geocluster.sources.sinks import write_device_locations
 from geocluster.sources.tables import CENTER_SETS, DEVICE_STATUS_RAW, read_table
@@ -348,3 +349,150 @@ def approx_hot_cells(spark: SparkSession, data_dir: str, share: float = 0.01) ->
     cells = with_cell(reports, 10).groupBy("cell_lat", "cell_lon").agg(F.count(F.lit(1)).alias("est_reports"))
     total = reports.agg(F.count(F.lit(1))).scalar()
     return cells.where(F.col("est_reports") >= total * F.lit(share))
+
+
+# Reference SQL (DuckDB) stating what each job returns; used by the tests.
+DEVICE_LOCATIONS_SQL = f"SELECT lat, lon, ts, manufacturer, model, device_id FROM {_DL}"
+DEVICE_EXTENT_SQL = (
+    f"SELECT min(lat) - 10 AS lat_min, max(lat) + 10 AS lat_max, min(lon) - 10 AS lon_min, "
+    f"max(lon) + 10 AS lon_max, count(*) AS n_points FROM {_DL}"
+)
+_REASON = f"""
+  SELECT *, CASE WHEN regexp_matches(value, '^\\s*$') THEN 'blank'
+                 WHEN len(f) <> 14 THEN 'field_count'
+                 WHEN NOT (lat IS NOT NULL AND lon IS NOT NULL AND abs(lat) <= 90 AND abs(lon) <= 180) THEN 'bad_coordinate'
+                 WHEN lat = 0 AND lon = 0 THEN 'zero_location' END AS reason
+  FROM (SELECT *,
+          CASE WHEN regexp_matches(trim(f[13], ' '), '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$')
+               THEN TRY_CAST(trim(f[13], ' ') AS DOUBLE) END AS lat,
+          CASE WHEN regexp_matches(trim(f[14], ' '), '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$')
+               THEN TRY_CAST(trim(f[14], ' ') AS DOUBLE) END AS lon
+        FROM {_DS})"""
+QUARANTINE_SQL = f"""
+SELECT source_file, line_no, received_at, value, reason, CAST(len(f) AS INTEGER) AS n_fields
+FROM ({_REASON}) WHERE reason IS NOT NULL
+"""
+FILE_REPORT_SQL = f"""
+SELECT source_file, count(*) AS n_lines,
+  count(*) FILTER (WHERE reason IS NULL) AS n_accepted,
+  count(*) FILTER (WHERE reason = 'blank') AS n_blank,
+  count(*) FILTER (WHERE reason = 'field_count') AS n_field_count,
+  count(*) FILTER (WHERE reason = 'bad_coordinate') AS n_bad_coordinate,
+  count(*) FILTER (WHERE reason = 'zero_location') AS n_zero_location,
+  count(*) FILTER (WHERE reason IS NULL AND {_rt('f[1]')} IS NULL) AS n_bad_time,
+  min(received_at) AS first_received, max(received_at) AS last_received
+FROM ({_REASON}) GROUP BY source_file
+"""
+REPORT_DEDUP_SQL = (
+    f"SELECT device_id, ts, lat, lon, manufacturer, model, count(*) AS n_copies FROM {_DL} "
+    f"GROUP BY device_id, ts, lat, lon, manufacturer, model"
+)
+_FOURTEEN = f"(SELECT * FROM {_DS} WHERE len(f) = 14)"
+NAME_PARTS_SQL = f"""
+SELECT device_name,
+  CASE WHEN strpos(device_name, ' ') > 0 THEN substr(device_name, 1, strpos(device_name, ' ') - 1) ELSE device_name END AS manufacturer,
+  CASE WHEN strpos(device_name, ' ') > 0 THEN string_split(device_name, ' ')[2] END AS model,
+  CASE WHEN strpos(device_name, ' ') > 0 THEN substr(device_name, strpos(device_name, ' ') + 1) END AS full_model,
+  n_lines
+FROM (SELECT f[2] AS device_name, count(*) AS n_lines FROM {_FOURTEEN} GROUP BY 1)
+"""
+NAME_CONFLICTS_SQL = f"""
+SELECT f[3] AS device_id, CAST(count(DISTINCT f[2]) AS INTEGER) AS n_names, list_sort(list(DISTINCT f[2])) AS names,
+       count(*) AS n_lines
+FROM {_FOURTEEN} GROUP BY 1 HAVING count(DISTINCT f[2]) >= 2
+"""
+LATE_LINES_SQL = f"""
+SELECT CAST(ts AS DATE) AS report_day, count(*) AS n_rows, count(*) FILTER (WHERE delay_s > 3600) AS n_late,
+       max(delay_s) AS max_delay_s
+FROM (SELECT ts, CAST(floor((epoch_us(received_at) - epoch_us(ts)) / 1000000.0) AS BIGINT) AS delay_s
+      FROM (SELECT received_at, {_rt('f[1]')} AS ts FROM {_FOURTEEN}) WHERE ts IS NOT NULL)
+GROUP BY 1
+"""
+DAILY_ACTIVITY_SQL = (
+    f"SELECT CAST(ts AS DATE) AS report_day, manufacturer, count(*) AS n_reports, count(DISTINCT device_id) AS n_devices "
+    f"FROM {_DL} WHERE ts IS NOT NULL GROUP BY 1, 2"
+)
+MAKER_MODEL_SQL = (
+    f"SELECT manufacturer, model, count(DISTINCT device_id) AS n_devices, count(*) AS n_reports FROM {_DL} GROUP BY 1, 2"
+)
+WITHIN_RADIUS_SQL = f"""
+SELECT device_id, count(*) AS n_inside, min(d) AS min_km
+FROM (SELECT device_id, {_hav('lat', 'lon', '37.77', '-122.42')} AS d FROM {_DL}) WHERE d <= 50 GROUP BY 1
+"""
+_CX, _CY, _CZ = _xyz("c.lat", "c.lon")
+_PX, _PY, _PZ = _xyz("p.lat", "p.lon")
+_NEAREST_WEST5 = f"""
+(SELECT p.*, arg_min(c.cluster_id, [sqrt(pow({_PX} - {_CX}, 2) + pow({_PY} - {_CY}, 2) + pow({_PZ} - {_CZ}, 2)), c.cluster_id]) AS cluster_id
+ FROM (SELECT *, row_number() OVER () AS rid FROM {_DL}) p, {_cs_sql('west_5')} c
+ WHERE c.lat IS NOT NULL AND c.lon IS NOT NULL
+ GROUP BY ALL)
+"""
+HOME_CLUSTER_SQL = f"""
+WITH per AS (SELECT device_id, cluster_id, count(*) AS n FROM {_NEAREST_WEST5} GROUP BY 1, 2)
+SELECT device_id, CAST(arg_max(cluster_id, [n, -cluster_id]) AS INTEGER) AS home_id, sum(n)::BIGINT AS n_reports, max(n) AS n_home
+FROM per GROUP BY device_id
+"""
+CO_LOCATED_SQL = f"""
+WITH r AS (SELECT DISTINCT device_id, date_trunc('minute', ts) AS slot, lat, lon FROM {_DL} WHERE ts IS NOT NULL)
+SELECT a.device_id AS device_a, b.device_id AS device_b, count(DISTINCT a.slot) AS n_minutes,
+       min({_chord('a.lat', 'a.lon', 'b.lat', 'b.lon')}) AS min_km
+FROM r a JOIN r b ON a.slot = b.slot AND a.device_id < b.device_id
+WHERE {_chord('a.lat', 'a.lon', 'b.lat', 'b.lon')} <= 0.5
+GROUP BY 1, 2
+"""
+HOT_CELLS_TOPK_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n_reports DESC, cell_lat, cell_lon) AS INTEGER) AS rank, cell_lat, cell_lon, n_reports, n_devices
+FROM (SELECT CAST(floor(lat) AS INTEGER) AS cell_lat, CAST(floor(lon) AS INTEGER) AS cell_lon, count(*) AS n_reports,
+             count(DISTINCT device_id) AS n_devices FROM {_DL} GROUP BY 1, 2)
+ORDER BY n_reports DESC, cell_lat, cell_lon LIMIT 10
+"""
+_SEGMENTS = f"""
+(SELECT device_id, ts AS from_ts, lat AS from_lat, lon AS from_lon,
+        lead(ts) OVER w AS to_ts, lead(lat) OVER w AS to_lat, lead(lon) OVER w AS to_lon
+ FROM {_DL} WHERE ts IS NOT NULL
+ WINDOW w AS (PARTITION BY device_id ORDER BY ts, lat, lon))
+"""
+TRACK_LENGTH_SQL = f"""
+SELECT device_id, count(*) AS n_reports, min(from_ts) AS first_ts, max(from_ts) AS last_ts,
+       coalesce(sum({_hav('from_lat', 'from_lon', 'to_lat', 'to_lon')}), 0.0) AS track_km
+FROM {_SEGMENTS} GROUP BY device_id
+"""
+SPEED_ALERTS_SQL = f"""
+SELECT device_id, from_ts, to_ts, from_lat, from_lon, to_lat, to_lon, distance_km, distance_km / elapsed_s * 3600 AS speed_kmh
+FROM (SELECT *, {_hav('from_lat', 'from_lon', 'to_lat', 'to_lon')} AS distance_km,
+             (epoch_us(to_ts) - epoch_us(from_ts)) // 1000000 AS elapsed_s
+      FROM {_SEGMENTS} WHERE to_ts IS NOT NULL)
+WHERE elapsed_s > 0 AND distance_km / elapsed_s * 3600 > 300
+"""
+LATEST_LOCATION_SQL = f"""
+SELECT device_id, max(ts) AS last_ts,
+  arg_max(lat, [epoch_us(ts), lat, lon]) AS lat, arg_max(lon, [epoch_us(ts), lat, lon]) AS lon,
+  arg_max(manufacturer, (epoch_us(ts), lat, lon, manufacturer, coalesce(model, ''), model IS NOT NULL)) AS manufacturer,
+  arg_max(model, (epoch_us(ts), lat, lon, manufacturer, model IS NOT NULL, coalesce(model, ''))) AS model,
+  count(*) AS n_reports
+FROM {_DL} WHERE ts IS NOT NULL GROUP BY device_id
+"""
+DISTINCT_DEVICES_PER_DAY_SQL = (
+    f"SELECT CAST(ts AS DATE) AS report_day, count(DISTINCT device_id) AS est_devices, count(*) AS n_reports "
+    f"FROM {_DL} WHERE ts IS NOT NULL GROUP BY 1"
+)
+
+REFERENCE_SQL = {
+    "device_status_etl": DEVICE_LOCATIONS_SQL,
+    "device_status_extent": DEVICE_EXTENT_SQL,
+    "device_status_quarantine": QUARANTINE_SQL,
+    "device_status_file_report": FILE_REPORT_SQL,
+    "device_report_dedup": REPORT_DEDUP_SQL,
+    "device_name_parts": NAME_PARTS_SQL,
+    "device_name_conflicts": NAME_CONFLICTS_SQL,
+    "device_status_late_lines": LATE_LINES_SQL,
+    "device_daily_activity": DAILY_ACTIVITY_SQL,
+    "maker_model_devices": MAKER_MODEL_SQL,
+    "devices_within_radius": WITHIN_RADIUS_SQL,
+    "device_home_cluster": HOME_CLUSTER_SQL,
+    "co_located_devices": CO_LOCATED_SQL,
+    "hot_cells_topk": HOT_CELLS_TOPK_SQL,
+    "device_track_length": TRACK_LENGTH_SQL,
+    "device_speed_alerts": SPEED_ALERTS_SQL,
+    "device_latest_location": LATEST_LOCATION_SQL,
+}

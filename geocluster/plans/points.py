@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from geocluster.functions.geometry import with_cartesian
 from geocluster.operators.aggregates import bounding_box, point_density as density_grid
+from geocluster.plans.reference_sql import ALL_POINTS, points_cte, xyz
 from geocluster.sources.points import line_status, read_points
 from geocluster.sources.tables import POINT_LINES, read_table
 
@@ -107,3 +108,66 @@ def point_line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_file.where(F.col("max_copies") > 1).select(
         "source_file", "n_rows", "n_lines", (F.col("n_rows") - F.col("n_lines")).alias("n_extra"), "max_copies"
     )
+
+
+# Reference SQL (DuckDB) stating what each job returns; used by the tests.
+
+COMMA_POINTS_SQL = f"SELECT * FROM {points_cte('comma')}"
+TAB_POINTS_SQL = f"SELECT * FROM {points_cte('tab')}"
+SPACE_POINTS_SQL = f"SELECT * FROM {points_cte('space')}"
+_X, _Y, _Z = xyz("lat", "lon")
+COMMA_POINT_VECTORS_SQL = f"SELECT *, {_X} AS x, {_Y} AS y, {_Z} AS z FROM {points_cte('comma')}"
+POINTS_IN_WEST_BOX_SQL = f"SELECT * FROM {ALL_POINTS} WHERE lat BETWEEN 32 AND 42 AND lon BETWEEN -125 AND -114"
+ONE_DEGREE_DENSITY_SQL = (
+    f"SELECT CAST(floor(lat) AS INTEGER) AS cell_lat, CAST(floor(lon) AS INTEGER) AS cell_lon, count(*) AS n_points "
+    f"FROM {ALL_POINTS} GROUP BY 1, 2"
+)
+DISTINCT_LOCATIONS_SQL = (
+    f"SELECT lat, lon, count(*) AS n_copies, count(DISTINCT source_file) AS n_files FROM {ALL_POINTS} GROUP BY lat, lon"
+)
+
+
+def _extent_sql(src: str, margin: float) -> str:
+    return (
+        f"SELECT min(lat) - {margin} AS lat_min, max(lat) + {margin} AS lat_max, min(lon) - {margin} AS lon_min, "
+        f"max(lon) + {margin} AS lon_max, count(*) AS n_points FROM {src}"
+    )
+
+
+TAB_EXTENT_SQL = _extent_sql(points_cte("tab"), 2.0)
+SPACE_EXTENT_SQL = _extent_sql(points_cte("space"), 2.0)
+POINT_FILE_REPORT_SQL = f"""
+WITH s AS (
+  SELECT p.source_file, p.layout, p.value,
+         CASE WHEN regexp_matches(regexp_replace(p.value, '\\r$', ''), '^[ \\t]*$') THEN 'blank'
+              WHEN a.ok THEN 'accepted' ELSE 'invalid' END AS status
+  FROM point_lines p
+  LEFT JOIN (SELECT DISTINCT source_file, line_no, TRUE AS ok FROM {ALL_POINTS}) a
+    ON p.source_file = a.source_file AND p.line_no = a.line_no)
+SELECT source_file, min(layout) AS layout, count(*) AS n_lines,
+       count(*) FILTER (WHERE status = 'accepted') AS n_accepted,
+       count(*) FILTER (WHERE status = 'blank') AS n_blank,
+       count(*) FILTER (WHERE status = 'invalid') AS n_invalid,
+       bool_or(suffix(value, chr(13))) AS has_cr
+FROM s GROUP BY source_file
+"""
+POINT_LINE_REPEATS_SQL = """
+WITH l AS (SELECT source_file, line_no, count(*) AS copies FROM point_lines GROUP BY 1, 2)
+SELECT source_file, sum(copies)::BIGINT AS n_rows, count(*) AS n_lines, (sum(copies) - count(*))::BIGINT AS n_extra,
+       max(copies) AS max_copies
+FROM l GROUP BY source_file HAVING max(copies) > 1
+"""
+
+REFERENCE_SQL = {
+    "read_points_comma": COMMA_POINTS_SQL,
+    "read_points_tab": TAB_POINTS_SQL,
+    "read_points_space": SPACE_POINTS_SQL,
+    "to_cartesian": COMMA_POINT_VECTORS_SQL,
+    "points_in_box": POINTS_IN_WEST_BOX_SQL,
+    "point_density": ONE_DEGREE_DENSITY_SQL,
+    "distinct_locations": DISTINCT_LOCATIONS_SQL,
+    "points_tab_extent": TAB_EXTENT_SQL,
+    "points_space_extent": SPACE_EXTENT_SQL,
+    "point_file_report": POINT_FILE_REPORT_SQL,
+    "point_line_repeats": POINT_LINE_REPEATS_SQL,
+}

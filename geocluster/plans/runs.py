@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from geocluster.functions.geometry import chord_km, haversine_km
 from geocluster.operators.aggregates import bounding_box, cluster_centroids as centroids, cluster_vector_sums as vector_sums, point_density
-from geocluster.operators.layers import PALETTE, color_of
+from geocluster.operators.layers import color_of
 from geocluster.operators.nearest import assign_nearest_by_group
+from geocluster.plans.reference_sql import SAVED_CENTERS as _SC, SAVED_POINTS as _SP, UNIQUE_CENTERS as _UC, chord as _chord, haversine as _hav, xyz as _xyz
 from geocluster.session import fresh_dir
 from geocluster.sources.keyed_table import merge_into
 from geocluster.sources.runs import read_run_assignments as typed_assignments
@@ -229,4 +230,105 @@ def run_summary(spark: SparkSession, data_dir: str, catalog_path: str | None = N
     return merge_into(spark, path, run_summary_rows(spark, data_dir), ["run_id"])
 
 
-__all__ = ["PALETTE"]
+
+# Reference SQL (DuckDB) stating what each job returns; used by the tests.
+_X, _Y, _Z = _xyz("lat", "lon")
+SAVED_POINTS_SQL = f"SELECT run_id, part_file, line_no, cluster_id, lat, lon FROM {_SP}"
+SAVED_CENTERS_SQL = f"SELECT run_id, line_no, cluster_id, lat, lon FROM {_SC}"
+VECTOR_SUMS_SQL = (
+    f"SELECT run_id, cluster_id, count(*) AS n_points, sum({_X}) AS sum_x, sum({_Y}) AS sum_y, sum({_Z}) AS sum_z "
+    f"FROM {_SP} GROUP BY 1, 2"
+)
+CENTROIDS_SQL = f"""
+SELECT run_id, cluster_id, n_points,
+  degrees(asin(CASE WHEN mz / 6371.0 > 1 THEN 1.0 WHEN mz / 6371.0 < -1 THEN -1.0 ELSE mz / 6371.0 END)) AS lat,
+  degrees(atan2(my, mx)) AS lon
+FROM (SELECT run_id, cluster_id, count(*) AS n_points, avg({_X}) AS mx, avg({_Y}) AS my, avg({_Z}) AS mz FROM {_SP} GROUP BY 1, 2)
+"""
+SIZES_SAVED_SQL = f"""
+SELECT p.run_id, p.cluster_id, p.n_points, c.run_id IS NOT NULL AS has_center
+FROM (SELECT run_id, cluster_id, count(*) AS n_points FROM {_SP} GROUP BY 1, 2) p
+LEFT JOIN (SELECT DISTINCT run_id, cluster_id FROM {_SC}) c USING (run_id, cluster_id)
+"""
+_MATCHED = f"(SELECT p.*, c.center_lat, c.center_lon FROM {_SP} p LEFT JOIN {_UC} c USING (run_id, cluster_id))"
+COST_SQL = f"""
+SELECT run_id, count(*) AS n_points, count(*) FILTER (WHERE center_lat IS NULL) AS n_orphans,
+       coalesce(sum(d * d), 0.0) AS cost_km2, max(d) AS max_km
+FROM (SELECT *, CASE WHEN center_lat IS NOT NULL THEN {_chord('lat', 'lon', 'center_lat', 'center_lon')} END AS d FROM {_MATCHED})
+GROUP BY run_id
+"""
+RADIUS_SQL = f"""
+SELECT run_id, cluster_id, any_value(center_lat) AS center_lat, any_value(center_lon) AS center_lon, count(*) AS n_points,
+       avg(d) AS mean_km, max(d) AS max_km
+FROM (SELECT *, {_hav('lat', 'lon', 'center_lat', 'center_lon')} AS d FROM {_MATCHED} WHERE center_lat IS NOT NULL)
+GROUP BY 1, 2
+"""
+FILTER_CLUSTER_SQL = f"SELECT run_id, line_no, lat, lon FROM {_SP} WHERE cluster_id = 0"
+ORPHANS_SQL = f"""
+SELECT run_id, line_no, cluster_id, lat, lon FROM {_SP} p
+WHERE NOT EXISTS (SELECT 1 FROM {_SC} c WHERE c.run_id = p.run_id AND c.cluster_id = p.cluster_id)
+"""
+_CX, _CY, _CZ = _xyz("c.center_lat", "c.center_lon")
+_PX, _PY, _PZ = _xyz("p.lat", "p.lon")
+DRIFT_SQL = f"""
+WITH p AS (SELECT *, row_number() OVER () AS rid FROM {_SP}),
+d AS (SELECT p.rid, c.cluster_id AS cid,
+             sqrt(pow({_PX} - {_CX}, 2) + pow({_PY} - {_CY}, 2) + pow({_PZ} - {_CZ}, 2)) AS d
+      FROM p JOIN {_UC} c ON p.run_id = c.run_id),
+n AS (SELECT rid, arg_min(cid, [d, cid]) AS nearest_id, min(d) AS nearest_km FROM d GROUP BY rid)
+SELECT p.run_id, p.line_no, p.lat, p.lon, p.cluster_id AS saved_id, n.nearest_id,
+       (SELECT d.d FROM d WHERE d.rid = p.rid AND d.cid = p.cluster_id) AS saved_km, n.nearest_km
+FROM p JOIN n USING (rid) WHERE p.cluster_id <> n.nearest_id
+"""
+RUN_EXTENT_SQL = (
+    f"SELECT run_id, min(lat) - 2 AS lat_min, max(lat) + 2 AS lat_max, min(lon) - 2 AS lon_min, max(lon) + 2 AS lon_max, "
+    f"count(*) AS n_points FROM {_SP} GROUP BY run_id"
+)
+DENSITY_BY_CLUSTER_SQL = (
+    f"SELECT run_id, cluster_id, CAST(floor(lat) AS INTEGER) AS cell_lat, CAST(floor(lon) AS INTEGER) AS cell_lon, "
+    f"count(*) AS n_points FROM {_SP} GROUP BY 1, 2, 3, 4"
+)
+MAP_LAYERS_SQL = f"""
+SELECT run_id, cluster_id, CAST(cluster_id AS VARCHAR) AS label,
+       ['blue', 'red', 'green', 'black', 'orange'][((cluster_id % 5) + 5) % 5 + 1] AS color,
+       center_lat, center_lon, coalesce(n_points, 0) AS n_points
+FROM {_UC} FULL OUTER JOIN (SELECT run_id, cluster_id, count(*) AS n_points FROM {_SP} GROUP BY 1, 2) USING (run_id, cluster_id)
+"""
+ID_GAPS_SQL = f"""
+SELECT run_id, CAST(missing_id AS INTEGER) AS missing_id
+FROM (SELECT run_id, unnest(range(0, max(cluster_id) + 1)) AS missing_id FROM {_SC} GROUP BY run_id)
+WHERE (run_id, missing_id) NOT IN (SELECT run_id, cluster_id FROM {_SC})
+"""
+RUN_SUMMARY_SQL = f"""
+WITH ids AS (SELECT DISTINCT run_id, cluster_id FROM {_SC}),
+runs AS (SELECT run_id FROM run_assignments UNION SELECT run_id FROM run_centers),
+lines AS (SELECT run_id, count(*) AS n_lines FROM run_assignments GROUP BY 1),
+pts AS (SELECT p.run_id, count(*) AS n_points, count(DISTINCT p.cluster_id) AS n_clusters,
+               count(*) FILTER (WHERE i.run_id IS NULL) AS n_orphans
+        FROM {_SP} p LEFT JOIN ids i USING (run_id, cluster_id) GROUP BY 1),
+cs AS (SELECT run_id, count(*) AS n_centers, count(DISTINCT cluster_id) AS nd, min(cluster_id) AS mn, max(cluster_id) AS mx
+       FROM {_SC} GROUP BY 1)
+SELECT run_id, coalesce(n_lines, 0) AS n_lines, coalesce(n_points, 0) AS n_points,
+       coalesce(n_lines, 0) - coalesce(n_points, 0) AS n_bad_lines, CAST(coalesce(n_centers, 0) AS INTEGER) AS n_centers,
+       CASE WHEN n_centers IS NULL THEN FALSE ELSE NOT (nd = n_centers AND mn = 0 AND mx = n_centers - 1) END AS id_gap,
+       CAST(coalesce(n_clusters, 0) AS INTEGER) AS n_clusters, coalesce(n_orphans, 0) AS n_orphans
+FROM runs LEFT JOIN lines USING (run_id) LEFT JOIN pts USING (run_id) LEFT JOIN cs USING (run_id)
+"""
+
+REFERENCE_SQL = {
+    "read_run_assignments": SAVED_POINTS_SQL,
+    "read_run_centers": SAVED_CENTERS_SQL,
+    "cluster_vector_sums": VECTOR_SUMS_SQL,
+    "cluster_centroids": CENTROIDS_SQL,
+    "cluster_sizes_saved": SIZES_SAVED_SQL,
+    "kmeans_cost": COST_SQL,
+    "cluster_radius": RADIUS_SQL,
+    "filter_cluster": FILTER_CLUSTER_SQL,
+    "orphan_assignments": ORPHANS_SQL,
+    "assignment_drift": DRIFT_SQL,
+    "run_extent": RUN_EXTENT_SQL,
+    "point_density_by_cluster": DENSITY_BY_CLUSTER_SQL,
+    "cluster_map_layers": MAP_LAYERS_SQL,
+    "center_id_gaps": ID_GAPS_SQL,
+    "run_summary": RUN_SUMMARY_SQL,
+}
