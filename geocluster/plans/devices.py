@@ -476,6 +476,16 @@ DISTINCT_DEVICES_PER_DAY_SQL = (
     f"SELECT CAST(ts AS DATE) AS report_day, count(DISTINCT device_id) AS est_devices, count(*) AS n_reports "
     f"FROM {_DL} WHERE ts IS NOT NULL GROUP BY 1"
 )
+STREAM_ETL_SQL = f"SELECT source_file, line_no, lat, lon, ts, manufacturer, model, device_id FROM {_DL}"
+WEST5_CENTER_COUNTS_SQL = f"SELECT CAST(cluster_id AS INTEGER) AS cluster_id, count(*) AS n_reports, count(DISTINCT device_id) AS n_devices FROM {_NEAREST_WEST5} GROUP BY 1"
+DAILY_DENSITY_SQL = (
+    f"SELECT CAST(ts AS DATE) AS report_day, CAST(floor(lat) AS INTEGER) AS cell_lat, CAST(floor(lon) AS INTEGER) AS cell_lon, "
+    f"count(*) AS n_reports FROM {_DL} WHERE ts IS NOT NULL GROUP BY 1, 2, 3"
+)
+WINDOW_COUNTS_SQL = (
+    f"SELECT time_bucket(INTERVAL 10 MINUTE, ts) AS window_start, manufacturer, count(*) AS n_reports, "
+    f"count(DISTINCT device_id) AS n_devices FROM {_DL} WHERE ts IS NOT NULL GROUP BY 1, 2"
+)
 
 REFERENCE_SQL = {
     "device_status_etl": DEVICE_LOCATIONS_SQL,

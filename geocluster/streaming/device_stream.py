@@ -29,7 +29,10 @@ from geocluster.sources.tables import CENTER_SETS, DEVICE_STATUS_RAW, DEVICE_STA
 from geocluster.streaming.changelog import read_changelog, write_batch
 
 STREAM_COLUMNS = ["source_file", "line_no", *ETL_COLUMNS]
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch():
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def raw_stream(
@@ -118,12 +121,12 @@ def device_latest_location_stream(spark: SparkSession, data_dir: str, work_dir:
 
 def as_instant(ts_ntz) -> F.Column:
     """The instant whose UTC reading is the given zone-less time."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH, ts_ntz))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), ts_ntz))
 
 
 def as_local(instant) -> F.Column:
     """The zone-less time that reads like the UTC reading of an instant."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _EPOCH)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
 
 
 def start_window_counts_stream(
