@@ -465,12 +465,13 @@ FROM (SELECT *, {_hav('from_lat', 'from_lon', 'to_lat', 'to_lon')} AS distance_k
 WHERE elapsed_s > 0 AND distance_km / elapsed_s * 3600 > 300
 """
 LATEST_LOCATION_SQL = f"""
-SELECT device_id, max(ts) AS last_ts,
-  arg_max(lat, [epoch_us(ts), lat, lon]) AS lat, arg_max(lon, [epoch_us(ts), lat, lon]) AS lon,
-  arg_max(manufacturer, (epoch_us(ts), lat, lon, manufacturer, coalesce(model, ''), model IS NOT NULL)) AS manufacturer,
-  arg_max(model, (epoch_us(ts), lat, lon, manufacturer, model IS NOT NULL, coalesce(model, ''))) AS model,
-  count(*) AS n_reports
-FROM {_DL} WHERE ts IS NOT NULL GROUP BY device_id
+SELECT device_id, b.ts AS last_ts, b.lat, b.lon, b.manufacturer, b.model, n_reports
+FROM (SELECT device_id,
+             arg_max({{'ts': ts, 'lat': lat, 'lon': lon, 'manufacturer': manufacturer, 'model': model}},
+                     (epoch_us(ts), lat, lon, manufacturer IS NOT NULL, coalesce(manufacturer, ''),
+                      model IS NOT NULL, coalesce(model, ''))) AS b,
+             count(*) AS n_reports
+      FROM {_DL} WHERE ts IS NOT NULL GROUP BY device_id)
 """
 DISTINCT_DEVICES_PER_DAY_SQL = (
     f"SELECT CAST(ts AS DATE) AS report_day, count(DISTINCT device_id) AS est_devices, count(*) AS n_reports "
