@@ -64,3 +64,16 @@ def valid_lon(col: Column) -> Column:
 
 def valid_location(lat: Column, lon: Column) -> Column:
     return valid_lat(lat) & valid_lon(lon)
+
+
+def evaluate_once(df, keep, columns: dict):
+    """``keep`` columns plus ``columns`` (name -> expression), each evaluated once per row.
+
+    Catalyst moves a row filter below the projection that computes the
+    columns it tests and substitutes their expressions, so a filter on several
+    parsed fields would parse the line again for each field. Computing the
+    fields as one record inside a generator (``inline`` of a one-element
+    array) keeps a single evaluation: filters on its output stay above it.
+    """
+    record = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select(*keep, F.inline(F.array(record)))

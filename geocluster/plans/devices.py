@@ -39,7 +39,7 @@ STATE_STARTS = (6, 7, 9)
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, DEVICE_STATUS_RAW)
+    return read_table(spark, data_dir, DEVICE_STATUS_RAW, spread=True)
 
 
 def device_locations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from geocluster.sources.tables import POINT_LINES, read_table
 
 
 def point_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, POINT_LINES)
+    return read_table(spark, data_dir, POINT_LINES, spread=True)
 
 
 def comma_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ RUN_KEYS = ["run_id", "cluster_id"]
 
 
 def saved_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return typed_assignments(read_table(spark, data_dir, RUN_ASSIGNMENTS))
+    return typed_assignments(read_table(spark, data_dir, RUN_ASSIGNMENTS, spread=True))
 
 
 def saved_centers(spark: SparkSession, data_dir: str) -> DataFrame:

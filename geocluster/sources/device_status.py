@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geocluster.functions.parsing import parse_decimal, parse_report_time, trim_chars, valid_location
+from geocluster.functions.parsing import evaluate_once, parse_decimal, parse_report_time, trim_chars, valid_location
 
 N_FIELDS = 14
 LAT_FIELD = 12
@@ -24,7 +24,7 @@ REASONS = ("blank", "field_count", "bad_coordinate", "zero_location")
 
 def split_mixed_delimiters(value: Column) -> Column:
     """Treat every comma, pipe and slash as a separator; empty fields stay."""
-    return F.split(F.translate(value, "|/", ",,"), ",", -1)
+    return F.split(value, "[,|/]", -1)
 
 
 def field(fields: Column, i: int) -> Column:
@@ -63,17 +63,40 @@ def split_device_name(df: DataFrame, name: str = "device_name", full_model: bool
 
 
 def with_fields(raw: DataFrame) -> DataFrame:
-    """Append ``fields`` (the split line) and ``n_fields``."""
-    fields = split_mixed_delimiters(F.col("value"))
-    return raw.withColumn("fields", fields).withColumn("n_fields", F.size("fields"))
+    """Append ``fields`` (the split line) and ``n_fields``; the line is split once."""
+    split = raw.withColumn("_fields", split_mixed_delimiters(F.col("value")))
+    return evaluate_once(split, raw.columns, {"fields": F.col("_fields"), "n_fields": F.size("_fields")})
 
 
 def filter_field_count(df: DataFrame, n: int = N_FIELDS) -> DataFrame:
     return df.where(F.col("n_fields") == n)
 
 
+def parse_device_lines(raw: DataFrame, keep_value: bool = False) -> DataFrame:
+    """Every raw line split once into the fields the cleaning checks.
+
+    Adds ``n_fields``, ``lat`` and ``lon`` (parsed fields 12 and 13, null if
+    unreadable), ``ts_text``, ``device_name`` and ``device_id`` (fields 0-2).
+    """
+    split = raw.withColumn("_fields", split_mixed_delimiters(F.col("value")))
+    f = F.col("_fields")
+    keep = [c for c in raw.columns if keep_value or c != "value"]
+    return evaluate_once(
+        split,
+        keep,
+        {
+            "n_fields": F.size(f),
+            "lat": coordinate(f, LAT_FIELD),
+            "lon": coordinate(f, LON_FIELD),
+            "ts_text": field(f, 0),
+            "device_name": field(f, 1),
+            "device_id": field(f, 2),
+        },
+    )
+
+
 def project_device_fields(df: DataFrame) -> DataFrame:
-    """Pick the typed fields of a split line (keeps the caller's other columns)."""
+    """Parsed device fields of lines already split into ``fields`` (other columns kept)."""
     f = F.col("fields")
     return df.withColumns(
         {
@@ -105,13 +128,14 @@ def device_etl(raw: DataFrame, drop_zero: bool = True, full_model: bool = False)
     (and, by default, not both zero). Output columns: the raw table's columns
     except ``value``, then ``ts_text``, ``device_name`` and the cleaned
     ``lat, lon, ts, manufacturer, model, device_id``. One row per kept line:
-    repeated lines stay repeated.
+    repeated lines stay repeated. Each line is split and parsed once, in one
+    narrow stage.
     """
-    df = filter_field_count(with_fields(raw))
-    df = drop_invalid_locations(project_device_fields(df))
+    df = filter_field_count(parse_device_lines(raw))
+    df = drop_invalid_locations(df)
     if drop_zero:
         df = drop_zero_locations(df)
-    df = split_device_name(df, full_model=full_model)
+    df = split_device_name(df.withColumn("ts", parse_report_time(F.col("ts_text"))), full_model=full_model)
     keep = [c for c in raw.columns if c != "value"]
     return df.select(*keep, "ts_text", "device_name", *ETL_COLUMNS)
 
@@ -121,9 +145,8 @@ def line_reason(raw: DataFrame) -> DataFrame:
 
     Also adds ``n_fields`` and ``bad_time`` (field 0 is not a valid report time).
     """
-    df = with_fields(raw)
-    f = F.col("fields")
-    lat, lon = coordinate(f, LAT_FIELD), coordinate(f, LON_FIELD)
+    df = parse_device_lines(raw, keep_value=True)
+    lat, lon = F.col("lat"), F.col("lon")
     reason = (
         F.when(F.col("value").rlike(r"^\s*$"), F.lit("blank"))
         .when(F.col("n_fields") != N_FIELDS, F.lit("field_count"))
@@ -131,8 +154,8 @@ def line_reason(raw: DataFrame) -> DataFrame:
         .when((lat == 0.0) & (lon == 0.0), F.lit("zero_location"))
     )
     return df.withColumns(
-        {"reason": reason, "bad_time": parse_report_time(field(f, 0)).isNull()}
-    ).drop("fields")
+        {"reason": reason, "bad_time": parse_report_time(F.col("ts_text")).isNull()}
+    ).drop("lat", "lon", "ts_text", "device_name", "device_id")
 
 
 def quarantine(raw: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geocluster.functions.parsing import parse_decimal, strip_cr, trim_chars, valid_location
+from geocluster.functions.parsing import evaluate_once, parse_decimal, strip_cr, trim_chars
 
 LAYOUTS = ("comma", "tab", "space")
 # Field separator of each layout.
@@ -21,43 +21,48 @@ SEPARATORS = {"comma": ",", "tab": "\t", "space": " "}
 TRIMMED = {"comma": " \t", "tab": " ", "space": ""}
 
 
-def _layout_fields(value: Column, layout: str) -> tuple[Column, Column, Column]:
-    """(n_fields, lat, lon) of a line already stripped of its carriage return."""
-    fields = F.split(value, SEPARATORS[layout], -1)
+def _layout_fields(value: Column, layout: str) -> tuple[Column, Column]:
+    """(lat, lon) of a line already stripped of its carriage return; null when absent or unreadable.
+
+    Fields 0 and 1 are cut with ``substring_index`` rather than by splitting
+    the whole line; a line without a separator has no field 1.
+    """
+    sep = SEPARATORS[layout]
     chars = TRIMMED[layout]
+    first = F.substring_index(value, sep, 1)
+    second = F.when(F.instr(value, sep) > 0, F.substring_index(F.substring_index(value, sep, 2), sep, -1))
 
-    def number(i: int) -> Column:
-        field = F.get(fields, i)
-        return parse_decimal(trim_chars(field, chars) if chars else field)
+    def number(c: Column) -> Column:
+        return parse_decimal(trim_chars(c, chars) if chars else c)
 
-    return F.size(fields), number(0), number(1)
+    return number(first), number(second)
 
 
-def parse_point(value: Column, layout: Column | str) -> tuple[Column, Column, Column]:
-    """(accepted, lat, lon) for a raw line under ``layout``.
+def parse_point(value: Column, layout: Column | str) -> tuple[Column, Column]:
+    """(lat, lon) of a raw line under ``layout`` (a name, or a column holding it per row).
 
-    ``layout`` is either one layout name or a column holding it per row; in the
-    second case the three parsers are combined into one CASE expression.
+    Unreadable numbers are null; range checks are left to :func:`read_points`.
     """
     line = strip_cr(value)
     if isinstance(layout, str):
-        n, lat, lon = _layout_fields(line, layout)
-        ok = (n >= 2) & valid_location(lat, lon)
-        return ok, F.when(ok, lat), F.when(ok, lon)
-    oks, lats, lons = [], [], []
+        return _layout_fields(line, layout)
+    lats, lons = [], []
     for name in LAYOUTS:
-        ok, lat, lon = parse_point(value, name)
-        oks.append((name, ok))
+        lat, lon = _layout_fields(line, name)
         lats.append((name, lat))
         lons.append((name, lon))
 
-    def pick(pairs, default):
+    def pick(pairs):
         expr = None
         for name, c in pairs:
             expr = F.when(layout == name, c) if expr is None else expr.when(layout == name, c)
-        return expr.otherwise(default)
+        return expr
+
+    return pick(lats), pick(lons)
 
-    return pick(oks, F.lit(False)), pick(lats, F.lit(None)), pick(lons, F.lit(None))
+
+def in_range() -> Column:
+    return (F.abs("lat") <= 90.0) & (F.abs("lon") <= 180.0)
 
 
 def read_points(point_lines: DataFrame, layout: str | None = None) -> DataFrame:
@@ -71,23 +76,21 @@ def read_points(point_lines: DataFrame, layout: str | None = None) -> DataFrame:
         if layout not in LAYOUTS:
             raise ValueError(f"unknown layout {layout!r}; expected one of {LAYOUTS}")
         df = df.where(F.col("layout") == layout)
-        ok, lat, lon = parse_point(F.col("value"), layout)
+        lat, lon = parse_point(F.col("value"), layout)
     else:
-        ok, lat, lon = parse_point(F.col("value"), F.col("layout"))
-    return (
-        df.select("source_file", "line_no", ok.alias("_ok"), lat.alias("lat"), lon.alias("lon"))
-        .where("_ok")
-        .drop("_ok")
-    )
+        lat, lon = parse_point(F.col("value"), F.col("layout"))
+    parsed = evaluate_once(df, ["source_file", "line_no"], {"lat": lat, "lon": lon})
+    return parsed.where(in_range())
 
 
 def line_status(point_lines: DataFrame) -> DataFrame:
     """Each line with ``status``: ``blank``, ``accepted`` or ``invalid``, and ``has_cr``."""
     line = strip_cr(F.col("value"))
-    ok, _, _ = parse_point(F.col("value"), F.col("layout"))
+    lat, lon = parse_point(F.col("value"), F.col("layout"))
+    ok = (F.abs(lat) <= 90.0) & (F.abs(lon) <= 180.0)
     status = (
         F.when(line.rlike("^[ \t]*$"), F.lit("blank"))
-        .when(ok, F.lit("accepted"))
+        .when(F.coalesce(ok, F.lit(False)), F.lit("accepted"))
         .otherwise(F.lit("invalid"))
     )
     return point_lines.withColumns(

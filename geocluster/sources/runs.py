@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geocluster.functions.parsing import parse_decimal, parse_int32, trim_chars, valid_location
+from geocluster.functions.parsing import evaluate_once, parse_decimal, parse_int32, trim_chars, valid_location
 
 
 def parse_labelled_line(value: Column) -> tuple[Column, Column, Column, Column]:
@@ -30,15 +30,16 @@ def parse_labelled_line(value: Column) -> tuple[Column, Column, Column, Column]:
 
 
 def with_parsed_line(df: DataFrame) -> DataFrame:
-    """Append ``valid``, ``cluster_id``, ``lat``, ``lon`` (null unless valid)."""
+    """Append ``valid``, ``cluster_id``, ``lat``, ``lon`` (null unless valid); each line parsed once."""
     ok, cid, lat, lon = parse_labelled_line(F.col("value"))
-    return df.withColumn("valid", ok).withColumns(
+    parsed = evaluate_once(df, df.columns, {"valid": ok, "_cid": cid, "_lat": lat, "_lon": lon})
+    return parsed.withColumns(
         {
-            "cluster_id": F.when(F.col("valid"), cid),
-            "lat": F.when(F.col("valid"), lat),
-            "lon": F.when(F.col("valid"), lon),
+            "cluster_id": F.when(F.col("valid"), F.col("_cid")),
+            "lat": F.when(F.col("valid"), F.col("_lat")),
+            "lon": F.when(F.col("valid"), F.col("_lon")),
         }
-    )
+    ).drop("_cid", "_lat", "_lon")
 
 
 def read_run_assignments(run_assignments: DataFrame) -> DataFrame:

@@ -25,9 +25,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` (``<data_dir>/<name>.parquet``)."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read table ``name`` from ``data_dir`` (``<data_dir>/<name>.parquet``).
+
+    With ``spread``, a table that loads as fewer partitions than there are
+    cores (a small file with one row group) is dealt round-robin over all
+    cores, so parsing its lines is not left to one task. Large inputs already
+    have enough partitions and are read as they are.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -35,13 +35,19 @@ def plan_text(df):
 
 
 def test_cleaning_is_one_narrow_stage(spark, data_root):
-    plan = plan_text(devices.device_locations(spark, f"{data_root}/sf0.001"))
+    from geocluster.sources.device_status import device_etl
+    from geocluster.sources.tables import read_table
+
+    plan = plan_text(device_etl(read_table(spark, f"{data_root}/sf0.001", "device_status_raw")))
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
 def test_point_scan_prunes_columns_and_pushes_layout(spark, data_root):
-    plan = plan_text(points.read_points_tab(spark, f"{data_root}/sf0.001"))
+    from geocluster.sources.points import read_points
+    from geocluster.sources.tables import read_table
+
+    plan = plan_text(read_points(read_table(spark, f"{data_root}/sf0.001", "point_lines"), "tab"))
     assert "PushedFilters: [IsNotNull(layout), EqualTo(layout,tab)]" in plan
     assert "ReadSchema: struct<source_file:string,line_no:bigint,layout:string,value:string>" in plan
 
@@ -56,7 +62,7 @@ def test_no_python_evaluation_anywhere(spark, data_root):
 def test_assignment_does_not_shuffle_points(spark, data_root):
     pts = points.comma_points(spark, f"{data_root}/sf0.001")
     r = kmeans(pts, 3)
-    assert "Exchange" not in plan_text(r.assignments)
+    assert plan_text(r.assignments).count("Exchange") == plan_text(pts).count("Exchange")
 
 
 def test_density_results_survive_repartitioning(spark, data_root):
