@@ -153,11 +153,13 @@ def _move_km(method: str, a: Center, b: Center) -> float:
 CENTER_ARRAY = "array<struct<id:int,lat:double,lon:double,x:double,y:double,z:double>>"
 
 
-def centers_literal(centers: list[Center]) -> Column:
-    """The centers as one array-of-struct literal, built by a single SQL expression.
+def _double_array(values) -> Column:
+    """A literal ARRAY<DOUBLE>, built by one SQL expression; ``repr`` round-trips doubles."""
+    return F.expr("array(" + ",".join(f"{v!r}D" for v in values) + ")")
 
-    Values are written with ``repr``, which round-trips every double exactly.
-    """
+
+def centers_literal(centers: list[Center]) -> Column:
+    """The centers as one array-of-struct literal, built by a single SQL expression."""
     items = ",".join(
         f"named_struct('id', {c.cluster_id}, 'lat', {c.lat!r}D, 'lon', {c.lon!r}D, "
         f"'x', {c.x!r}D, 'y', {c.y!r}D, 'z', {c.z!r}D)"
@@ -166,23 +168,53 @@ def centers_literal(centers: list[Center]) -> Column:
     return F.expr(f"CAST(array({items}) AS {CENTER_ARRAY})")
 
 
+def nearest_position(method: str, first: Column, second: Column, third: Column | None = None) -> Column:
+    """0-based position of the nearest center, given its coordinates as parallel arrays.
+
+    ``first, second, third`` are the centers' x, y, z arrays (chord) or their
+    lat, lon arrays (great circle). The distances form one array of doubles;
+    ``array_position`` of its minimum is the first, so the lowest id wins ties.
+    """
+    if method == "chord":
+        px, py, pz = F.col("x"), F.col("y"), F.col("z")
+
+        def d(x, i):
+            dx, dy, dz = px - x, py - F.get(second, i), pz - F.get(third, i)
+            return F.sqrt(dx * dx + dy * dy + dz * dz)
+    else:
+
+        def d(la, i):
+            return haversine_km(F.col("lat"), F.col("lon"), la, F.get(second, i))
+
+    dist = F.transform(first, d)
+    return (F.array_position(dist, F.array_min(dist)) - 1).cast("int")
+
+
 class _Assigner:
     """Nearest-center labelling for every pass of one run.
 
-    The labelling expression scans an array of centers and has the same shape
-    every pass, so it is built once and Spark reuses its compiled code. When
-    ungrouped, the array is a literal folded into the plan (complex literals
-    are referenced, not spelled out in generated code). When grouped, one row
-    per group holding its array is built on the driver and broadcast-joined to
-    the points on the group key, within a checked size.
+    The labelling expression has the same shape every pass, so Spark reuses
+    its compiled code. When ungrouped, the centers are literal arrays folded
+    into the plan (complex literals are referenced, not spelled out in the
+    generated code). When grouped, one row per group holding its centers'
+    coordinate arrays is built on the driver and broadcast-joined to the
+    points on the group key, within a checked size. Center ids are their
+    positions, 0..k-1, in every pass.
     """
 
     def __init__(self, spark, group_cols, group_types, method):
         self.spark = spark
+        self.method = method
         self.group_cols = list(group_cols)
         fields = [T.StructField(g, t) for g, t in zip(group_cols, group_types)]
-        self.schema = T.StructType(fields + [T.StructField("_centers", T.DataType.fromDDL(CENTER_ARRAY))])
-        self.nearest = nearest_in_array("_centers", method, xyz=("x", "y", "z"))
+        arrays = [T.StructField(n, T.ArrayType(T.DoubleType())) for n in ("_c1", "_c2", "_c3")]
+        self.schema = T.StructType(fields + arrays)
+        self.nearest = nearest_position(method, F.col("_c1"), F.col("_c2"), F.col("_c3"))
+
+    def _coords(self, cs):
+        if self.method == "chord":
+            return [c.x for c in cs], [c.y for c in cs], [c.z for c in cs]
+        return [c.lat for c in cs], [c.lon for c in cs], []
 
     def prepare(self, points: DataFrame) -> DataFrame:
         return points
@@ -190,14 +222,15 @@ class _Assigner:
     def label(self, prepared: DataFrame, state: dict, id_col: str = "cluster_id") -> DataFrame:
         """``prepared`` with ``id_col``, the nearest center of its own group."""
         if not self.group_cols:
-            out = prepared.withColumn("_centers", centers_literal(state[()]))
+            a, b, c = self._coords(state[()])
+            out = prepared.withColumns({"_c1": _double_array(a), "_c2": _double_array(b), "_c3": _double_array(c or [0.0])})
         else:
-            rows = [(*g, [(c.cluster_id, c.lat, c.lon, c.x, c.y, c.z) for c in cs]) for g, cs in state.items()]
+            rows = [(*g, *[list(v) for v in self._coords(cs)]) for g, cs in state.items()]
             table = self.spark.createDataFrame(rows, self.schema)
             if sum(len(cs) for cs in state.values()) <= BROADCAST_MAX:
                 table = F.broadcast(table)
             out = prepared.join(table, self.group_cols)
-        return out.withColumn(id_col, self.nearest["id"]).drop("_centers")
+        return out.withColumn(id_col, self.nearest).drop("_c1", "_c2", "_c3")
 
 
 def _initial_state(init: DataFrame, group_cols) -> dict:
