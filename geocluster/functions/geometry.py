@@ -106,3 +106,24 @@ def with_cartesian(df, lat: str = "lat", lon: str = "lon", names=("x", "y", "z")
     """Append the 3-D vector columns of (lat, lon)."""
     x, y, z = cartesian(lat, lon)
     return df.withColumns({names[0]: x, names[1]: y, names[2]: z})
+
+
+def to_cartesian(df, lat: str = "lat", lon: str = "lon"):
+    """Table form: append x, y, z (km) for each row's (lat, lon)."""
+    return with_cartesian(df, lat, lon)
+
+
+def to_latlon(df, x: str = "x", y: str = "y", z: str = "z", centroid: str = "mean_z", names=("lat", "lon")):
+    """Table form: append (lat, lon) in degrees read back from the vector columns."""
+    lat, lon = vector_to_latlon(x, y, z, centroid)
+    return df.withColumns({names[0]: lat, names[1]: lon})
+
+
+def chord_distance(df, origin=("lat", "lon"), destination=("lat2", "lon2"), output: str = "distance_km"):
+    """Table form: append the chord distance in km between two coordinate pairs."""
+    return df.withColumn(output, chord_km(*origin, *destination))
+
+
+def great_circle_distance(df, origin=("lat", "lon"), destination=("lat2", "lon2"), output: str = "distance_km"):
+    """Table form: append the haversine great-circle distance in km between two coordinate pairs."""
+    return df.withColumn(output, haversine_km(*origin, *destination))

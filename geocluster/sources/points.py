@@ -96,3 +96,10 @@ def line_status(point_lines: DataFrame) -> DataFrame:
     return point_lines.withColumns(
         {"status": status, "has_cr": F.col("value").endswith("\r")}
     )
+
+
+def project_coordinates(lines: DataFrame, layout: str = "comma", column: str = "value") -> DataFrame:
+    """Lines of one layout to (lat, lon) numbers, keeping the other columns; invalid lines dropped."""
+    lat, lon = parse_point(F.col(column), layout)
+    parsed = evaluate_once(lines, lines.columns, {"lat": lat, "lon": lon})
+    return parsed.where(in_range())

@@ -15,6 +15,12 @@ from geocluster.sources.runs import parse_labelled_line
 from geocluster.sources.tables import read_lines
 
 
+def format_records(df: DataFrame, columns, sep: str = ",") -> DataFrame:
+    """Join each row's fields with ``sep``, unquoted; a null field is written empty."""
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns]
+    return df.select(F.concat_ws(sep, *parts).alias("value"))
+
+
 def format_labelled(df: DataFrame, id_col: str = "cluster_id") -> DataFrame:
     parts = [F.col(id_col).cast("string"), F.col("lat").cast("string"), F.col("lon").cast("string")]
     return df.select(F.concat_ws(",", *parts).alias("value"))

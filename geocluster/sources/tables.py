@@ -48,3 +48,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     is read file by file in parallel.
     """
     return spark.read.text(path)
+
+
+def drop_blank_lines(lines: DataFrame, column: str = "value") -> DataFrame:
+    """Drop zero-length lines; lines of only white space stay."""
+    from pyspark.sql import functions as F
+
+    return lines.where(F.length(column) > 0)

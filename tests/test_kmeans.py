@@ -147,3 +147,35 @@ def test_step_keeps_ids(spark):
     got = {r.cluster_id: r for r in kmeans_step(df, centers).collect()}
     assert set(got) == {7, 9}
     assert got[7].shift_km == pytest.approx(0.0, abs=1e-9)
+
+
+def test_center_set_job_matches_brute_force(spark, data_root):
+    from compare import duckdb_for
+    from geocluster.plans.clustering import kmeans_from_center_set
+    from geocluster.plans.points import COMMA_POINTS_SQL
+
+    d = f"{data_root}/sf0.01"
+    con = duckdb_for(d)
+    pts = np.array([(r[2], r[3]) for r in con.execute(COMMA_POINTS_SQL).fetchall()])
+    init = [(r[0], r[1]) for r in con.execute("SELECT lat, lon FROM center_sets WHERE set_name = 'west_5' ORDER BY cluster_id").fetchall()]
+    want, counts, iters = brute_force(pts, init)
+    got = kmeans_from_center_set(spark, d).orderBy("cluster_id").collect()
+    assert [r.iterations for r in got] == [iters] * len(got)
+    for g, w, n in zip(got, want, counts):
+        assert g.lat == pytest.approx(w[0], abs=1e-6) and g.lon == pytest.approx(w[1], abs=1e-6)
+        assert g.n_points == n
+
+
+def test_open_start_job_passes_its_check(spark, data_root):
+    from geocluster.plans.clustering import kmeans_chord
+    from geocluster.plans.points import comma_points
+
+    d = f"{data_root}/sf0.01"
+    got = kmeans_chord(spark, d).collect()
+    assert sorted(r.cluster_id for r in got) == list(range(len(got))) and len(got) <= 5
+    pts = comma_points(spark, d)
+    assert sum(r.n_points for r in got) == pts.count()
+    centers = spark.createDataFrame([(r.cluster_id, r.lat, r.lon) for r in got], "cluster_id int, lat double, lon double")
+    step = kmeans_step(pts, centers).collect()
+    assert {r.cluster_id: r.n_points for r in step} == {r.cluster_id: r.n_points for r in got if r.n_points}
+    assert sum(r.shift_km for r in step) <= 1.0
