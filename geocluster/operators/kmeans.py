@@ -45,7 +45,6 @@ from geocluster.operators.nearest import (
     LITERAL_MAX,
     Center,
     assign_nearest,
-    nearest_in_array,
 )
 
 # Rows sampled per requested center before falling back to a larger sample.

@@ -21,11 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geocluster.functions.geometry import (
-    EARTH_RADIUS_KM,
     cartesian,
     chord_from_vectors,
     check_method,
-    clamp,
     haversine_km,
     with_cartesian,
 )
@@ -228,14 +226,3 @@ def assign_nearest_by_group(
     out = out.drop("_nearest")
     return out if keep_centers else out.drop("_centers")
 
-
-__all__ = [
-    "EARTH_RADIUS_KM",
-    "Center",
-    "assign_nearest",
-    "assign_nearest_by_group",
-    "clamp",
-    "collect_centers",
-    "nearest_center",
-    "pack_centers",
-]

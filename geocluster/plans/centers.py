@@ -9,7 +9,7 @@ from geocluster.functions.geometry import chord_km, haversine_km
 from geocluster.operators.kmeans import center_shift as shift_between
 from geocluster.operators.nearest import assign_nearest
 from geocluster.plans.points import all_points, comma_points
-from geocluster.plans.reference_sql import center_set as _cs, chord as _chord, haversine as _hav, points_cte as _pts, ALL_POINTS as _ALL, xyz as _xyz
+from geocluster.plans.reference_sql import center_set as _cs, chord as _chord, haversine as _hav, points_cte as _pts, ALL_POINTS as _ALL
 from geocluster.sources.center_sets import center_set
 from geocluster.sources.tables import CENTER_SETS, read_table
 

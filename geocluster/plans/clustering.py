@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from geocluster.functions.geometry import check_method, with_cartesian
 from geocluster.operators.kmeans import KMeansResult, kmeans, kmeans_step as one_pass, sample_distinct

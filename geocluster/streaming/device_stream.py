@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from geocluster.functions.geometry import with_cartesian
 from geocluster.operators.nearest import Center, assign_nearest, collect_centers
 from geocluster.plans.devices import LATEST_ORDER
 from geocluster.session import fresh_dir
@@ -239,5 +238,3 @@ def stream_density_grid(spark: SparkSession, data_dir: str, work_dir: str | None
     _finish(start_density_stream(_table_stream(spark, data_dir), f"{work}/changelog", f"{work}/checkpoint"))
     return read_density_grid(spark, f"{work}/changelog")
 
-
-__all__ = ["with_cartesian"]

@@ -30,6 +30,14 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _last_load_id(spark: SparkSession, path: str) -> int:
+    """Highest load id written under ``path`` (0 when none), committed or not."""
+    df = _read(spark, path)
+    if df is None:
+        return 0
+    return df.agg(F.max("load_id")).first()[0] or 0
+
+
 def loaded_files(spark: SparkSession, target: str) -> DataFrame | None:
     return _read(spark, f"{target}/ledger")
 
@@ -48,9 +56,7 @@ def load_new_files(spark: SparkSession, raw: DataFrame, target: str, stop_before
     files = files.checkpoint()
     if files.isEmpty():
         return None
-    loads = [_read(spark, f"{target}/{part}") for part in ("data", "ledger")]
-    ids = [r["m"] for d in loads if d is not None for r in [d.agg(F.max("load_id").alias("m")).first()] if r["m"] is not None]
-    load_id = max(ids, default=0) + 1
+    load_id = max((_last_load_id(spark, f"{target}/{part}") for part in ("data", "ledger")), default=0) + 1
     rows = device_etl(raw.join(files, "source_file", "left_semi")).select(*STREAM_COLUMNS)
     rows.write.mode("errorifexists").parquet(f"{target}/data/load_id={load_id}")
     if stop_before_ledger:
