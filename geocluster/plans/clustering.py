@@ -186,7 +186,7 @@ def kmeans_resume_run(spark: SparkSession, data_dir: str, output_dir: str | None
         "run_id", F.col("line_no").alias("cluster_id"), "lat", "lon"
     )
     r = kmeans(pts, method="chord", init=init, group_cols=["run_id"])
-    out = r.centers.where(F.col("n_points") > 0).select("run_id", *CENTER_COLUMNS, "iterations")
+    out = r.centers.select("run_id", *CENTER_COLUMNS, "iterations")
     out = spark.createDataFrame(out.collect(), out.schema)
     target = output_dir or fresh_dir(spark, "kmeans_resume_run")
     (

@@ -178,9 +178,9 @@ def center_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     w = Window.partitionBy("run_id").orderBy("cluster_id")
     prev = F.coalesce(F.lag("cluster_id").over(w), F.lit(-1))
     gaps = ids.withColumn("prev", prev).where(F.col("cluster_id") > F.col("prev") + 1)
-    return gaps.select(
-        "run_id", F.explode(F.sequence(F.col("prev") + 1, F.col("cluster_id") - 1)).alias("missing_id")
-    ).where(F.col("missing_id") >= 0)
+    gaps = gaps.where(F.col("cluster_id") > 0)
+    start = F.greatest(F.col("prev") + 1, F.lit(0))
+    return gaps.select("run_id", F.explode(F.sequence(start, F.col("cluster_id") - 1)).alias("missing_id"))
 
 
 def run_summary_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -179,3 +179,47 @@ def test_open_start_job_passes_its_check(spark, data_root):
     step = kmeans_step(pts, centers).collect()
     assert {r.cluster_id: r.n_points for r in step} == {r.cluster_id: r.n_points for r in got if r.n_points}
     assert sum(r.shift_km for r in step) <= 1.0
+
+
+def test_resumed_runs_match_brute_force_per_run(spark, data_root):
+    from compare import duckdb_for
+    from geocluster.plans.clustering import kmeans_resume_run
+    from geocluster.plans.runs import SAVED_CENTERS_SQL, SAVED_POINTS_SQL
+
+    d = f"{data_root}/odd"
+    con = duckdb_for(d)
+    points, starts = {}, {}
+    for run_id, _, _, _, lat, lon in con.execute(SAVED_POINTS_SQL).fetchall():
+        points.setdefault(run_id, []).append((lat, lon))
+    for run_id, line_no, _, lat, lon in sorted(con.execute(SAVED_CENTERS_SQL).fetchall(), key=lambda r: (r[0], r[1])):
+        starts.setdefault(run_id, []).append((lat, lon))
+    got = {}
+    for r in kmeans_resume_run(spark, d).collect():
+        got.setdefault(r.run_id, []).append(r)
+    expected_runs = {run for run in points if run in starts}
+    assert set(got) == expected_runs
+    for run in expected_runs:
+        want, counts, iters = brute_force(np.array(points[run]), starts[run])
+        rows = sorted(got[run], key=lambda r: r.cluster_id)
+        assert len(rows) == len(want)
+        for g, w, n in zip(rows, want, counts):
+            assert g.iterations == iters
+            assert g.lat == pytest.approx(w[0], abs=1e-6) and g.lon == pytest.approx(w[1], abs=1e-6)
+            assert g.n_points == n
+
+
+def test_elbow_k1_is_the_single_centroid(spark, data_root):
+    from compare import duckdb_for
+    from geocluster.plans.clustering import kmeans_elbow
+    from geocluster.plans.points import COMMA_POINTS_SQL
+
+    d = f"{data_root}/sf0.001"
+    pts = np.array([(r[2], r[3]) for r in duckdb_for(d).execute(COMMA_POINTS_SQL).fetchall()])
+    rows = {r.k: r for r in kmeans_elbow(spark, d).collect()}
+    assert sorted(rows) == list(range(1, 11))
+    want, _, _ = brute_force(pts, [tuple(pts[0])])
+    cv = vec(np.array([want[0][0]]), np.array([want[0][1]]))
+    cost = float((((vec(pts[:, 0], pts[:, 1]) - cv) ** 2).sum(-1)).sum())
+    assert rows[1].n_clusters == 1
+    assert rows[1].cost_km2 == pytest.approx(cost, rel=1e-9)
+    assert all(rows[k].n_clusters <= k for k in rows)
