@@ -267,12 +267,15 @@ def kmeans(
     init: DataFrame | None = None,
     group_cols: Sequence[str] = (),
     persist: bool = True,
+    id_col: str | None = None,
 ) -> KMeansResult:
     """Cluster ``points`` (columns lat, lon, plus any others) with k-means.
 
     Start from ``init`` (columns group_cols..., cluster_id, lat, lon; taken in
     cluster_id order and renumbered 0..) or, when ungrouped and ``init`` is
-    None, from ``k`` distinct point locations drawn with ``seed``. Stops per
+    None, from ``k`` points drawn with ``seed``: the k distinct locations with
+    the smallest ``md5("<seed>:<lat>,<lon>")``, or, with ``id_col``, the k
+    distinct ids with the smallest ``md5("<seed>:<id>")``. Stops per
     group after the first pass whose summed move (by ``method``) is at most
     ``tol_km``, or after ``max_iter`` passes (``converged`` then false). At
     least one pass is made. Labels in ``assignments`` and ``n_points`` refer
@@ -300,7 +303,10 @@ def kmeans(
             n_rows = pts.count()
             if n_rows == 0:
                 raise ValueError("no points to cluster")
-            rows = sample_locations(pts, k, seed, n_rows)
+            if id_col is None:
+                rows = sample_locations(pts, k, seed, n_rows)
+            else:
+                rows = sample_distinct(pts, F.col(id_col).cast("string"), k, seed, ("lat", "lon"), n_rows)
             init = spark.createDataFrame(
                 [(i, r.lat, r.lon) for i, r in enumerate(rows)], "cluster_id int, lat double, lon double"
             )
