@@ -22,8 +22,12 @@ SELECT event_id AS point_id,
 FROM events
 """
 
-SEEDS = {"sf0.001": [514, 342, 716, 14, 239], "sf0.01": [2999, 6492, 9377, 5414, 3174]}
-ITERATIONS = {"sf0.001": 6, "sf0.01": 13}
+SEEDS = {
+    "sf0.001": [514, 342, 716, 14, 239],
+    "sf0.01": [2999, 6492, 9377, 5414, 3174],
+    "sf0.1": [27788, 31865, 47439, 34061, 47204],
+}
+ITERATIONS = {"sf0.001": 6, "sf0.01": 13, "sf0.1": 12}
 CENTERS = {
     "sf0.001": [
         (38.795115, -120.993654, 392),
@@ -47,7 +51,7 @@ def geo_points(spark, data_root, scale):
     return spark.sql(GEO_POINTS_SQL)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_seeds(spark, data_root, scale):
     pts = geo_points(spark, data_root, scale)
     rows = sample_distinct(pts, F.col("point_id").cast("string"), 5, 1, ("point_id",))
@@ -63,3 +67,10 @@ def test_whole_run(spark, data_root, scale):
         assert lat == pytest.approx(wlat, abs=1e-6)
         assert lon == pytest.approx(wlon, abs=1e-6)
         assert n == wn
+
+
+def test_largest_scale_pass_count_and_sizes(spark, data_root):
+    pts = geo_points(spark, data_root, "sf0.1")
+    r = kmeans(pts, 5, id_col="point_id")
+    assert r.iterations[()] == ITERATIONS["sf0.1"]
+    assert sum(row.n_points for row in r.centers.collect()) == pts.count()
