@@ -43,6 +43,7 @@ from geocluster.functions.parsing import valid_location
 from geocluster.operators.nearest import (
     BROADCAST_MAX,
     LITERAL_MAX,
+    UNROLL_MAX,
     Center,
     assign_nearest,
 )
@@ -232,6 +233,86 @@ class _Assigner:
         return out.withColumn(id_col, self.nearest).drop("_c1", "_c2", "_c3")
 
 
+# Side of the grid cells (km) used to prune candidate centers for large k.
+CELL_KM = 100.0
+# Candidates are pruned when points times centers reaches this much work per
+# pass, and when the occupied cells number at most PRUNE_MAX_CELLS.
+PRUNE_MIN_WORK = 5_000_000
+PRUNE_MAX_CELLS = 200_000
+
+
+class _PrunedAssigner:
+    """Exact nearest center for large k, comparing each point with few centers.
+
+    Points are binned once into cubes of side ``CELL_KM`` of 3-D space; the
+    occupied cubes (at most the sphere's area over a cube face) are collected
+    once. Each pass, for every cube the driver keeps the centers whose smallest
+    possible distance to the cube is not above the smallest largest-possible
+    distance of any center: no other center can be nearest to a point in the
+    cube, nor tie with the nearest. The candidate id lists travel as a
+    broadcast table keyed by cube; the centers' coordinates are literal arrays
+    indexed by id. Each point scans only its cube's candidates, in ascending id
+    order, so the lowest id still wins ties. The bounds use chord distance;
+    great-circle distance grows with chord, so the candidates are the same,
+    and a small slack covers rounding.
+    """
+
+    def __init__(self, spark, method, cells):
+        import numpy as np
+
+        self.np = np
+        self.spark = spark
+        self.method = method
+        self.cells = np.asarray(cells, dtype=np.int64)
+        self.lo = self.cells * CELL_KM - 1e-6
+        self.hi = (self.cells + 1) * CELL_KM + 1e-6
+        cand = F.col("_cand")
+        if method == "chord":
+            px, py, pz = F.col("x"), F.col("y"), F.col("z")
+
+            def d(i):
+                dx = px - F.get(F.col("_c1"), i)
+                dy = py - F.get(F.col("_c2"), i)
+                dz = pz - F.get(F.col("_c3"), i)
+                return F.sqrt(dx * dx + dy * dy + dz * dz)
+        else:
+
+            def d(i):
+                return haversine_km(F.col("lat"), F.col("lon"), F.get(F.col("_c1"), i), F.get(F.col("_c2"), i))
+
+        dist = F.transform(cand, d)
+        self.nearest = F.get(cand, F.array_position(dist, F.array_min(dist)) - 1)
+
+    def prepare(self, points: DataFrame) -> DataFrame:
+        return with_cells(points)
+
+    def _table(self, cs):
+        np = self.np
+        c = np.array([(v.x, v.y, v.z) for v in cs])
+        gap = np.maximum(np.maximum(self.lo[:, None, :] - c[None], 0.0), c[None] - self.hi[:, None, :])
+        near2 = (gap**2).sum(-1)
+        far = np.maximum(np.abs(c[None] - self.lo[:, None, :]), np.abs(c[None] - self.hi[:, None, :]))
+        bound = (far**2).sum(-1).min(1)
+        keep = near2 <= bound[:, None] * (1 + 1e-9) + 1e-6
+        rows = [(*cell, np.nonzero(mask)[0].tolist()) for cell, mask in zip(self.cells.tolist(), keep)]
+        return self.spark.createDataFrame(rows, "_gx bigint, _gy bigint, _gz bigint, _cand array<int>", verifySchema=False)
+
+    def label(self, prepared: DataFrame, state: dict, id_col: str = "cluster_id") -> DataFrame:
+        cs = state[()]
+        if self.method == "chord":
+            coords = [[v.x for v in cs], [v.y for v in cs], [v.z for v in cs]]
+        else:
+            coords = [[v.lat for v in cs], [v.lon for v in cs], [0.0]]
+        out = prepared.join(F.broadcast(self._table(cs)), ["_gx", "_gy", "_gz"])
+        out = out.withColumns({f"_c{i + 1}": _double_array(v) for i, v in enumerate(coords)})
+        return out.withColumn(id_col, self.nearest).drop("_cand", "_c1", "_c2", "_c3", "_gx", "_gy", "_gz")
+
+
+def with_cells(df: DataFrame) -> DataFrame:
+    size = F.lit(CELL_KM)
+    return df.withColumns({f"_g{a}": F.floor(F.col(a) / size) for a in "xyz"})
+
+
 def _initial_state(init: DataFrame, group_cols) -> dict:
     """Initial centers per group, renumbered 0.. in (group, cluster_id) order."""
     x, y, z = cartesian("lat", "lon")
@@ -315,6 +396,11 @@ def kmeans(
             raise ValueError("no initial centers")
         assigner = _Assigner(spark, group_cols, group_types, method)
         base = assigner.prepare(pts)
+        if not group_cols and len(state[()]) > UNROLL_MAX and pts.count() * len(state[()]) >= PRUNE_MIN_WORK:
+            cells = with_cells(pts).select("_gx", "_gy", "_gz").distinct().limit(PRUNE_MAX_CELLS + 1).collect()
+            if len(cells) <= PRUNE_MAX_CELLS:
+                assigner = _PrunedAssigner(spark, method, [tuple(r) for r in cells])
+                base = assigner.prepare(pts)
         sum_exprs = [
             F.count(F.lit(1)).alias("n"),
             F.avg("x").alias("mx"),

@@ -223,3 +223,32 @@ def test_elbow_k1_is_the_single_centroid(spark, data_root):
     assert rows[1].n_clusters == 1
     assert rows[1].cost_km2 == pytest.approx(cost, rel=1e-9)
     assert all(rows[k].n_clusters <= k for k in rows)
+
+
+@pytest.mark.parametrize("method", ["chord", "great_circle"])
+def test_pruned_candidates_give_the_same_run(spark, monkeypatch, method):
+    import geocluster.operators.kmeans as km
+
+    rng = np.random.default_rng(21)
+    hubs = np.array([[34.05, -118.25], [37.77, -122.42], [64.8, -147.7], [-17.0, 178.5], [10.0, 179.9], [89.5, 0.0]])
+    pts = hubs[rng.integers(0, len(hubs), 3000)] + rng.normal(0, 1.5, (3000, 2))
+    pts[:, 0] = np.clip(pts[:, 0], -90, 90)
+    pts[:, 1] = (pts[:, 1] + 180) % 360 - 180
+    pts = np.vstack([pts, pts[:50]])  # repeated points count too
+    init = [(float(p[0]), float(p[1])) for p in pts[:40]]
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in pts], "lat double, lon double")
+    init_df = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(init)], "cluster_id int, lat double, lon double")
+    full = kmeans(df, init=init_df, method=method)
+    monkeypatch.setattr(km, "PRUNE_MIN_WORK", 0)
+    pruned = kmeans(df, init=init_df, method=method)
+    a = [(r.cluster_id, r.lat, r.lon, r.n_points) for r in full.centers.orderBy("cluster_id").collect()]
+    b = [(r.cluster_id, r.lat, r.lon, r.n_points) for r in pruned.centers.orderBy("cluster_id").collect()]
+    assert full.iterations == pruned.iterations
+    assert a == b
+    labels_a = sorted(map(tuple, full.assignments.select("lat", "lon", "cluster_id").collect()))
+    labels_b = sorted(map(tuple, pruned.assignments.select("lat", "lon", "cluster_id").collect()))
+    assert labels_a == labels_b
+    if method == "chord":
+        want, counts, iters = brute_force(pts, init)
+        assert pruned.iterations[()] == iters
+        assert [r[3] for r in b] == list(counts)
