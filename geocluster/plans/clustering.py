@@ -36,6 +36,13 @@ def sample_centers(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 1
     )
 
 
+def check_job_arguments(k: int | None, method: str) -> None:
+    """Reject an unknown distance method or k < 1, before any data is read."""
+    check_method(method)
+    if k is None or k < 1:
+        raise ValueError("k must be at least 1")
+
+
 def run_kmeans_job(
     points: DataFrame,
     k: int = 5,
@@ -66,6 +73,7 @@ def kmeans_chord(spark: SparkSession, data_dir: str, k: int = 5, output_dir: str
     Labels and centers are saved under a fresh folder of the checkpoint root
     unless ``output_dir`` is given.
     """
+    check_job_arguments(k, "chord")
     out = output_dir or fresh_dir(spark, "kmeans_chord")
     r = run_kmeans_job(comma_points(spark, data_dir), k, "chord", out)
     return r.centers.select(*CENTER_COLUMNS)
@@ -79,6 +87,7 @@ def kmeans_chord_assignments(spark: SparkSession, data_dir: str, k: int = 5) ->
 
 def kmeans_great_circle(spark: SparkSession, data_dir: str, k: int = 5, output_dir: str | None = None) -> DataFrame:
     """k-means (k = 5) with great-circle distance for assignment and the stop test."""
+    check_job_arguments(k, "great_circle")
     out = output_dir or fresh_dir(spark, "kmeans_great_circle")
     r = run_kmeans_job(comma_points(spark, data_dir), k, "great_circle", out)
     return r.centers.select(*CENTER_COLUMNS)
@@ -205,6 +214,7 @@ def kmeans_resume_run(spark: SparkSession, data_dir: str, output_dir: str | None
 def kmeans_model_apply(spark: SparkSession, data_dir: str, k: int = 5, model_dir: str | None = None) -> DataFrame:
     """Train chord k-means on the comma-file points, save the centers, then label
     every cleaned device report with the saved model (read back, not retrained)."""
+    check_job_arguments(k, "chord")
     model_dir = model_dir or fresh_dir(spark, "kmeans_model")
     r = run_kmeans_job(comma_points(spark, data_dir), k, "chord", model_dir)
     model = read_centers(spark, f"{model_dir}/centers")

@@ -252,3 +252,14 @@ def test_pruned_candidates_give_the_same_run(spark, monkeypatch, method):
         want, counts, iters = brute_force(pts, init)
         assert pruned.iterations[()] == iters
         assert [r[3] for r in b] == list(counts)
+
+
+@pytest.mark.parametrize("k,method", [(0, "chord"), (5, "EuclideanDistance")])
+def test_job_arguments_checked_before_reading(spark, k, method):
+    from geocluster.plans.clustering import check_job_arguments, kmeans_chord
+
+    with pytest.raises(ValueError):
+        check_job_arguments(k, method)
+    if method == "chord":
+        with pytest.raises(ValueError):
+            kmeans_chord(spark, "/nonexistent-folder", k=k)
