@@ -105,7 +105,11 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def location_key(lat: str = "lat", lon: str = "lon") -> Column:
-    return F.concat(F.col(lat).cast("string"), F.lit(","), F.col(lon).cast("string"))
+    """Text key of a location; adding 0.0 makes -0.0 and 0.0 the same location."""
+    def text(c: str) -> Column:
+        return (F.col(c) + F.lit(0.0)).cast("string")
+
+    return F.concat(text(lat), F.lit(","), text(lon))
 
 
 def sample_locations(points: DataFrame, k: int, seed: int = 1, n_rows: int | None = None) -> list[Row]:
