@@ -16,6 +16,10 @@ more than a small one.
 Several independent problems can run together: ``group_cols`` names the key of
 a problem (a saved run, or a candidate k); each group has its own centers and
 converges on its own.
+
+For large k, points are compared only with the centers that can still be
+nearest to their 100 km cube of space (see ``_PrunedAssigner``); the result is
+the same as comparing with every center.
 """
 
 from __future__ import annotations
