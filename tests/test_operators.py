@@ -76,3 +76,42 @@ def test_state_fields_find_the_states(spark, data_root):
     assert len(typed) >= 0.9 * len(rows)
     for r in typed[:200]:
         assert {r.state_1, r.state_2, r.state_3} <= {"enabled", "disabled", "connected"}
+
+
+def test_strict_center_shift_fails_on_differing_ids(spark, data_root):
+    from pyspark.errors import PySparkException
+
+    from geocluster.plans.centers import total_center_shift, total_center_shift_strict
+
+    d = f"{data_root}/sf0.001"
+    rows = {r.set_name: r for r in total_center_shift(spark, d).collect()}
+    assert rows["west_5_moved"].comparable and rows["west_5_moved"].n_matched == 5
+    assert not rows["west_5_shifted_ids"].comparable
+    with pytest.raises(PySparkException):
+        total_center_shift_strict(spark, d).collect()
+
+
+def test_colors_cycle_by_id(spark):
+    from geocluster.operators.layers import PALETTE, color_of
+
+    df = spark.createDataFrame([(i,) for i in [-1, 0, 1, 2, 3, 4, 5, 6]], "cluster_id int")
+    got = [r.c for r in df.select(color_of(F.col("cluster_id")).alias("c")).collect()]
+    assert got == ["orange", *PALETTE, "blue", "red"]
+
+
+def test_extent_is_not_clamped(spark):
+    from geocluster.operators.aggregates import bounding_box
+
+    df = spark.createDataFrame([(89.0, 179.0), (10.0, -179.5)], "lat double, lon double")
+    r = bounding_box(df, 2.0).first()
+    assert (r.lat_min, r.lat_max, r.lon_min, r.lon_max, r.n_points) == (8.0, 91.0, -181.5, 181.0, 2)
+
+
+def test_cluster_layers_join_centers(spark):
+    from geocluster.operators.layers import cluster_layers
+
+    pts = spark.createDataFrame([(0, 1.0, 2.0), (7, 3.0, 4.0)], "cluster_id int, lat double, lon double")
+    centers = spark.createDataFrame([(0, 1.5, 2.5)], "cluster_id int, lat double, lon double")
+    got = {r.cluster_id: r for r in cluster_layers(pts, centers).collect()}
+    assert got[0].center_lat == 1.5 and got[0].color == "blue" and got[0].label == "0"
+    assert got[7].center_lat is None and got[7].color == "green"
