@@ -1,23 +1,25 @@
 """Pairs of different devices seen close together in the same time slot.
 
-Comparing every two reports of a minute would emit all pairs of a busy
-minute. Instead each report gets a cell of a 3-D grid whose side is the
-distance limit: two points within the limit differ by at most that much in
-each coordinate, so they lie in the same or adjacent cells. One side of a
-self equi-join is expanded to its 27 neighbouring cells, the other keeps its
-own, and the join key is (time slot, cell). Only nearby reports meet; exact
-repeats are removed before the join.
+Comparing every two reports of a slot would emit all pairs of a busy slot.
+Instead space is cut into cubes of side ``CELL_KM`` (at least twice the
+distance limit). Each report has one home cube; it is also sent to every cube
+that its ball of radius ``max_km`` touches, which is at most two cubes per
+axis and about three in all on average. Two reports within the limit then
+meet exactly once: in the home cube of one of them. The join key is
+(time slot, cube), so only nearby reports are compared, and exact repeats are
+removed before the join.
 """
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geocluster.functions.geometry import chord_from_vectors, with_cartesian
 
+# Side of the join cubes in km; must be at least twice the distance limit.
+CELL_KM = 2.0
+
 
 def co_located_pairs(
     reports: DataFrame,
@@ -29,28 +31,27 @@ def co_located_pairs(
 
     Output: ``device_a, device_b, slot, distance_km``.
     """
+    size = max(CELL_KM, 2 * max_km)
+    side = F.lit(float(size))
     r = with_cartesian(reports.select(key, slot_col, "lat", "lon")).select(key, slot_col, "x", "y", "z").distinct()
-    size = F.lit(float(max_km))
-    r = r.withColumns({f"c{a}": F.floor(F.col(a) / size) for a in "xyz"})
-    offsets = F.array(
-        *[
-            F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"))
-            for dx, dy, dz in itertools.product((-1, 0, 1), repeat=3)
-        ]
-    )
-    near = (
-        r.withColumn("_o", F.explode(offsets))
-        .select(
-            F.col(key).alias("b_key"),
-            F.col(slot_col).alias("b_slot"),
-            F.col("x").alias("bx"),
-            F.col("y").alias("by"),
-            F.col("z").alias("bz"),
-            (F.col("cx") + F.col("_o.dx")).alias("b_cx"),
-            (F.col("cy") + F.col("_o.dy")).alias("b_cy"),
-            (F.col("cz") + F.col("_o.dz")).alias("b_cz"),
-        )
+    home = r.withColumns({f"c{a}": F.floor(F.col(a) / side) for a in "xyz"})
+
+    def touched(a: str):
+        lo = F.floor((F.col(a) - F.lit(max_km)) / side)
+        hi = F.floor((F.col(a) + F.lit(max_km)) / side)
+        return F.sequence(lo, hi)
+
+    near = r.select(
+        F.col(key).alias("b_key"),
+        F.col(slot_col).alias("b_slot"),
+        F.col("x").alias("bx"),
+        F.col("y").alias("by"),
+        F.col("z").alias("bz"),
+        F.explode(touched("x")).alias("b_cx"),
+        touched("y").alias("_ys"),
+        touched("z").alias("_zs"),
     )
+    near = near.withColumn("b_cy", F.explode("_ys")).withColumn("b_cz", F.explode("_zs")).drop("_ys", "_zs")
     cond = (
         (F.col(slot_col) == F.col("b_slot"))
         & (F.col("cx") == F.col("b_cx"))
@@ -60,7 +61,7 @@ def co_located_pairs(
     )
     d = chord_from_vectors("x", "y", "z", "bx", "by", "bz")
     return (
-        r.join(near, cond, "inner")
+        home.join(near, cond, "inner")
         .select(F.col(key).alias("device_a"), F.col("b_key").alias("device_b"), F.col(slot_col).alias("slot"), d.alias("distance_km"))
-        .where(F.col("distance_km") <= size)
+        .where(F.col("distance_km") <= F.lit(float(max_km)))
     )

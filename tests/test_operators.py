@@ -115,3 +115,42 @@ def test_cluster_layers_join_centers(spark):
     got = {r.cluster_id: r for r in cluster_layers(pts, centers).collect()}
     assert got[0].center_lat == 1.5 and got[0].color == "blue" and got[0].label == "0"
     assert got[7].center_lat is None and got[7].color == "green"
+
+
+def test_co_location_matches_all_pairs(spark):
+    import datetime
+    import math
+    import random
+
+    from geocluster.operators.colocation import co_located_pairs
+
+    rnd = random.Random(4)
+    t0 = datetime.datetime(2026, 3, 1, 12, 0)
+    rows = []
+    for i in range(600):
+        # Made-up reports: 40 devices crowded into a few square kilometres over three minutes.
+        rows.append((f"dev-{rnd.randrange(40):02d}", t0 + datetime.timedelta(minutes=rnd.randrange(3)),
+                     34.0 + rnd.random() * 0.02, -118.0 + rnd.random() * 0.02))
+    rows += rows[:30]
+    df = spark.createDataFrame(rows, "device_id string, slot timestamp, lat double, lon double")
+    got = {}
+    for r in co_located_pairs(df).collect():
+        k = (r.device_a, r.device_b, r.slot)
+        got[k] = min(got.get(k, math.inf), r.distance_km)
+
+    def vec(lat, lon):
+        p, l = math.radians(lat), math.radians(lon)
+        return (6371 * math.cos(p) * math.cos(l), 6371 * math.cos(p) * math.sin(l), 6371 * math.sin(p))
+
+    want = {}
+    for a in rows:
+        for b in rows:
+            if a[0] < b[0] and a[1] == b[1]:
+                d = math.dist(vec(a[2], a[3]), vec(b[2], b[3]))
+                if d <= 0.5:
+                    k = (a[0], b[0], a[1])
+                    want[k] = min(want.get(k, math.inf), d)
+    assert len(want) > 50
+    assert set(got) == set(want)
+    for k in want:
+        assert got[k] == pytest.approx(want[k], abs=1e-9)
