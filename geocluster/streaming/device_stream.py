@@ -24,7 +24,7 @@ from geocluster.plans.devices import LATEST_ORDER
 from geocluster.session import fresh_dir
 from geocluster.sources.center_sets import center_set
 from geocluster.sources.device_status import ETL_COLUMNS, device_etl
-from geocluster.sources.tables import CENTER_SETS, DEVICE_STATUS_RAW, DEVICE_STATUS_RAW_SCHEMA, read_table
+from geocluster.sources.tables import CENTER_SETS, DEVICE_STATUS_RAW, DEVICE_STATUS_RAW_SCHEMA, read_table, table_path
 from geocluster.streaming.changelog import read_changelog, write_batch
 
 STREAM_COLUMNS = ["source_file", "line_no", *ETL_COLUMNS]
@@ -50,8 +50,17 @@ def raw_stream(
 
 
 def _table_stream(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
-    """The raw table of a data folder, read as a stream."""
-    return raw_stream(spark, data_dir, f"{DEVICE_STATUS_RAW}.parquet", **kw)
+    """The raw table of a data folder, read as a stream.
+
+    A table stored as a folder of part files is streamed from that folder; a
+    table stored as a single file is picked out of the data folder by name.
+    """
+    path = table_path(data_dir, DEVICE_STATUS_RAW)
+    files = spark.read.parquet(path).inputFiles()
+    single = len(files) == 1 and files[0].rstrip("/").endswith(f"/{DEVICE_STATUS_RAW}.parquet")
+    if single:
+        return raw_stream(spark, data_dir, f"{DEVICE_STATUS_RAW}.parquet", **kw)
+    return raw_stream(spark, path, **kw)
 
 
 def _run(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:

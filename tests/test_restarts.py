@@ -84,3 +84,13 @@ def test_keyed_merges_are_idempotent(spark, data_root, scratch):
     b = sorted(map(tuple, run_summary(spark, data_dir, catalog).collect()))
     assert a == b
     assert len(os.listdir(catalog)) >= 2
+
+
+def test_stream_jobs_read_a_table_stored_as_a_folder(spark, data_root, scratch):
+    data_dir = f"{scratch}/tables"
+    raw = read_table(spark, f"{data_root}/sf0.001", "device_status_raw")
+    raw.repartition(3).write.parquet(f"{data_dir}/device_status_raw.parquet")
+    got = ds.device_status_stream_etl(spark, data_dir, work_dir=f"{scratch}/work").select(*COLUMNS)
+    want = device_etl(raw).select(*COLUMNS)
+    ok, msg = rows_equal(got.collect(), [tuple(r) for r in want.collect()], COLUMNS)
+    assert ok, msg
