@@ -121,7 +121,22 @@ def drop_zero_locations(df: DataFrame) -> DataFrame:
 ETL_COLUMNS = ("lat", "lon", "ts", "manufacturer", "model", "device_id")
 
 
-def device_etl(raw: DataFrame, drop_zero: bool = True, full_model: bool = False) -> DataFrame:
+def read_device_files(spark, path: str) -> DataFrame:
+    """Raw telemetry lines read straight from text files, shaped like the raw table.
+
+    ``source_file`` is each file's path and ``received_at`` the file's
+    modification time; text sources carry no line numbers, so ``line_no`` is
+    null.
+    """
+    return spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        "value",
+    )
+
+
+def device_etl(raw: DataFrame, drop_zero: bool = True, full_model: bool = False, on_invalid: str = "drop") -> DataFrame:
     """Raw telemetry lines to device locations.
 
     Keeps lines of exactly 14 fields whose coordinates are finite and in range
@@ -129,9 +144,18 @@ def device_etl(raw: DataFrame, drop_zero: bool = True, full_model: bool = False)
     except ``value``, then ``ts_text``, ``device_name`` and the cleaned
     ``lat, lon, ts, manufacturer, model, device_id``. One row per kept line:
     repeated lines stay repeated. Each line is split and parsed once, in one
-    narrow stage.
+    narrow stage. Lines of 14 fields with an unreadable or out-of-range
+    coordinate are dropped, or, with ``on_invalid="error"``, make the query
+    fail.
     """
-    df = filter_field_count(parse_device_lines(raw))
+    if on_invalid not in ("drop", "error"):
+        raise ValueError("on_invalid must be 'drop' or 'error'")
+    df = filter_field_count(parse_device_lines(raw, keep_value=on_invalid == "error"))
+    if on_invalid == "error":
+        # The check is part of both values, so any filter reading them runs it first.
+        bad = ~F.coalesce(valid_location(F.col("lat"), F.col("lon")), F.lit(False))
+        message = F.concat(F.lit("invalid coordinates in line: "), F.col("value"))
+        df = df.withColumns({c: F.when(bad, F.raise_error(message)).otherwise(F.col(c)) for c in ("lat", "lon")})
     df = drop_invalid_locations(df)
     if drop_zero:
         df = drop_zero_locations(df)

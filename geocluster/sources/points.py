@@ -65,12 +65,16 @@ def in_range() -> Column:
     return (F.abs("lat") <= 90.0) & (F.abs("lon") <= 180.0)
 
 
-def read_points(point_lines: DataFrame, layout: str | None = None) -> DataFrame:
+def read_points(point_lines: DataFrame, layout: str | None = None, on_invalid: str = "drop") -> DataFrame:
     """Typed points (source_file, line_no, lat, lon) of one layout, or of all.
 
     Repeated rows and repeated locations are kept: every accepted line is one
-    point.
+    point. Blank lines are always skipped; other lines that do not hold two
+    finite in-range numbers are dropped, or, with ``on_invalid="error"``, make
+    the query fail.
     """
+    if on_invalid not in ("drop", "error"):
+        raise ValueError("on_invalid must be 'drop' or 'error'")
     df = point_lines
     if layout is not None:
         if layout not in LAYOUTS:
@@ -79,10 +83,35 @@ def read_points(point_lines: DataFrame, layout: str | None = None) -> DataFrame:
         lat, lon = parse_point(F.col("value"), layout)
     else:
         lat, lon = parse_point(F.col("value"), F.col("layout"))
-    parsed = evaluate_once(df, ["source_file", "line_no"], {"lat": lat, "lon": lon})
+    columns = {"lat": lat, "lon": lon}
+    if on_invalid == "error":
+        columns["_blank"] = strip_cr(F.col("value")).rlike("^[ \t]*$")
+        columns["_value"] = F.col("value")
+    parsed = evaluate_once(df, ["source_file", "line_no"], columns)
+    if on_invalid == "error":
+        # The check is part of both values, so the range filter below runs it first.
+        bad = ~F.coalesce(in_range(), F.lit(False)) & ~F.col("_blank")
+        message = F.concat(F.lit("invalid coordinate line: "), F.col("_value"))
+        parsed = parsed.withColumns({c: F.when(bad, F.raise_error(message)).otherwise(F.col(c)) for c in ("lat", "lon")})
+        parsed = parsed.drop("_blank", "_value")
     return parsed.where(in_range())
 
 
+def read_point_files(spark, path: str, layout: str = "comma", on_invalid: str = "drop") -> DataFrame:
+    """Typed points read straight from text files of one layout (any URI Spark reads).
+
+    ``source_file`` is each file's path; text sources carry no line numbers,
+    so ``line_no`` is null.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.lit(layout).alias("layout"),
+        "value",
+    )
+    return read_points(lines, layout, on_invalid)
+
+
 def line_status(point_lines: DataFrame) -> DataFrame:
     """Each line with ``status``: ``blank``, ``accepted`` or ``invalid``, and ``has_cr``."""
     line = strip_cr(F.col("value"))

@@ -128,3 +128,30 @@ def test_saved_lines(spark):
     df = spark.createDataFrame(rows, "run_id bigint, part_file string, line_no bigint, value string")
     got = [(r.cluster_id, r.lat, r.lon) for r in read_run_assignments(df).orderBy("line_no").collect()]
     assert got == [(0, 1.0, 2.0), (0, 1.0, 2.0), (0, 1.0, 2.0), (3, 4.0, 5.0)]
+
+
+def test_invalid_lines_can_stop_the_job(spark):
+    from pyspark.errors import PySparkException
+
+    ok = raw(spark, [line(), "", line(lat="0", lon="0")])
+    assert device_etl(ok, on_invalid="error").count() == 1
+    for lat, lon in (("nan", "1"), ("1", "nan"), ("", "")):
+        with pytest.raises(PySparkException):
+            device_etl(raw(spark, [line(), line(lat=lat, lon=lon)]), on_invalid="error").collect()
+    df = points(spark, "comma", ["1,2", "", "  "])
+    assert read_points(df, "comma", on_invalid="error").count() == 1
+    for bad in ("lat,lon", "1,x", "x,1", "7"):
+        with pytest.raises(PySparkException):
+            read_points(points(spark, "comma", ["1,2", bad]), "comma", on_invalid="error").collect()
+
+
+def test_reading_text_files(spark, scratch):
+    from geocluster.sources.device_status import read_device_files
+    from geocluster.sources.points import read_point_files
+
+    spark.createDataFrame([("1.5\t2.5",), ("x",)], "value string").coalesce(1).write.text(f"{scratch}/tab")
+    got = read_point_files(spark, f"{scratch}/tab", "tab").collect()
+    assert [(r.lat, r.lon) for r in got] == [(1.5, 2.5)] and got[0].source_file.startswith("file:")
+    spark.createDataFrame([(line(),), (line(sep="|"),)], "value string").coalesce(1).write.text(f"{scratch}/dev")
+    clean = device_etl(read_device_files(spark, f"{scratch}/dev")).collect()
+    assert len(clean) == 2 and clean[0].device_id == "dev-1"
