@@ -295,6 +295,28 @@ def device_speed_alerts(spark: SparkSession, data_dir: str, max_kmh: float = 300
     )
 
 
+def dwell_cells(reports: DataFrame) -> DataFrame:
+    """Seconds each device spent per one-degree cell, from consecutive reports in time order.
+
+    A gap between two consecutive reports counts for a cell when both lie in
+    it; a gap that crosses cells counts for neither.
+    """
+    seg = track_segments(reports)
+    cell = [F.floor(F.col(f"{end}_{c}")).cast("int") for end in ("from", "to") for c in ("lat", "lon")]
+    same = (cell[0] == cell[2]) & (cell[1] == cell[3])
+    seconds = F.timestamp_diff("SECOND", F.col("from_ts"), F.col("to_ts"))
+    return (
+        seg.where(same)
+        .groupBy("device_id", cell[0].alias("cell_lat"), cell[1].alias("cell_lon"))
+        .agg(F.sum(seconds).alias("dwell_s"), F.count(F.lit(1)).alias("n_gaps"))
+    )
+
+
+def device_dwell_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time each device spent in each one-degree cell, for coverage and stop maps."""
+    return dwell_cells(timed_reports(spark, data_dir))
+
+
 LATEST_ORDER = ("last_ts", "lat", "lon", "manufacturer", "model")
 
 

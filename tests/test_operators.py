@@ -154,3 +154,32 @@ def test_co_location_matches_all_pairs(spark):
     assert set(got) == set(want)
     for k in want:
         assert got[k] == pytest.approx(want[k], abs=1e-9)
+
+
+def test_dwell_cells_match_a_sorted_walk(spark):
+    import datetime
+    import math
+    import random
+
+    from geocluster.plans.devices import dwell_cells
+
+    rnd = random.Random(9)
+    t0 = datetime.datetime(2026, 3, 1)
+    rows = []
+    for i in range(400):
+        # Made-up reports of three devices wandering over a few cells for two hours.
+        rows.append((f"dev-{rnd.randrange(3)}", t0 + datetime.timedelta(seconds=rnd.randrange(7200)),
+                     34.0 + rnd.random() * 2, -118.0 + rnd.random() * 2))
+    rows += rows[:20]
+    df = spark.createDataFrame(rows, "device_id string, ts timestamp_ntz, lat double, lon double")
+    want = {}
+    for dev in {r[0] for r in rows}:
+        track = sorted((r[1], r[2], r[3]) for r in rows if r[0] == dev)
+        for a, b in zip(track, track[1:]):
+            ca, cb = (math.floor(a[1]), math.floor(a[2])), (math.floor(b[1]), math.floor(b[2]))
+            if ca == cb:
+                k = (dev, *ca)
+                s, n = want.get(k, (0, 0))
+                want[k] = (s + int((b[0] - a[0]).total_seconds()), n + 1)
+    got = {(r.device_id, r.cell_lat, r.cell_lon): (r.dwell_s, r.n_gaps) for r in dwell_cells(df).collect()}
+    assert got == want
