@@ -486,6 +486,13 @@ FROM (SELECT *, {_hav('from_lat', 'from_lon', 'to_lat', 'to_lon')} AS distance_k
       FROM {_SEGMENTS} WHERE to_ts IS NOT NULL)
 WHERE elapsed_s > 0 AND distance_km / elapsed_s * 3600 > 300
 """
+DWELL_CELLS_SQL = f"""
+SELECT device_id, CAST(floor(from_lat) AS INTEGER) AS cell_lat, CAST(floor(from_lon) AS INTEGER) AS cell_lon,
+       CAST(sum(epoch(to_ts) - epoch(from_ts)) AS BIGINT) AS dwell_s, count(*) AS n_gaps
+FROM {_SEGMENTS}
+WHERE to_ts IS NOT NULL AND floor(from_lat) = floor(to_lat) AND floor(from_lon) = floor(to_lon)
+GROUP BY 1, 2, 3
+"""
 LATEST_LOCATION_SQL = f"""
 SELECT device_id, b.ts AS last_ts, b.lat, b.lon, b.manufacturer, b.model, n_reports
 FROM (SELECT device_id,
@@ -527,5 +534,6 @@ REFERENCE_SQL = {
     "hot_cells_topk": HOT_CELLS_TOPK_SQL,
     "device_track_length": TRACK_LENGTH_SQL,
     "device_speed_alerts": SPEED_ALERTS_SQL,
+    "device_dwell_cells": DWELL_CELLS_SQL,
     "device_latest_location": LATEST_LOCATION_SQL,
 }
