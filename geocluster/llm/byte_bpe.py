@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from geocluster.llm.batches import by_bytes
-from geocluster.llm.token_cache import WITH_SPACE, worker_encoder
+from geocluster.llm.token_cache import WITH_SPACE, PieceEncoder, worker_encoder
 
 #: Splits a text into the parts that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -56,6 +56,10 @@ def tokenizer_of_ranks(content: str):
     return tokenizer
 
 
+def rank_encoder(content: str) -> PieceEncoder:
+    return PieceEncoder(tokenizer_of_ranks(content))
+
+
 def character_starts(text: str, token_lengths: np.ndarray) -> np.ndarray:
     """The character in which each token begins, from the tokens' lengths in bytes.
 
@@ -79,7 +83,7 @@ def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: s
         content = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(content.value, tokenizer_of_ranks)
+        encoder = worker_encoder(content.value, rank_encoder)
         lengths = token_lengths(content.value) if offsets else None
         for batch in batches:
             for first, texts in by_bytes(batch.column(1)):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import geocluster
-from geocluster.llm import byte_bpe, language_id, line_dedup, packing, quality, similarity_join, token_counts, toxicity
+from geocluster.llm import byte_bpe, embedding_dedup, hamming_search, language_id, line_dedup, packing, quality, similarity_join, token_counts, toxicity
 from geocluster.llm.batches import id_remainder, read_table
 from geocluster.session import checkpoint_root
 
@@ -51,6 +51,17 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_join.similar_groups(table(spark, data_dir, "documents"))
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k rows nearest by sign bits to every hundredth row of ``embeddings``."""
+    rows = table(spark, data_dir, "embeddings").select("vec_id", hamming_search.sign_code("embedding").alias("code"))
+    return hamming_search.nearest_codes(rows, rows.where("vec_id % 100 = 0"), k, "vec_id")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's group of near copies within its label, at a cosine of 0.93 or more."""
+    return embedding_dedup.near_duplicate_vectors(table(spark, data_dir, "embeddings"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of them; ``held_out`` marks the rest."""
     docs, part = table(spark, data_dir, "documents"), id_remainder("doc_id", 4)

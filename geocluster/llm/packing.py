@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geocluster.llm.batches import by_bytes
-from geocluster.llm.token_cache import without_space, worker_encoder
+from geocluster.llm.token_cache import WordEncoder, without_space, worker_encoder
+
+
+def word_encoder(content: str) -> WordEncoder:
+    from tokenizers import Tokenizer
+
+    return WordEncoder(Tokenizer.from_str(content))
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -33,9 +39,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096,
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        encoder = worker_encoder(content.value, Tokenizer.from_str)
+        encoder = worker_encoder(content.value, word_encoder)
         for batch in batches:
             for first, texts in by_bytes(batch.column(1)):
                 rows = []

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -51,7 +52,7 @@ class PieceEncoder:
         if len(self.known) > MAX_PIECES:
             self.known.clear()
         known = self.known
-        new = list({p for pieces in texts for p in pieces if p not in known})
+        new = list(set().union(*texts).difference(known))
         at = 0
         while at < len(new):
             end, size = at, 0
@@ -67,9 +68,47 @@ class PieceEncoder:
         return out
 
 
-def worker_encoder(source: str, load: Callable[[str], object], as_counts: bool = False) -> PieceEncoder:
+def worker_encoder(source: str, load: Callable[[str], PieceEncoder]) -> PieceEncoder:
     """The encoder of this Python worker for a tokenizer file's content, kept between tasks."""
-    key = f"{hashlib.md5(source.encode()).hexdigest()}-{as_counts}"
+    key = f"{hashlib.md5(source.encode()).hexdigest()}-{load.__module__}"
     if key not in _LOADED:
-        _LOADED[key] = PieceEncoder(load(source), as_counts)
+        _LOADED[key] = load(source)
     return _LOADED[key]
+
+
+#: A word of Latin letters, with at most a comma or full stop after it.
+_PLAIN = re.compile("([a-zA-ZÀ-ÖØ-öø-įı-ž]+)([,.]?)")
+_PROBES = ["Word", "word.", "Äpfel,", "élève", "straße", "ŠKODA", "Thereandbackagain."]
+
+
+class WordEncoder(PieceEncoder):
+    """For tokenizers that lower text and encode runs of letters as words.
+
+    Most new pieces are a plain word, and the tokenizer's model encodes it
+    directly, past the steps that find words in a text. Whether the tokenizer is
+    of that kind is tried on a few words first; if not, everything takes the
+    full way.
+    """
+
+    def __init__(self, tokenizer):
+        super().__init__(tokenizer)
+        from geocluster.llm.byte_bpe import byte_characters
+
+        characters = byte_characters()
+        self._spelled = {i: "".join(characters[b] for b in chr(i).encode()) for i in range(0x80, 0x180)}
+        self._model = tokenizer.model
+        self._marks = dict(zip((",", "."), super()._encode([",", "."]))) | {"": b""}
+        self._direct = [self._plain(_PLAIN.fullmatch(p)) for p in _PROBES] == super()._encode(_PROBES)
+
+    def _plain(self, match: re.Match) -> bytes:
+        word = match[1].lower()
+        if not word.isascii():
+            word = word.translate(self._spelled)
+        return array("I", [t.id for t in self._model.tokenize(word)]).tobytes() + self._marks[match[2]]
+
+    def _encode(self, pieces: list[str]) -> list[bytes]:
+        if not self._direct:
+            return super()._encode(pieces)
+        found = [_PLAIN.fullmatch(p) for p in pieces]
+        rest = iter(super()._encode([p for p, match in zip(pieces, found) if not match]))
+        return [self._plain(match) if match else next(rest) for match in found]

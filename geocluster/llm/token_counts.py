@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from geocluster.llm.batches import by_bytes
-from geocluster.llm.token_cache import WITH_SPACE, worker_encoder
+from geocluster.llm.token_cache import WITH_SPACE, PieceEncoder, worker_encoder
 
 #: Characters of a text that are encoded at once; longer texts are cut before white space.
 SEGMENT_CHARS = 500_000
@@ -29,6 +29,12 @@ def segments(text: str, limit: int = SEGMENT_CHARS) -> Iterator[str]:
     yield text[at:]
 
 
+def length_encoder(content: str) -> PieceEncoder:
+    from tokenizers import Tokenizer
+
+    return PieceEncoder(Tokenizer.from_str(content), as_counts=True)
+
+
 def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_bytes, n_tokens) of every row's whole text.
 
@@ -42,9 +48,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
         content = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        encoder = worker_encoder(content.value, Tokenizer.from_str, as_counts=True)
+        encoder = worker_encoder(content.value, length_encoder)
         for batch in batches:
             n_tokens = np.zeros(batch.num_rows, np.int64)
             for first, texts in by_bytes(batch.column(1)):
