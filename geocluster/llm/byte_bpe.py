@@ -7,11 +7,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from geocluster.llm.batches import by_bytes
-from geocluster.llm.token_cache import WITH_SPACE, PieceEncoder, worker_encoder
+from geocluster.llm.token_cache import WITH_SPACE, WordEncoder, worker_encoder
 
 #: Splits a text into the parts that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -56,8 +57,8 @@ def tokenizer_of_ranks(content: str):
     return tokenizer
 
 
-def rank_encoder(content: str) -> PieceEncoder:
-    return PieceEncoder(tokenizer_of_ranks(content))
+def rank_encoder(content: str) -> WordEncoder:
+    return WordEncoder(tokenizer_of_ranks(content), lower=False)
 
 
 def character_starts(text: str, token_lengths: np.ndarray) -> np.ndarray:
@@ -125,9 +126,24 @@ def decode(encoded: DataFrame, ranks_file: str, ids_col: str = "ids") -> DataFra
     at = kept.index(ids_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = {rank: data for data, rank in read_ranks(content.value).items()}.__getitem__
+        tokens = {rank: data for data, rank in read_ranks(content.value).items()}
+        table = np.frombuffer(b"".join(tokens.get(i, b"") for i in range(max(tokens) + 1)), np.uint8)
+        lengths = token_lengths(content.value)
+        begins = np.cumsum(lengths) - lengths
         for batch in batches:
-            decoded = [None if x.as_py() is None else b"".join(map(token, x.values.to_pylist())) for x in batch.column(at)]
+            ids, parts, edges = batch.column(at).flatten().to_numpy(), [], [np.zeros(1, np.int64)]
+            for start in range(0, len(ids), 1 << 20):
+                some = ids[start : start + (1 << 20)]
+                n = lengths[some]
+                if not n.all() or some.min() < 0:
+                    raise ValueError("an id is not in the rank file")
+                ends = np.cumsum(n)
+                parts.append(table[np.repeat(begins[some] - ends + n, n) + np.arange(ends[-1])].tobytes())
+                edges.append(ends + edges[-1][-1])
+            data, edges = b"".join(parts), np.concatenate(edges)
+            counts = pc.list_value_length(batch.column(at))
+            stops = edges[np.cumsum(pc.fill_null(counts, 0).to_numpy())].tolist()
+            decoded = [data[a:b] if there else None for a, b, there in zip([0, *stops], stops, counts.is_valid().to_pylist())]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], names=schema.names)
 
     return encoded.select(*kept).mapInArrow(run, schema)

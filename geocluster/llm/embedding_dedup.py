@@ -135,18 +135,21 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, id_col:
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         cell, queries, members = block["cell"].iloc[0], block[block["asks"]], block[~block["asks"]]
+        nothing = pd.DataFrame({"id": block["id"][:0], "links": np.zeros(0, np.int64), "peer": block["id"][:0]})
         if queries.empty or members.empty:
-            return pd.DataFrame({"id": block["id"][:0], "links": np.zeros(0, np.int64), "peer": block["id"][:0]})
+            return nothing
         q, m = (np.frombuffer(b"".join(x["unit"]), np.float64).reshape(-1, width) for x in (queries, members))
         codes = np.frombuffer(b"".join(members["codes"]), np.uint8).reshape(len(m), -1)
         likely = model.value.products(q, cell, codes) + members["off"].to_numpy() >= threshold - 1e-9
+        if not likely.any():
+            return nothing
         some_q, some_m = np.flatnonzero(likely.any(1)), np.flatnonzero(likely.any(0))
         linked = likely[np.ix_(some_q, some_m)] & (q[some_q] @ m[some_m].T >= threshold)
         queries, members = queries.iloc[some_q], members.iloc[some_m]
         # Each pair counts in one cell: inside a list from the smaller id, between lists in the lower one that sees it.
         home, q_id, m_id = queries["home"].to_numpy()[:, None], queries["id"].to_numpy()[:, None], members["id"].to_numpy()[None, :]
         seen = np.array(members["lists"].tolist()).reshape(len(members), -1)
-        elsewhere = (seen[None, :, :] == home[:, :, None]).any(2) & (home < cell) if len(members) else linked
+        elsewhere = (seen[None, :, :] == home[:, :, None]).any(2) & (home < cell)
         linked &= np.where(home == cell, q_id < m_id, ~elsewhere)
         ids, place = np.unique(np.concatenate([queries["id"], members["id"]]), return_inverse=True)
         at_q, at_m = place[: len(queries)], place[len(queries) :]

@@ -119,12 +119,12 @@ def predict_language(docs: DataFrame, prototypes: dict[str, np.ndarray], id_col:
     Rows are judged by their text alone; other columns are ignored.
     """
     names = np.array([*prototypes, UNDETERMINED], object)
-    matrix = np.array(list(prototypes.values()), np.float32).reshape(len(prototypes), -1)
+    matrix = np.array(list(prototypes.values()), np.float32) if prototypes else np.zeros((0, 1), np.float32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             best, score = np.full(batch.num_rows, len(matrix)), np.zeros(batch.num_rows)
-            for first, vectors in _bundles(batch.column(1), matrix.shape[1] if len(matrix) else 1):
+            for first, vectors in _bundles(batch.column(1), matrix.shape[1]):
                 norms = np.linalg.norm(vectors, axis=1)
                 known = np.flatnonzero(norms) if len(matrix) else []
                 if len(known):

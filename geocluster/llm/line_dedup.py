@@ -67,7 +67,7 @@ def suffixes(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> Dat
 
 
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
-    """(_doc1, _doc2, runs): per document, the maximal line ranges [first, last] that are later copies."""
+    """(_doc1, _doc2, _runs): per document, the maximal line ranges [first, last] that are later copies."""
     ids = _ranked(docs.select(F.explode(F.split(text_col, "\n")).alias("x")).where(F.trim("x") != "").select(*_line_id(F.col("x"))))
     rows = suffixes(docs, id_col, text_col, min_words).join(ids, ["line1", "line2"]).drop("line1", "line2").checkpoint()
     ranks, depth, copies = rows.select(*DOC, "pos", "rank"), 1, None
@@ -96,7 +96,7 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     reached = F.max("end_line").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     islands = copies.withColumn("new", F.when(F.col("begin_line") <= reached + 1, 0).otherwise(1)).withColumn("run", F.sum("new").over(in_order))
     merged = islands.groupBy(*DOC, "run").agg(F.min("begin_line").alias("first"), F.max("end_line").alias("last"))
-    return merged.groupBy(*DOC).agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    return merged.groupBy(*DOC).agg(F.collect_list(F.struct("first", "last")).alias("_runs"))
 
 
 def remove_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
@@ -112,11 +112,11 @@ def remove_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str
     runs = repeated_runs(docs, id_col, text_col, min_words)
     docs = _keyed(docs.drop("removed_lines"), id_col, text_col).join(runs, DOC, "left")
     lines = F.split(text_col, "\n")
-    kept = F.filter(lines, lambda _, i: ~F.exists("runs", lambda r: i.between(r["first"], r["last"])))
-    removed = F.aggregate("runs", F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1)
+    kept = F.filter(lines, lambda _, i: ~F.exists("_runs", lambda r: i.between(r["first"], r["last"])))
+    removed = F.aggregate("_runs", F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1)
     return docs.withColumns(
         {
-            text_col: F.when(F.col("runs").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")),
+            text_col: F.when(F.col("_runs").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")),
             "removed_lines": F.coalesce(removed, F.lit(0)),
         }
-    ).drop(*DOC, "runs")
+    ).drop(*DOC, "_runs")

@@ -24,7 +24,7 @@ from geocluster.llm.token_cache import WordEncoder, without_space, worker_encode
 def word_encoder(content: str) -> WordEncoder:
     from tokenizers import Tokenizer
 
-    return WordEncoder(Tokenizer.from_str(content))
+    return WordEncoder(Tokenizer.from_str(content), lower=True)
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -76,33 +76,37 @@ def worker_encoder(source: str, load: Callable[[str], PieceEncoder]) -> PieceEnc
     return _LOADED[key]
 
 
-#: A word of Latin letters, with at most a comma or full stop after it.
-_PLAIN = re.compile("([a-zA-ZÀ-ÖØ-öø-įı-ž]+)([,.]?)")
+#: A word of Latin letters, with at most a space before and a comma or full stop after it.
+_PLAIN = re.compile("( ?[a-zA-ZÀ-ÖØ-öø-įı-ž]+)([,.]?)")
 _PROBES = ["Word", "word.", "Äpfel,", "élève", "straße", "ŠKODA", "Thereandbackagain."]
 
 
 class WordEncoder(PieceEncoder):
-    """For tokenizers that lower text and encode runs of letters as words.
+    """For byte-level tokenizers that encode runs of letters as words, in lower case or as they are.
 
-    Most new pieces are a plain word, and the tokenizer's model encodes it
+    Where white space yields no token, pieces must come without it. Most new pieces are a plain word, and the tokenizer's model encodes it
     directly, past the steps that find words in a text. Whether the tokenizer is
     of that kind is tried on a few words first; if not, everything takes the
     full way.
     """
 
-    def __init__(self, tokenizer):
+    def __init__(self, tokenizer, lower: bool):
         super().__init__(tokenizer)
+        self._lower = lower
         from geocluster.llm.byte_bpe import byte_characters
 
         characters = byte_characters()
-        self._spelled = {i: "".join(characters[b] for b in chr(i).encode()) for i in range(0x80, 0x180)}
+        self._spelled = {i: "".join(characters[b] for b in chr(i).encode()) for i in (0x20, *range(0x80, 0x180))}
         self._model = tokenizer.model
         self._marks = dict(zip((",", "."), super()._encode([",", "."]))) | {"": b""}
         self._direct = [self._plain(_PLAIN.fullmatch(p)) for p in _PROBES] == super()._encode(_PROBES)
+        if not lower:
+            spaced = [" " + p for p in _PROBES]
+            self._direct &= [self._plain(_PLAIN.fullmatch(p)) for p in spaced] == super()._encode(spaced)
 
     def _plain(self, match: re.Match) -> bytes:
-        word = match[1].lower()
-        if not word.isascii():
+        word = match[1].lower() if self._lower else match[1]
+        if not word.isascii() or word[0] == " ":
             word = word.translate(self._spelled)
         return array("I", [t.id for t in self._model.tokenize(word)]).tobytes() + self._marks[match[2]]
 
