@@ -24,6 +24,7 @@ the same as comparing with every center.
 
 from __future__ import annotations
 
+from itertools import count
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -33,6 +34,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from geocluster.session import spread
 from geocluster.functions.geometry import (
     CENTROIDS,
     EARTH_RADIUS_KM,
@@ -46,7 +48,6 @@ from geocluster.functions.geometry import (
 from geocluster.functions.parsing import valid_location
 from geocluster.operators.nearest import (
     BROADCAST_MAX,
-    LITERAL_MAX,
     UNROLL_MAX,
     Center,
     assign_nearest,
@@ -95,19 +96,6 @@ def sample_distinct(
         frac = min(1.0, frac * 64)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over all cores when it has fewer partitions than that.
-
-    Small inputs often load as one partition; every k-means pass would then
-    run in a single task. Large inputs already have many partitions and are
-    left as they are, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def location_key(lat: str = "lat", lon: str = "lon") -> Column:
     """Text key of a location; adding 0.0 makes -0.0 and 0.0 the same location."""
     def text(c: str) -> Column:
@@ -329,18 +317,13 @@ def _initial_state(init: DataFrame, group_cols) -> dict:
         init.where(valid_location(F.col("lat"), F.col("lon")))
         .select(*group_cols, "cluster_id", "lat", "lon", x.alias("x"), y.alias("y"), z.alias("z"))
         .orderBy(*order)
-        .limit(BROADCAST_MAX + 1)
         .collect()
     )
-    if len(rows) > BROADCAST_MAX:
-        raise ValueError(f"more than {BROADCAST_MAX} initial centers")
     state: dict = {}
     for r in rows:
         g = tuple(r[c] for c in group_cols)
         cs = state.setdefault(g, [])
         cs.append(Center(len(cs), r.lat, r.lon, r.x, r.y, r.z))
-    if not group_cols and () in state and len(state[()]) > LITERAL_MAX:
-        raise ValueError(f"more than {LITERAL_MAX} centers")
     return state
 
 
@@ -351,7 +334,7 @@ def kmeans(
     method: str = "chord",
     centroid: str = "mean_z",
     tol_km: float = 0.1,
-    max_iter: int = 1000,
+    max_iter: int | None = None,
     seed: int = 1,
     init: DataFrame | None = None,
     group_cols: Sequence[str] = (),
@@ -366,7 +349,7 @@ def kmeans(
     the smallest ``md5("<seed>:<lat>,<lon>")``, or, with ``id_col``, the k
     distinct ids with the smallest ``md5("<seed>:<id>")``. Stops per
     group after the first pass whose summed move (by ``method``) is at most
-    ``tol_km``, or after ``max_iter`` passes (``converged`` then false). At
+    ``tol_km``, or after ``max_iter`` passes if that is given (``converged`` then false). At
     least one pass is made. Labels in ``assignments`` and ``n_points`` refer
     to the returned centers.
     """
@@ -379,7 +362,7 @@ def kmeans(
             raise ValueError("grouped k-means needs initial centers")
         if k is None or k < 1:
             raise ValueError("k must be at least 1")
-    if max_iter < 1:
+    if max_iter is not None and max_iter < 1:
         raise ValueError("max_iter must be at least 1")
 
     spark = points.sparkSession
@@ -420,7 +403,7 @@ def kmeans(
         out_exprs = [*group_cols, "cluster_id", lat.alias("lat"), lon.alias("lon"), nx.alias("x"), ny.alias("y"), nz.alias("z")]
         done: dict = {}
         shift: dict = {}
-        for it in range(1, max_iter + 1):
+        for it in count(1) if max_iter is None else range(1, max_iter + 1):
             active = {g: cs for g, cs in state.items() if g not in done}
             if not active:
                 break

@@ -31,8 +31,6 @@ from geocluster.functions.parsing import valid_location
 
 # Up to this many centers the distance expressions are unrolled.
 UNROLL_MAX = 24
-# Largest center set written into a plan as literals.
-LITERAL_MAX = 20_000
 # Largest total number of centers broadcast for per-group assignment.
 BROADCAST_MAX = 2_000_000
 
@@ -47,12 +45,12 @@ class Center:
     z: float
 
 
-def collect_centers(centers: DataFrame, limit: int = LITERAL_MAX, id_col: str = "cluster_id") -> list[Center]:
+def collect_centers(centers: DataFrame, id_col: str = "cluster_id") -> list[Center]:
     """Collect a center set (id, lat, lon) as literals, in id order.
 
     Centers with a null or invalid coordinate cannot be nearest to anything and
     are left out. Their vectors are computed by Spark, so they match the
-    vectors of points bit for bit. Raises if the set exceeds ``limit`` or
+    vectors of points bit for bit. Raises if the set
     repeats an id.
     """
     x, y, z = cartesian("lat", "lon")
@@ -60,11 +58,8 @@ def collect_centers(centers: DataFrame, limit: int = LITERAL_MAX, id_col: str =
         centers.where(valid_location(F.col("lat"), F.col("lon")))
         .select(F.col(id_col).cast("int").alias("cid"), "lat", "lon", x.alias("x"), y.alias("y"), z.alias("z"))
         .orderBy("cid")
-        .limit(limit + 1)
         .collect()
     )
-    if len(rows) > limit:
-        raise ValueError(f"center set larger than {limit} centers")
     ids = [r.cid for r in rows]
     if len(set(ids)) != len(ids):
         raise ValueError("center set repeats a cluster id")

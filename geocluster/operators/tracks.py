@@ -2,7 +2,7 @@
 
 A plain window partitioned by device puts all of a device's reports in one
 task, and one device may send a large share of all lines. Instead the track is
-cut into time buckets (device, minute by default): consecutive pairs inside a
+cut into time buckets (device, minute): consecutive pairs inside a
 bucket come from a window over that bucket only, and the pair that bridges two
 buckets joins the last report of one non-empty bucket to the first report of
 the next, from a window over one row per bucket. The largest window is then
@@ -17,13 +17,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from geocluster.functions.times import minute_of
+
 
 def track_segments(
     reports: DataFrame,
     key: str = "device_id",
     time_col: str = "ts",
     tie_cols: Sequence[str] = ("lat", "lon"),
-    bucket: str = "minute",
 ) -> DataFrame:
     """Every pair of consecutive reports per ``key``, ordered by time then ``tie_cols``.
 
@@ -32,7 +33,7 @@ def track_segments(
     """
     cols = [time_col, *tie_cols]
     r = reports.where(F.col(time_col).isNotNull()).select(key, *cols)
-    r = r.withColumn("_bucket", F.date_trunc(bucket, F.col(time_col)))
+    r = r.withColumn("_bucket", minute_of(F.col(time_col)))
 
     inner_w = Window.partitionBy(key, "_bucket").orderBy(*cols)
     nxt = F.lead(F.struct(*cols)).over(inner_w)

@@ -147,7 +147,8 @@ def kmeans_elbow(spark: SparkSession, data_dir: str, k_max: int = 10) -> DataFra
     """
     from pyspark import StorageLevel
 
-    from geocluster.operators.kmeans import sample_locations, spread
+    from geocluster.operators.kmeans import sample_locations
+    from geocluster.session import spread
 
     pts = spread(with_cartesian(comma_points(spark, data_dir))).persist(StorageLevel.MEMORY_AND_DISK)
     try:

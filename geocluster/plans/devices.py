@@ -28,6 +28,7 @@ from geocluster.sources.device_status import (
     with_fields,
 )
 from geocluster.plans.reference_sql import DEVICE_LOCATIONS as _DL, DEVICE_SPLIT as _DS, center_set as _cs_sql, chord as _chord, haversine as _hav, report_time as _rt, xyz as _xyz
+from geocluster.functions.times import micros_between, minute_of, seconds_between
 from geocluster.sources.keyed_table import merge_into
 from geocluster.sources.sinks import write_device_locations
 from geocluster.sources.tables import CENTER_SETS, DEVICE_STATUS_RAW, read_table
@@ -69,9 +70,9 @@ def device_status_extent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_status_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rejected lines with their first failed check, written to a quarantine table."""
-    rejected = quarantine(raw_lines(spark, data_dir))
-    rejected.write.mode("overwrite").parquet(output_dir or fresh_dir(spark, "device_status_quarantine"))
-    return rejected
+    path = output_dir or fresh_dir(spark, "device_status_quarantine")
+    quarantine(raw_lines(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def device_status_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +137,7 @@ def device_status_late_lines(spark: SparkSession, data_dir: str, late_s: int = 3
     """Per report day: lines, late lines (over an hour after report time) and largest delay."""
     lines = fourteen_field_lines(spark, data_dir).withColumn("ts", parse_report_time(F.get("fields", 0)))
     lines = lines.where(F.col("ts").isNotNull())
-    micros = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_at"))
+    micros = micros_between(F.col("ts"), F.col("received_at"))
     delay = F.floor(micros / F.lit(1_000_000)).cast("bigint")
     return (
         lines.withColumns({"report_day": F.to_date("ts"), "delay_s": delay})
@@ -243,7 +244,7 @@ def device_home_cluster(spark: SparkSession, data_dir: str, set_name: str = "wes
 
 def co_located_devices(spark: SparkSession, data_dir: str, max_km: float = 0.5) -> DataFrame:
     """Pairs of devices that reported within half a kilometre in the same minute."""
-    reports = timed_reports(spark, data_dir).withColumn("slot", F.date_trunc("minute", "ts"))
+    reports = timed_reports(spark, data_dir).withColumn("slot", minute_of(F.col("ts")))
     pairs = co_located_pairs(reports, max_km)
     return pairs.groupBy("device_a", "device_b").agg(
         F.countDistinct("slot").alias("n_minutes"), F.min("distance_km").alias("min_km")
@@ -286,7 +287,7 @@ def device_track_length(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_speed_alerts(spark: SparkSession, data_dir: str, max_kmh: float = 300.0) -> DataFrame:
     """Consecutive reports of a device implying more than ``max_kmh``."""
     seg = track_segments(timed_reports(spark, data_dir))
-    elapsed = F.timestamp_diff("SECOND", F.col("from_ts"), F.col("to_ts"))
+    elapsed = seconds_between(F.col("from_ts"), F.col("to_ts"))
     d = haversine_km("from_lat", "from_lon", "to_lat", "to_lon")
     out = seg.withColumns({"elapsed_s": elapsed, "distance_km": d}).where(F.col("elapsed_s") > 0)
     out = out.withColumn("speed_kmh", F.col("distance_km") / F.col("elapsed_s") * F.lit(3600.0))
@@ -304,7 +305,7 @@ def dwell_cells(reports: DataFrame) -> DataFrame:
     seg = track_segments(reports)
     cell = [F.floor(F.col(f"{end}_{c}")).cast("int") for end in ("from", "to") for c in ("lat", "lon")]
     same = (cell[0] == cell[2]) & (cell[1] == cell[3])
-    seconds = F.timestamp_diff("SECOND", F.col("from_ts"), F.col("to_ts"))
+    seconds = seconds_between(F.col("from_ts"), F.col("to_ts"))
     return (
         seg.where(same)
         .groupBy("device_id", cell[0].alias("cell_lat"), cell[1].alias("cell_lon"))

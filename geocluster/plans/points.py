@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from geocluster.functions.geometry import with_cartesian
 from geocluster.operators.aggregates import bounding_box, point_density as density_grid
 from geocluster.plans.reference_sql import ALL_POINTS, points_cte, xyz
+from geocluster.session import fresh_dir
 from geocluster.sources.points import line_status, read_points
 from geocluster.sources.tables import POINT_LINES, read_table
 
@@ -80,14 +81,15 @@ def points_space_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     return bounding_box(read_points_space(spark, data_dir), 2.0)
 
 
-def point_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per coordinate file: accepted, blank and invalid lines, and carriage-return use."""
+def point_file_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Per coordinate file: accepted, blank and invalid lines, and carriage-return use; saved as a table."""
+    path = output_dir or fresh_dir(spark, "point_file_report")
     s = line_status(point_lines(spark, data_dir))
 
     def n(status: str):
         return F.count(F.when(F.col("status") == status, 1)).alias(f"n_{status}")
 
-    return s.groupBy("source_file").agg(
+    report = s.groupBy("source_file").agg(
         F.min("layout").alias("layout"),
         F.count(F.lit(1)).alias("n_lines"),
         n("accepted"),
@@ -95,6 +97,8 @@ def point_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
         n("invalid"),
         F.bool_or("has_cr").alias("has_cr"),
     )
+    report.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def point_line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

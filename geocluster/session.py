@@ -5,7 +5,10 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+#: Session setting: how many partitions small inputs are dealt over before they are parsed.
+INPUT_PARTITIONS = "spark.geocluster.inputPartitions"
 
 
 def build_session(master: str = "local[*]", app: str = "geocluster", shuffle_partitions: int = 8, **conf) -> SparkSession:
@@ -23,7 +26,21 @@ def build_session(master: str = "local[*]", app: str = "geocluster", shuffle_par
     )
     for key, value in conf.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if master.startswith("local") and spark.conf.get(INPUT_PARTITIONS, None) is None:
+        spark.conf.set(INPUT_PARTITIONS, str(spark.sparkContext.defaultParallelism))
+    return spark
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal ``df`` round-robin over the partitions that the session asks for; as it is by default.
+
+    On one machine, small files often load as a single partition, and one core
+    would do all the work; ``build_session`` turns this on there. A cluster's
+    inputs have many partitions and need no such shuffle.
+    """
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -2,36 +2,36 @@
 
 Each merge writes a complete new snapshot as a new numbered version folder
 (``<path>/version=<n>``) and never touches earlier versions, so a merge that
-stops midway leaves the previous version intact: Spark only publishes a
-version's files when its write job commits. Readers take the highest version
-that has data files.
+stops midway leaves the previous version intact. Spark marks a version as
+complete when its write job commits; readers take the highest complete one, and
+the next merge takes a number above all folders, half-written ones included.
+Earlier versions stay until their owner removes them.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_VERSION = re.compile(r"/version=(\d+)/")
+from geocluster.sources.folders import entries, numbered
+
+
+def version_path(path: str, version: int) -> str:
+    return f"{path}/version={version:08d}"
 
 
 def latest_version(spark: SparkSession, path: str) -> int | None:
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except AnalysisException:
-        return None
-    found = [int(m.group(1)) for f in files if (m := _VERSION.search(f))]
-    return max(found) if found else None
+    """The highest complete version, or None."""
+    versions = reversed(numbered(spark, path, "version="))
+    return next((v for v in versions if "_SUCCESS" in entries(spark, version_path(path, v))), None)
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
     """The latest snapshot, or None if the table has none yet."""
     v = latest_version(spark, path)
-    return None if v is None else spark.read.parquet(f"{path}/version={v:08d}")
+    return None if v is None else spark.read.parquet(version_path(path, v))
 
 
 def replace_by_key(current: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -57,7 +57,6 @@ def merge_into(
         merged = updates
     else:
         merged = (resolve or (lambda c, u: replace_by_key(c, u, keys)))(current, updates)
-    v = (latest_version(spark, path) or 0) + 1
-    target = f"{path}/version={v:08d}"
+    target = version_path(path, max(numbered(spark, path, "version="), default=0) + 1)
     merged.repartition(*[F.col(k) for k in keys]).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from geocluster.session import spread as spread_rows
+
 DEVICE_STATUS_RAW = "device_status_raw"
 POINT_LINES = "point_lines"
 RUN_ASSIGNMENTS = "run_assignments"
@@ -28,17 +30,11 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read table ``name`` from ``data_dir`` (``<data_dir>/<name>.parquet``).
 
-    With ``spread``, a table that loads as fewer partitions than there are
-    cores (a small file with one row group) is dealt round-robin over all
-    cores, so parsing its lines is not left to one task. Large inputs already
-    have enough partitions and are read as they are.
+    With ``spread``, the rows are dealt over as many partitions as the session
+    asks for (see ``geocluster.session.spread``).
     """
     df = spark.read.parquet(table_path(data_dir, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    return spread_rows(df) if spread else df
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -8,10 +8,11 @@ partitions by key (sum, max or latest), which is the upsert.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geocluster.sources.folders import numbered
+
 
 def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
     (
@@ -25,7 +26,4 @@ def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
 
 def read_changelog(spark: SparkSession, path: str) -> DataFrame | None:
     """All committed batch rows, or None if no batch has been written."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return spark.read.parquet(path) if numbered(spark, path, "batch_id=") else None

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from geocluster.functions.times import micros_between, plus_micros
 from geocluster.operators.nearest import Center, assign_nearest, collect_centers
 from geocluster.plans.devices import LATEST_ORDER
 from geocluster.session import fresh_dir
@@ -129,12 +130,12 @@ def device_latest_location_stream(spark: SparkSession, data_dir: str, work_dir:
 
 def as_instant(ts_ntz) -> F.Column:
     """The instant whose UTC reading is the given zone-less time."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), ts_ntz))
+    return F.timestamp_micros(micros_between(_epoch(), ts_ntz))
 
 
 def as_local(instant) -> F.Column:
     """The zone-less time that reads like the UTC reading of an instant."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
+    return plus_micros(_epoch(), F.unix_micros(instant))
 
 
 def start_window_counts_stream(

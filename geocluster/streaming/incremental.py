@@ -7,35 +7,31 @@ Layout under the target folder:
 
 A load counts only once its ledger partition exists. A run stopped before
 that leaves data nobody reads, and the next run loads the same files again
-under a new id, so reruns neither skip nor repeat files. Spark publishes a
-write's files only when the write commits, so no partial file is visible.
+under an id above all folders, half-written ones included, so reruns neither
+skip nor repeat files. Spark publishes a write's files only when the write
+commits, so no partial file is visible.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from geocluster.session import checkpoint_root, fresh_dir
 from geocluster.sources.device_status import device_etl
+from geocluster.sources.folders import entries, numbered
 from geocluster.sources.tables import DEVICE_STATUS_RAW, read_table
 from geocluster.streaming.device_stream import STREAM_COLUMNS
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    """The table at ``path``, or None while no write to it has committed."""
+    complete = any("_SUCCESS" in entries(spark, f"{path}/{load}") for load in entries(spark, path))
+    return spark.read.parquet(path) if complete else None
 
 
 def _last_load_id(spark: SparkSession, path: str) -> int:
-    """Highest load id written under ``path`` (0 when none), committed or not."""
-    df = _read(spark, path)
-    if df is None:
-        return 0
-    return df.agg(F.max("load_id")).first()[0] or 0
+    """Highest load id that has a folder under ``path`` (0 when none), committed or not."""
+    return max(numbered(spark, path, "load_id="), default=0)
 
 
 def loaded_files(spark: SparkSession, target: str) -> DataFrame | None:

@@ -8,6 +8,7 @@ from compare import rows_equal
 from geocluster.plans.devices import device_latest_location, latest_locations
 from geocluster.plans.runs import run_summary
 from geocluster.sources.device_status import device_etl
+from geocluster.sources.keyed_table import merge_into, read_current
 from geocluster.sources.tables import read_table
 from geocluster.streaming import device_stream as ds
 from geocluster.streaming.incremental import load_new_files, read_loaded
@@ -73,6 +74,31 @@ def test_incremental_load_after_a_stopped_run(spark, data_root, scratch):
     assert ok, msg
 
 
+def half_written(folder):
+    """What a run leaves that is killed while it writes."""
+    os.makedirs(f"{folder}/_temporary/0")
+
+
+def test_incremental_load_after_a_crash_while_writing(spark, data_root, scratch):
+    raw = read_table(spark, f"{data_root}/odd", "device_status_raw")
+    target = f"{scratch}/load"
+    half_written(f"{target}/data/load_id=1")
+    assert load_new_files(spark, raw, target) == 2
+    half_written(f"{target}/data/load_id=3")
+    assert load_new_files(spark, raw, target) is None
+    assert read_loaded(spark, target).count() == device_etl(raw).count()
+
+
+def test_merge_after_a_crash_while_writing(spark, scratch):
+    path = f"{scratch}/table"
+    rows = lambda *x: spark.createDataFrame(x, "id int, v string")
+    half_written(f"{path}/version=00000001")
+    merge_into(spark, path, rows((1, "a"), (2, "b")), ["id"])
+    half_written(f"{path}/version=00000003")
+    merged = merge_into(spark, path, rows((2, "c")), ["id"])
+    assert {tuple(r) for r in merged.collect()} == {(1, "a"), (2, "c")} == {tuple(r) for r in read_current(spark, path).collect()}
+
+
 def test_keyed_merges_are_idempotent(spark, data_root, scratch):
     data_dir = f"{data_root}/odd"
     path = f"{scratch}/latest"
