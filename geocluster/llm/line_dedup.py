@@ -82,7 +82,7 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         here = here.withColumn("_tail", F.col("pos") + F.col("n") - depth).join(tails, [*DOC, "_tail"])
         place = F.struct("_id", *DOC, "pos")
         intervals = here.groupBy("n", "head", "tail").agg(F.min(place).alias("first"), F.count("*").alias("_n")).where("_n > 1")
-        later = here.join(intervals, ["n", "head", "tail"]).where(place > F.col("first")).select(*DOC, "begin_line", "end_line")
+        later = here.join(intervals, ["n", "head", "tail"]).where(place > F.col("first")).select(*DOC, "begin_line", "end_line").checkpoint()
         copies = later if copies is None else copies.union(later)
         if 2 * depth > min_words:
             break
