@@ -194,12 +194,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     heads = prefix(F.lit(1)).groupBy("token").agg(F.min("id").alias("y"))
     first = prefix(F.lit(1)).join(heads, "token").where("id <> y").select(F.col("id").alias("x"), "y").distinct()
     links = _similar(first, sets, percent).checkpoint()
-    # Pairs with a common label are connected: the least head linked to, then that head's own label, and so once more.
-    label = links.groupBy(F.col("x").alias("node")).agg(F.min("y").alias("component"))
-    for _ in range(2):
-        further = label.select(F.col("node").alias("component"), F.col("component").alias("_next"))
-        label = label.join(further, "component", "left").select("node", F.coalesce("_next", "component").alias("component"))
-    known = label.checkpoint()
+    known = connected_components(links).checkpoint()
 
     members = prefix(F.col("matches")).join(known, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "id")).drop("node", "component").checkpoint()
     mixed_lists = members.groupBy("token").agg(F.min(F.struct("id", "group"))["group"].alias("main"), F.min("group").alias("_a"), F.max("group").alias("_b")).where("_a <> _b")
