@@ -12,8 +12,9 @@ join uses this twice:
 
 Documents with equal sets count as one. Within a list, documents are first
 compared with its least one, and after that only documents that are not yet
-known to be connected, so a large group of near copies costs one comparison per
-member and list head instead of all pairs. No list or group is cut short.
+known to be connected, so near copies that resemble that document cost one comparison
+each instead of all pairs. Members of a list that do not resemble it are compared with
+the whole list. No list or group is cut short.
 """
 
 from __future__ import annotations
