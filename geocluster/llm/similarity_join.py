@@ -11,10 +11,11 @@ join uses this twice:
    many prefix shingles as the shorter extension demands.
 
 Documents with equal sets count as one. Within a list, documents are first
-compared with its least one, and after that only documents that are not yet
-known to be connected, so near copies that resemble that document cost one comparison
-each instead of all pairs. Members of a list that do not resemble it are compared with
-the whole list. No list or group is cut short.
+compared with its head, the one with the fewest shingles of its own, and after that
+only documents that are not yet known to be connected. In a list longer than its texts,
+these are found by how they differ from the head: two similar documents differ from it
+in much the same shingles, and few others share those. So neither near copies nor
+half-similar variants of one text are compared all with all. No list or group is cut short.
 """
 
 from __future__ import annotations
@@ -161,6 +162,49 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "x").join(right, "y").where(100 * shared >= percent * (F.col("n_x") + F.col("n_y") - shared)).select("x", "y")
 
 
+def _fits(a: str, b: str, percent: int) -> Column:
+    """Whether two sets can be similar, by their sizes and how many shingles of each occur elsewhere."""
+    return (100 + percent) * F.least(f"met_{a}", f"met_{b}") >= percent * (F.col(f"n_{a}") + F.col(f"n_{b}"))
+
+
+def _differing_alike(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs (x, y) of different groups among the members of each head.
+
+    ``members`` has (head, main, id, group); ``main`` is the head's group. With A
+    and B the shingles in which two sets differ from the head's, similar sets share
+    at least (excess_x + excess_y) / scale of them, where excess grows with the size of A.
+    If that is not above 0 for a pair, both are similar to the member of least excess.
+    Otherwise prefixes of A and B meet. One of the two is outside the main group, which
+    allows the many members near the head short prefixes.
+    """
+    scale = 2 * (100 + percent)
+    heads = sets.select(F.col("id").alias("head"), F.col("tokens.token").alias("of_head"))
+    own = F.col("tokens.token")
+    apart = F.concat(F.array_except(own, "of_head"), F.reverse(F.array_except("of_head", own)))
+    gaps = members.join(sets.select("id", "n", "tokens"), "id").join(heads, "head")
+    gaps = gaps.select("head", "main", "id", "group", "n", F.size("tokens").alias("met"), apart.alias("apart"))
+    gaps = gaps.withColumn("far", F.col("n") - F.col("met") + F.size("apart"))
+    gaps = gaps.withColumn("excess", (100 + percent) * F.col("far") - (100 - percent) * F.col("n")).checkpoint()
+    outside = F.col("group") != F.col("main")
+    bounds = gaps.groupBy("head").agg(F.min(F.struct("excess", "id")).alias("near"), F.min(F.when(outside, F.col("excess"))).alias("outer"))
+    gaps = gaps.join(bounds.where("outer is not null"), "head")
+
+    def prefix(rows: DataFrame, partner: Column, side: str) -> DataFrame:
+        shared = F.greatest(F.lit(1), F.ceil((F.col("excess") + partner) / scale))
+        length = F.greatest(F.lit(0), F.size("apart") - shared + 1).cast("int")
+        rows = rows.select("head", "main", "id", "group", "n", "met", "excess", F.size("apart").alias("size"), F.posexplode(F.slice("apart", 1, length)).alias("at", "token"))
+        # What can still be shared from here on, this shingle included.
+        rows = rows.withColumn("rest", F.col("size") - F.col("at")).drop("size", "at")
+        return rows.select("head", "token", *[F.col(c).alias(f"{c}_{side}") for c in ("main", "id", "group", "n", "met", "excess", "rest")])
+
+    met = prefix(gaps.where(outside), F.col("near.excess"), "x").join(prefix(gaps, F.col("outer"), "y"), ["head", "token"])
+    enough = scale * F.least("rest_x", "rest_y") >= F.col("excess_x") + F.col("excess_y")
+    once = (F.col("group_y") == F.col("main_y")) | (F.col("id_x") < F.col("id_y"))
+    met = met.where((F.col("group_x") != F.col("group_y")) & once & enough & _fits("x", "y", percent))
+    sure = gaps.where((F.col("excess") + F.col("near.excess") <= 0) & (F.col("id") != F.col("near.id")))
+    return met.select(F.col("id_x").alias("x"), F.col("id_y").alias("y")).union(sure.select("id", "near.id")).distinct()
+
+
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, width: int = 5) -> DataFrame:
     """(id, n_shingles, component_id) per row.
 
@@ -190,23 +234,28 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     sets = sets.withColumn("matches", F.least(1 + F.floor(F.log2(cost)), F.size("tokens") - F.col("spare")).cast("int")).checkpoint()
 
     def prefix(extra: Column) -> DataFrame:
-        return sets.select("id", "n", "matches", F.explode(F.slice("tokens", 1, F.col("spare") + extra)["token"]).alias("token"))
+        return sets.select("id", "n", "matches", F.size("tokens").alias("met"), F.explode(F.slice("tokens", 1, F.col("spare") + extra)["token"]).alias("token"))
 
-    heads = prefix(F.lit(1)).groupBy("token").agg(F.min("id").alias("y"))
+    alone = F.col("n") - F.col("met")  # shingles that no other document has
+    heads = prefix(F.lit(1)).groupBy("token").agg(F.min(F.struct(alone, "id"))["id"].alias("y"))
     first = prefix(F.lit(1)).join(heads, "token").where("id <> y").select(F.col("id").alias("x"), "y").distinct()
     links = _similar(first, sets, percent).checkpoint()
     known = connected_components(links).checkpoint()
 
     members = prefix(F.col("matches")).join(known, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "id")).drop("node", "component").checkpoint()
-    mixed_lists = members.groupBy("token").agg(F.min(F.struct("id", "group"))["group"].alias("main"), F.min("group").alias("_a"), F.max("group").alias("_b")).where("_a <> _b")
-    members = members.join(mixed_lists.select("token", "main"), "token")
-    outside = members.where(F.col("group") != F.col("main")).select("token", *[F.col(c).alias(f"{c}_x") for c in ("id", "n", "matches", "group")])
-    near = (100 * F.least("n", "n_x") >= percent * F.greatest("n", "n_x")) & (F.col("group") != F.col("group_x"))
+    mixed_lists = members.groupBy("token").agg(
+        F.min(F.struct(alone.alias("alone"), "id", "group", "n")).alias("head"), F.min("group").alias("_a"), F.max("group").alias("_b"), F.count("*").alias("size"), F.sum("n").alias("texts")
+    )
+    mixed_lists = mixed_lists.where("_a <> _b").select("token", F.col("head.id").alias("head"), F.col("head.group").alias("main"), (F.col("size") * (F.col("size") - F.col("head.n")) > F.col("texts")).alias("long"))
+    members = members.join(mixed_lists, "token").checkpoint()
+    far_pairs = _differing_alike(members.where("long").select("head", "main", "id", "group").distinct(), sets, percent)
+
+    x, y = (members.where("not long").select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "met", "matches", "group", "main")]) for side in "xy")
     # A pair outside the main group is met from both sides; one is enough.
-    once = (F.col("group") == F.col("main")) | (F.col("id_x") < F.col("id"))
-    pairs = outside.join(members, "token").where(near & once).groupBy(F.col("id_x").alias("x"), F.col("id").alias("y"))
-    pairs = pairs.agg(F.count("*").alias("shared"), F.first(F.least("matches", "matches_x")).alias("least")).where("shared >= least")
-    links = links.union(_similar(pairs.select("x", "y"), sets, percent))
+    once = (F.col("group_y") == F.col("main_y")) | (F.col("id_x") < F.col("id_y"))
+    pairs = x.where("group_x <> main_x").join(y, "token").where((F.col("group_x") != F.col("group_y")) & once & _fits("x", "y", percent))
+    pairs = pairs.groupBy(F.col("id_x").alias("x"), F.col("id_y").alias("y")).agg(F.count("*").alias("shared"), F.first(F.least("matches_x", "matches_y")).alias("least"))
+    links = links.union(_similar(pairs.where("shared >= least").select("x", "y").union(far_pairs).distinct(), sets, percent))
     found = connected_components(links)
 
     classes = classes.join(found, F.col("id") == F.col("node"), "left").select("set1", "set2", F.coalesce("component", "id").alias("_component"))

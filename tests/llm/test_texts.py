@@ -154,6 +154,38 @@ def test_similar_groups_equal_brute_force(spark, docs):
     assert similarity_join.similar_groups(docs).count() == len(ROWS)
 
 
+def least_reachable(sets, percent=80):
+    """Component of every set, by comparing all with all."""
+    found = list(range(len(sets)))
+    for i, one in enumerate(sets):
+        for j in range(i):
+            if 100 * len(one & sets[j]) >= percent * len(one | sets[j]) and found[i] != found[j]:
+                old, new = max(found[i], found[j]), min(found[i], found[j])
+                found = [new if c == old else c for c in found]
+    return found
+
+
+@pytest.mark.parametrize("with_original", [True, False])
+def test_variants_of_one_text_equal_brute_force(spark, with_original):
+    """Many variants of a text, some too different from it or from each other to link."""
+    rng = random.Random(3)
+    original = [f"w{i}" for i in range(60)]
+    texts = [original] if with_original else []
+    for _ in range(250):
+        words = list(original)
+        for _ in range(rng.randint(0 if with_original else 1, 4)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randint(0, 2)] = [f"x{rng.randrange(40)}"] * rng.randint(0, 2)
+        texts.append(words)
+    rng.shuffle(texts)
+    sets = [{tuple(words[i : i + 5]) for i in range(len(words) - 4)} for words in texts]
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    found = similarity_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    components = {r.doc_id: r.component_id for r in found}
+    assert [components[i] for i in range(len(rows))] == least_reachable(sets)
+    assert 1 < len(set(components.values())) < len(rows)
+
+
 def made_up(rng, letters, n):
     return " ".join("".join(rng.choice(letters) for _ in range(rng.randrange(2, 8))) for _ in range(n))
 
