@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geocluster.functions.geometry import check_method, with_cartesian
@@ -138,12 +138,27 @@ def kmeans_step(spark: SparkSession, data_dir: str, set_name: str = "west_5") ->
     return one_pass(comma_points(spark, data_dir), centers, "chord")
 
 
-def kmeans_elbow(spark: SparkSession, data_dir: str, k_max: int = 10) -> DataFrame:
-    """Cost of chord k-means for every k in 1..k_max, all runs sharing each pass.
+def save_grouped_centers(centers: DataFrame, group: str, target: str) -> None:
+    """Write ``cluster_id,lat,lon`` lines into one folder per run, replacing only those runs' folders."""
+    line = F.concat_ws(",", *[F.col(c).cast("string") for c in ("cluster_id", "lat", "lon")])
+    (
+        centers.repartition(group)
+        .sortWithinPartitions(group, "cluster_id")
+        .select(group, line.alias("value"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(group)
+        .text(target)
+    )
+
+
+def elbow_runs(spark: SparkSession, data_dir: str, k_max: int, target: str) -> DataFrame:
+    """Final centers of chord k-means for every k in 1..k_max, with their sizes and costs.
 
     The points are read once; every pass labels each point for all still
     running k at once, so the ten runs cost one scan per pass rather than ten.
     Each k starts from the first k of one seeded draw of distinct locations.
+    The centers are saved under ``target``, one folder per k.
     """
     from pyspark import StorageLevel
 
@@ -163,17 +178,31 @@ def kmeans_elbow(spark: SparkSession, data_dir: str, k_max: int = 10) -> DataFra
         ks = F.explode(F.array(*[F.lit(k) for k in range(1, k_max + 1)]))
         exploded = pts.withColumn("k", ks)
         r = kmeans(exploded, method="chord", init=init, group_cols=["k"], persist=False)
-        labelled = assign_nearest_grouped_cost(exploded, r.centers)
-        cost = labelled.groupBy("k").agg(F.sum(F.col("d") * F.col("d")).alias("cost_km2"))
-        per_k = r.centers.groupBy("k").agg(
-            F.count(F.lit(1)).cast("int").alias("n_clusters"), F.max("iterations").alias("iterations")
-        )
-        out = per_k.join(cost, "k").select("k", "n_clusters", "cost_km2", "iterations")
-        return spark.createDataFrame(out.collect(), out.schema)
+        dense = F.row_number().over(Window.partitionBy("k").orderBy("cluster_id")) - 1
+        centers = r.centers.select("k", dense.alias("cluster_id"), "lat", "lon", "iterations")
+        save_grouped_centers(centers, "k", target)
+        labelled = assign_nearest_grouped_cost(exploded, centers)
+        sizes = labelled.groupBy("k", "cluster_id").agg(F.count(F.lit(1)).alias("n_points"), F.sum(F.col("d") * F.col("d")).alias("cost_km2"))
+        out = centers.join(sizes, ["k", "cluster_id"], "left").fillna({"n_points": 0, "cost_km2": 0.0})
+        return spark.createDataFrame(out.collect(), out.schema)  # at most k_max * (k_max + 1) / 2 rows
     finally:
         pts.unpersist()
 
 
+def kmeans_elbow(spark: SparkSession, data_dir: str, k_max: int = 10, output_dir: str | None = None) -> DataFrame:
+    """Cost of chord k-means for every k in 1..k_max, to choose k; the centers are saved per k."""
+    runs = elbow_runs(spark, data_dir, k_max, output_dir or fresh_dir(spark, "kmeans_elbow"))
+    return runs.groupBy("k").agg(
+        F.count(F.lit(1)).cast("int").alias("n_clusters"), F.sum("cost_km2").alias("cost_km2"), F.max("iterations").alias("iterations")
+    )
+
+
+def kmeans_elbow_centers(spark: SparkSession, data_dir: str, k_max: int = 10, output_dir: str | None = None) -> DataFrame:
+    """The centers behind :func:`kmeans_elbow`, each with its size and its share of the cost."""
+    runs = elbow_runs(spark, data_dir, k_max, output_dir or fresh_dir(spark, "kmeans_elbow_centers"))
+    return runs.select("k", *CENTER_COLUMNS, "cost_km2")
+
+
 def assign_nearest_grouped_cost(points: DataFrame, centers: DataFrame) -> DataFrame:
     from geocluster.operators.nearest import assign_nearest_by_group
 
@@ -198,17 +227,7 @@ def kmeans_resume_run(spark: SparkSession, data_dir: str, output_dir: str | None
     r = kmeans(pts, method="chord", init=init, group_cols=["run_id"])
     out = r.centers.select("run_id", *CENTER_COLUMNS, "iterations")
     out = spark.createDataFrame(out.collect(), out.schema)
-    target = output_dir or fresh_dir(spark, "kmeans_resume_run")
-    (
-        out.select("run_id", "cluster_id", "lat", "lon")
-        .repartition("run_id")
-        .sortWithinPartitions("run_id", "cluster_id")
-        .select("run_id", F.concat_ws(",", F.col("cluster_id").cast("string"), F.col("lat").cast("string"), F.col("lon").cast("string")).alias("value"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .text(target)
-    )
+    save_grouped_centers(out, "run_id", output_dir or fresh_dir(spark, "kmeans_resume_run"))
     return out
 
 

@@ -517,6 +517,13 @@ WINDOW_COUNTS_SQL = (
     f"SELECT time_bucket(INTERVAL 10 MINUTE, ts) AS window_start, manufacturer, count(*) AS n_reports, "
     f"count(DISTINCT device_id) AS n_devices FROM {_DL} WHERE ts IS NOT NULL GROUP BY 1, 2"
 )
+LATE_LINES_PER_FILE_SQL = f"""
+SELECT source_file, count(*) AS n_lines, count(delay_s) AS n_timed, count(*) FILTER (WHERE delay_s > 3600) AS n_late,
+       max(delay_s) AS max_delay_s
+FROM (SELECT source_file, CAST(floor((epoch_us(received_at) - epoch_us(ts)) / 1000000.0) AS BIGINT) AS delay_s
+      FROM (SELECT source_file, received_at, CASE WHEN len(f) = 14 THEN {_rt('f[1]')} END AS ts FROM {_DS}))
+GROUP BY 1
+"""
 
 REFERENCE_SQL = {
     "device_status_etl": DEVICE_LOCATIONS_SQL,

@@ -39,12 +39,13 @@ def read_run_assignments(spark: SparkSession, data_dir: str, output_dir: str | N
     """Typed labelled points of all runs, also written as a table partitioned by run.
 
     The write uses dynamic partition overwrite: rewriting one run replaces
-    only that run's folder.
+    only that run's folder. Rows are gathered by run; adaptive execution splits
+    a very large run over several tasks and files.
     """
     typed = saved_points(spark, data_dir)
     target = output_dir or fresh_dir(spark, "run_assignments_typed")
     (
-        typed.repartition("run_id")
+        typed.hint("rebalance", F.col("run_id"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id")

@@ -6,8 +6,8 @@ a checkpoint folder, so a stopped job resumes where it stopped:
 
 - cleaning and labelling are stateless and write through Spark's file sink,
   which commits each batch exactly once;
-- the per-device latest location and the density grid write one partial
-  aggregate per batch into a changelog (see :mod:`changelog`) that is resolved
+- the per-device latest location, the density grid and the late-line report write
+  one partial aggregate per batch into a changelog (see :mod:`changelog`) that is resolved
   by key on read, so arrival order and replays never matter;
 - the ten-minute window counts use Spark's watermarked state, which drops
   only rows later than the allowed lateness.
@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from geocluster.functions.parsing import parse_report_time
 from geocluster.functions.times import micros_between, plus_micros
 from geocluster.operators.nearest import Center, assign_nearest, collect_centers
 from geocluster.plans.devices import LATEST_ORDER
 from geocluster.session import fresh_dir
 from geocluster.sources.center_sets import center_set
-from geocluster.sources.device_status import ETL_COLUMNS, device_etl
+from geocluster.sources.device_status import ETL_COLUMNS, N_FIELDS, device_etl, with_fields
 from geocluster.sources.tables import CENTER_SETS, DEVICE_STATUS_RAW, DEVICE_STATUS_RAW_SCHEMA, read_table, table_path
 from geocluster.streaming.changelog import read_changelog, write_batch
 
@@ -248,3 +249,41 @@ def stream_density_grid(spark: SparkSession, data_dir: str, work_dir: str | None
     _finish(start_density_stream(_table_stream(spark, data_dir), f"{work}/changelog", f"{work}/checkpoint"))
     return read_density_grid(spark, f"{work}/changelog")
 
+
+# Late lines -----------------------------------------------------------------
+
+
+def _late_partial(batch: DataFrame, late_s: int) -> DataFrame:
+    timed = F.when(F.col("n_fields") == N_FIELDS, parse_report_time(F.get("fields", 0)))
+    delay = F.floor(micros_between(timed, F.col("received_at")) / F.lit(1_000_000)).cast("bigint")
+    return with_fields(batch).withColumn("delay_s", delay).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count("delay_s").alias("n_timed"),
+        F.count(F.when(F.col("delay_s") > late_s, 1)).alias("n_late"),
+        F.max("delay_s").alias("max_delay_s"),
+    )
+
+
+def start_late_line_stream(lines: DataFrame, changelog: str, checkpoint: str, late_s: int = 3600, available_now: bool = True) -> StreamingQuery:
+    """Add each batch's counts of timed and late lines per telemetry file to the changelog."""
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        write_batch(_late_partial(batch, late_s), changelog, batch_id)
+
+    return _run(lines.writeStream.foreachBatch(add), checkpoint, available_now)
+
+
+def read_late_lines(spark: SparkSession, changelog: str) -> DataFrame:
+    """Per telemetry file: lines, those with a report time, late ones and the largest delay so far."""
+    log = read_changelog(spark, changelog)
+    if log is None:
+        return spark.createDataFrame([], "source_file string, n_lines bigint, n_timed bigint, n_late bigint, max_delay_s bigint")
+    sums = [F.sum(c).alias(c) for c in ("n_lines", "n_timed", "n_late")]
+    return log.groupBy("source_file").agg(*sums, F.max("max_delay_s").alias("max_delay_s"))
+
+
+def stream_late_line_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Running count per telemetry file of lines received over an hour after their report time."""
+    work = work_dir or fresh_dir(spark, "stream_late_line_report")
+    _finish(start_late_line_stream(_table_stream(spark, data_dir), f"{work}/changelog", f"{work}/checkpoint"))
+    return read_late_lines(spark, f"{work}/changelog")

@@ -225,6 +225,25 @@ def test_elbow_k1_is_the_single_centroid(spark, data_root):
     assert all(rows[k].n_clusters <= k for k in rows)
 
 
+def test_elbow_centers_hold_the_points_nearest_to_them(spark, data_root, tmp_path):
+    from compare import duckdb_for
+    from geocluster.plans.clustering import kmeans_elbow_centers
+    from geocluster.plans.points import COMMA_POINTS_SQL
+
+    d = f"{data_root}/sf0.001"
+    pts = np.array([(r[2], r[3]) for r in duckdb_for(d).execute(COMMA_POINTS_SQL).fetchall()])
+    found = kmeans_elbow_centers(spark, d, output_dir=str(tmp_path / "centers")).collect()
+    for k in range(1, 11):
+        rows = sorted((r for r in found if r.k == k), key=lambda r: r.cluster_id)
+        assert [r.cluster_id for r in rows] == list(range(len(rows))) and 1 <= len(rows) <= k
+        centers = vec(np.array([r.lat for r in rows]), np.array([r.lon for r in rows]))
+        squares = ((vec(pts[:, 0], pts[:, 1])[:, None] - centers[None]) ** 2).sum(-1)
+        nearest = squares.argmin(1)
+        assert [r.n_points for r in rows] == np.bincount(nearest, minlength=len(rows)).tolist()
+        assert [r.cost_km2 for r in rows] == pytest.approx(np.bincount(nearest, squares.min(1), len(rows)).tolist(), rel=1e-6, abs=1e-6)
+        assert spark.read.text(str(tmp_path / "centers" / f"k={k}")).count() == len(rows)
+
+
 @pytest.mark.parametrize("method", ["chord", "great_circle"])
 def test_pruned_candidates_give_the_same_run(spark, monkeypatch, method):
     import geocluster.operators.kmeans as km

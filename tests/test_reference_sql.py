@@ -19,6 +19,7 @@ JOBS["device_latest_location_stream"] = (device_stream.device_latest_location_st
 JOBS["stream_assign_to_centers"] = (device_stream.stream_assign_to_centers, devices.WEST5_CENTER_COUNTS_SQL)
 JOBS["stream_density_grid"] = (device_stream.stream_density_grid, devices.DAILY_DENSITY_SQL)
 JOBS["stream_window_counts"] = (device_stream.stream_window_counts, devices.WINDOW_COUNTS_SQL)
+JOBS["stream_late_line_report"] = (device_stream.stream_late_line_report, devices.LATE_LINES_PER_FILE_SQL)
 JOBS["device_status_incremental_load"] = (incremental.device_status_incremental_load, devices.STREAM_ETL_SQL)
 
 _CONNECTIONS = {}

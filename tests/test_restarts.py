@@ -59,6 +59,18 @@ def test_latest_location_stream_survives_restart(spark, data_root, scratch):
     assert ok, msg
 
 
+def test_late_line_stream_survives_restart(spark, data_root, scratch):
+    raw = split_source(spark, f"{data_root}/odd", f"{scratch}/in")
+    log, cp = f"{scratch}/log", f"{scratch}/cp"
+    q = ds.start_late_line_stream(stream_source(spark, f"{scratch}/in"), log, cp, available_now=False)
+    while q.lastProgress is None:
+        q.awaitTermination(0.5)
+    q.stop()
+    ds._finish(ds.start_late_line_stream(stream_source(spark, f"{scratch}/in"), log, cp))
+    lines = {r.source_file: r.n_lines for r in ds.read_late_lines(spark, log).collect()}
+    assert lines == {r["source_file"]: r["count"] for r in raw.groupBy("source_file").count().collect()}
+
+
 def test_incremental_load_after_a_stopped_run(spark, data_root, scratch):
     raw = read_table(spark, f"{data_root}/odd", "device_status_raw")
     target = f"{scratch}/load"

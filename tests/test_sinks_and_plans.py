@@ -1,9 +1,11 @@
 """Text sinks round-trip, and the physical plans have the intended shape."""
 
+import glob
+
 from pyspark.sql import functions as F
 
 from geocluster.operators.kmeans import kmeans
-from geocluster.plans import devices, points
+from geocluster.plans import devices, points, runs
 from geocluster.sources.sinks import read_assignments, read_centers, write_assignments, write_centers
 
 
@@ -72,3 +74,18 @@ def test_density_results_survive_repartitioning(spark, data_root):
     a = sorted(map(tuple, point_density(pts).collect()))
     b = sorted(map(tuple, point_density(pts.repartition(7, F.rand(3))).collect()))
     assert a == b
+
+
+def test_a_very_large_run_is_written_by_several_tasks(spark, data_root, scratch):
+    """Limits are set low, so that a small run counts as a large one."""
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    lines = spark.range(0, 40_000, 1, 8).selectExpr("1 AS run_id", "'part-0' AS part_file", "id AS line_no", "concat('0,', id % 90, '.5,', id % 180) AS value")
+    lines.write.parquet(f"{scratch}/tables/run_assignments.parquet")
+    spark.conf.set(size, "20k")
+    try:
+        typed = runs.read_run_assignments(spark, f"{scratch}/tables", f"{scratch}/out")
+    finally:
+        spark.conf.set(size, before)
+    assert typed.count() == spark.read.parquet(f"{scratch}/out").count() == 40_000
+    assert len(glob.glob(f"{scratch}/out/run_id=1/*.parquet")) > 1
