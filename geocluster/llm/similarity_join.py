@@ -254,7 +254,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # A pair outside the main group is met from both sides; one is enough.
     once = (F.col("group_y") == F.col("main_y")) | (F.col("id_x") < F.col("id_y"))
     pairs = x.where("group_x <> main_x").join(y, "token").where((F.col("group_x") != F.col("group_y")) & once & _fits("x", "y", percent))
-    pairs = pairs.groupBy(F.col("id_x").alias("x"), F.col("id_y").alias("y")).agg(F.count("*").alias("shared"), F.first(F.least("matches_x", "matches_y")).alias("least"))
+    # Lists with different main groups meet a pair in different directions.
+    pairs = pairs.groupBy(F.least("id_x", "id_y").alias("x"), F.greatest("id_x", "id_y").alias("y")).agg(F.count("*").alias("shared"), F.first(F.least("matches_x", "matches_y")).alias("least"))
     links = links.union(_similar(pairs.where("shared >= least").select("x", "y").union(far_pairs).distinct(), sets, percent))
     found = connected_components(links)
 

@@ -186,6 +186,18 @@ def test_variants_of_one_text_equal_brute_force(spark, with_original):
     assert 1 < len(set(components.values())) < len(rows)
 
 
+def test_chains_that_meet_in_lists_of_both_ends(spark):
+    """The middle two of a chain share one rare word with each end, and only these two words bring them together."""
+    texts = []
+    for chain in range(12):
+        common, more = ([f"{kind}{chain}x{i}" for i in range(n)] for kind, n in (("c", 38), ("d", 10)))
+        one, two = f"one{chain}", f"two{chain}"
+        texts += [[one, *common], [two, *common, *more], [one, two, *common], [one, two, *common, *more]]
+    found = similarity_join.similar_groups(spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string"), width=1)
+    components = {r.doc_id: r.component_id for r in found.collect()}
+    assert [components[i] for i in range(len(texts))] == least_reachable([set(words) for words in texts])
+
+
 def made_up(rng, letters, n):
     return " ".join("".join(rng.choice(letters) for _ in range(rng.randrange(2, 8))) for _ in range(n))
 
