@@ -2,10 +2,11 @@
 
 Vectors are indexed under the nearest of some coarse centroids, with a short code
 for the residual: per subspace, the number of the nearest codeword. A vector
-probes its nearest lists; dot products with a list's members are first read from
-tables of its products with the codewords. A member whose table value cannot reach
-the threshold, given how far its code is off, is passed over, and the rest are
-compared exactly in double precision.
+visits every list that can hold a similar one, by its distances from the centroids;
+dot products with a list's members are first read from tables of its products with
+the codewords. A member whose table value cannot reach the threshold, given how far
+its code is off, is passed over, and the rest are compared exactly in double
+precision. So no link is missed, however many lists there are.
 
 The centroids and codewords are fitted on a bounded sample; every vector is indexed.
 Lists are compared in blocks of bounded size, so a crowded list is spread over many
@@ -57,6 +58,21 @@ class Quantiser:
         off = sum(((p - words[codes[:, i]]) ** 2).sum(1) for i, (p, words) in enumerate(zip(parts, self.codewords)))
         return codes.astype(np.uint8), np.sqrt(off)
 
+    def visits(self, vectors: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each vector's own list, its distance from that centroid, and which lists it has to visit.
+
+        Of two vectors at most ``reach`` apart, the one farther from its own centroid
+        visits the other's list: it is at most ``reach`` farther from that centroid
+        than from its own, and at most ``reach`` beyond the plane between the two.
+        """
+        home = _nearest(vectors, self.centroids)[:, 0]
+        squares = (vectors**2).sum(1)[:, None] + (self.centroids**2).sum(1) - 2 * vectors @ self.centroids.T
+        away = np.sqrt(np.maximum(squares, 0))
+        own = away[np.arange(len(home)), home]
+        apart = np.sqrt(np.maximum((self.centroids**2).sum(1)[:, None] + (self.centroids**2).sum(1) - 2 * self.centroids @ self.centroids.T, 0))
+        near = (away <= own[:, None] + reach + 1e-6) & (squares - own[:, None] ** 2 <= 2 * reach * apart[home] + 1e-6)
+        return home, own, near
+
     def products(self, queries: np.ndarray, home: int, codes: np.ndarray) -> np.ndarray:
         """Dot products of queries with a list's decoded members, by table lookup."""
         out = np.repeat((queries @ self.centroids[home])[:, None], len(codes), axis=1)
@@ -82,7 +98,7 @@ def _least_reachable(linked: np.ndarray) -> np.ndarray:
         label = low
 
 
-def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label", probes: int = 3, sample_rows: int = 5000) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label", sample_rows: int = 5000) -> DataFrame:
     """(id, n_links, component_id, kept) per row; vectors link when their labels are equal and their cosine reaches ``threshold``.
 
     ``n_links`` counts the other rows linked directly, ``component_id`` is the least
@@ -105,33 +121,34 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, id_col:
     lengths = np.array([len(v) for v in sample])
     width = int(np.bincount(lengths).argmax())
     points = np.array([v for v in sample if len(v) == width])
-    total = classes.count()
-    model = spark.sparkContext.broadcast(fit_quantiser(points / np.linalg.norm(points, axis=1, keepdims=True), lists=int(min(1024, max(1, total**0.5 / 2)))))
+    # Lists of about one block for each label: smaller ones would only be visited more often.
+    crowd = classes.groupBy("label").count().agg(F.max("count")).first()[0]
+    model = spark.sparkContext.broadcast(fit_quantiser(points / np.linalg.norm(points, axis=1, keepdims=True), lists=min(1024, -(-crowd // BLOCK))))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, BLOCK) for whole in batches for at in range(0, whole.num_rows, BLOCK)):
             units = np.array(batch.column(3).to_pylist(), np.float64).reshape(-1, width)
             units /= np.abs(units).max(1, keepdims=True, initial=1e-300)
             units /= np.linalg.norm(units, axis=1, keepdims=True)
-            near = _nearest(units, model.value.centroids, probes)
-            codes, off = model.value.encode(units, near[:, 0])
+            home, away, near = model.value.visits(units, max(0, 2 - 2 * threshold) ** 0.5)
+            codes, off = model.value.encode(units, home)
             binary = [pa.array([x.tobytes() for x in a], pa.binary()) for a in (units, codes)]
-            lists = pa.array(near.astype(np.int32).tolist(), pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(near[:, 0].astype(np.int32)), lists, *binary, pa.array(off)], names=names)
+            lists = pa.array([np.flatnonzero(n).astype(np.int32) for n in near], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(home.astype(np.int32)), pa.array(away), lists, *binary, pa.array(off)], names=names)
 
     kinds = {f.name: f.dataType.simpleString() for f in classes.schema}
-    schema = f"id {kinds['id']}, copies long, label {kinds['label']}, home int, lists array<int>, unit binary, codes binary, off double"
-    names = ["id", "copies", "label", "home", "lists", "unit", "codes", "off"]
+    schema = f"id {kinds['id']}, copies long, label {kinds['label']}, home int, away double, lists array<int>, unit binary, codes binary, off double"
+    names = ["id", "copies", "label", "home", "away", "lists", "unit", "codes", "off"]
     placed = classes.where(F.size("vector") == width).select("id", "copies", "label", "vector").mapInArrow(place, schema).checkpoint()
 
-    visits = placed.withColumn("cell", F.explode("lists"))
-    members = placed.withColumn("cell", F.col("home"))
+    visits = placed.withColumn("cell", F.explode("lists")).drop("home", "lists")
+    members = placed.withColumn("cell", F.col("home")).drop("home", "lists")
     blocks = lambda df, name: df.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
     cells = blocks(visits, "query_blocks").join(blocks(members, "member_blocks"), ["label", "cell"]).checkpoint()
     own = F.xxhash64("id")
     asked = visits.join(cells, ["label", "cell"]).withColumns({"query": F.pmod(own, "query_blocks"), "member": F.explode(F.sequence(F.lit(0), F.col("member_blocks") - 1)), "asks": F.lit(True)})
     asked_of = members.join(cells, ["label", "cell"]).withColumns({"member": F.pmod(own, "member_blocks"), "query": F.explode(F.sequence(F.lit(0), F.col("query_blocks") - 1)), "asks": F.lit(False)})
-    columns = ["label", "cell", "query", "member", "asks", *[n for n in names if n != "label"]]
+    columns = ["label", "cell", "query", "member", "asks", "id", "copies", "away", "unit", "codes", "off"]
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         cell, queries, members = block["cell"].iloc[0], block[block["asks"]], block[~block["asks"]]
@@ -146,11 +163,12 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, id_col:
         some_q, some_m = np.flatnonzero(likely.any(1)), np.flatnonzero(likely.any(0))
         linked = likely[np.ix_(some_q, some_m)] & (q[some_q] @ m[some_m].T >= threshold)
         queries, members = queries.iloc[some_q], members.iloc[some_m]
-        # Each pair counts in one cell: inside a list from the smaller id, between lists in the lower one that sees it.
-        home, q_id, m_id = queries["home"].to_numpy()[:, None], queries["id"].to_numpy()[:, None], members["id"].to_numpy()[None, :]
-        seen = np.array(members["lists"].tolist()).reshape(len(members), -1)
-        elsewhere = (seen[None, :, :] == home[:, :, None]).any(2) & (home < cell)
-        linked &= np.where(home == cell, q_id < m_id, ~elsewhere)
+        # Each pair counts once: in the list of the one nearer to its centroid, or with the smaller id.
+        (q_away, q_id), (m_away, m_id) = ([x[c].to_numpy() for c in ("away", "id")] for x in (queries, members))
+        i, j = np.nonzero(linked)
+        linked[i, j] = (m_away[j] < q_away[i]) | ((m_away[j] == q_away[i]) & (m_id[j] < q_id[i]))
+        some_q, some_m = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
+        linked, queries, members = linked[np.ix_(some_q, some_m)], queries.iloc[some_q], members.iloc[some_m]
         ids, place = np.unique(np.concatenate([queries["id"], members["id"]]), return_inverse=True)
         at_q, at_m = place[: len(queries)], place[len(queries) :]
         links = np.zeros(len(ids), np.int64)

@@ -31,6 +31,31 @@ def test_nearest_codes_are_exact(spark):
     assert hamming_search.nearest_codes(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_similar_vectors_meet_in_any_number_of_lists():
+    rng = np.random.default_rng(8)
+    base = rng.normal(size=(1500, 24))
+    vectors = np.concatenate([base, base + rng.normal(size=base.shape) * 0.37])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    one, two = np.nonzero(np.triu(vectors @ vectors.T >= 0.93, 1))
+    assert len(one) > 500
+    for lists in (1, 30, 1024):
+        home, away, near = embedding_dedup.fit_quantiser(vectors, lists).visits(vectors, 0.14**0.5)
+        asks, asked = np.where(away[one] >= away[two], (one, two), (two, one))
+        assert near[asks, home[asked]].all()
+
+
+def test_scattered_vectors_equal_brute_force(spark, monkeypatch):
+    """Pairs just above the threshold, without clusters, in many lists."""
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 64)
+    rng = np.random.default_rng(8)
+    base = rng.normal(size=(1000, 24))
+    vectors = np.concatenate([base, base + rng.normal(size=base.shape) * 0.37])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
+    found = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert {r["vec_id"]: r["n_links"] for r in found.collect()} == dict(enumerate(((unit @ unit.T >= 0.93).sum(1) - 1).tolist()))
+
+
 def test_near_duplicate_vectors(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "BLOCK", 16)  # crowded lists take several blocks
     rng = np.random.default_rng(5)
