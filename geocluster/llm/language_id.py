@@ -44,11 +44,12 @@ def letter_vectors(letters: np.ndarray, dimensions: int) -> np.ndarray:
 def bundle(texts: list[str], dimensions: int = DIMENSIONS) -> np.ndarray:
     """One vector per text: the sum of its bound letter triples; zero without a letter."""
     out = np.zeros((len(texts), dimensions), np.float32)
-    lowered = [t.lower() + " " for t in texts]
+    lowered = [f" {t.lower()} " for t in texts]  # every letter is in the middle of one triple
     codes = np.frombuffer("".join(lowered).encode("utf-32-le", "replace"), np.uint32)
     owner = np.repeat(np.arange(len(texts)), [len(t) for t in lowered])
     codes = np.where(_is_letter()[codes], codes, 0)
     kept = (codes != 0) | (np.concatenate(([1], codes[:-1])) != 0)  # one border between words
+    kept[1:] |= owner[1:] != owner[:-1]
     codes, owner = codes[kept], owner[kept]
     if len(codes) < 3:
         codes, owner = np.concatenate((codes, [0, 0])), np.concatenate((owner, owner[-1:], owner[-1:]))

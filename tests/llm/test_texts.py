@@ -213,9 +213,20 @@ def test_languages_of_held_out_texts(spark, docs):
     odd = by_text(language_id.predict_language(docs, prototypes), docs, "lang_pred", "score")
     assert odd[0] == odd[1] == odd[2] == ("und", 0.0)
     assert language_id.learn_languages(table.limit(0)) == {}
+    short = spark.createDataFrame([(0, "A."), (1, "a"), (2, ".")], "doc_id long, text string").coalesce(1)
+    short = by_text(language_id.predict_language(short, prototypes), docs, "lang_pred")
+    assert short == {0: ("xa",), 1: ("xa",), 2: ("und",)}
     assert {r["lang_pred"] for r in language_id.predict_language(docs, {}).collect()} == {"und"}
 
 
+def test_letters_count_alike_wherever_a_text_stands():
+    texts = ["A.", "", "...", "b", "-b c", "b c"]
+    together = language_id.bundle(texts)
+    assert [bool(v.any()) for v in together] == [True, False, False, True, True, True]
+    assert all((v == language_id.bundle([t])[0]).all() for v, t in zip(together, texts))
+    assert (together[4] == together[5]).all()
+
+
 def test_quality_grades_follow_their_order(spark, docs):
     rng = random.Random(3)
     styles = [lambda t: t.upper().replace(" ", "!! "), lambda t: t.replace(" ", " | "), lambda t: t]
