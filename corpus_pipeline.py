@@ -38,7 +38,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Texts without later copies of long line runs; documents of which nothing is left go."""
-    lean = line_dedup.remove_repeated_runs(docs).where((F.col("removed_lines") == 0) | (F.trim("text") != ""))
+    lean = line_dedup.remove_repeated_runs(docs).where((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S"))
     return lean.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(*docs.columns)
 
 

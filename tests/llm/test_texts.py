@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from geocluster.llm import byte_bpe, language_id, line_dedup, packing, quality, similarity_join, token_counts, toxicity
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -127,6 +128,13 @@ def test_line_dedup_equals_brute_force(spark, docs):
     assert by_text(same, docs, "text") == {i: (t,) for i, t, *_ in ROWS}
 
 
+def test_copies_reduced_to_line_ends_go(spark):
+    paragraphs = [" ".join(f"{name}{i}" for i in range(60)) for name in "abc"]
+    rows = [(1, "\n\n".join(paragraphs)), (2, "\n\n".join(paragraphs)), (3, "\n"), (4, "\n\n".join([*paragraphs, "more"]))]
+    table = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars int")
+    assert {r["doc_id"] for r in corpus_pipeline.without_repeated_lines(spark, table, "").collect()} == {1, 3, 4}
+
+
 def test_similar_groups_equal_brute_force(spark, docs):
     rng = random.Random(9)
     rows = []
