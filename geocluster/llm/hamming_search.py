@@ -18,9 +18,10 @@ SEGMENTS, BITS = 4, 16
 
 
 def sign_code(vector: str) -> Column:
-    """The signs of a vector's first 64 components as the bits of a long; null for a null vector."""
-    positive = F.transform(F.slice(vector, 1, SEGMENTS * BITS), lambda x, i: F.when(x > 0, F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long")))
-    return F.aggregate(positive, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
+    """The signs of a vector's components as the bits of a long; null for a null vector, an error for more than 64."""
+    positive = F.transform(vector, lambda x, i: F.when(x > 0, F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long")))
+    code = F.aggregate(positive, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
+    return F.when(F.size(vector) > SEGMENTS * BITS, F.raise_error(F.lit("sign codes hold at most 64 components")).cast("long")).otherwise(code)
 
 
 def _segments(code: str) -> Column:

@@ -1,6 +1,7 @@
 """Vector operators and connected components against brute force."""
 
 import numpy as np
+import pytest
 
 from geocluster.llm import components, embedding_dedup, hamming_search
 
@@ -31,6 +32,14 @@ def test_nearest_codes_are_exact(spark):
     assert hamming_search.nearest_codes(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_sign_codes_refuse_wider_vectors(spark):
+    table = spark.createDataFrame([(0, [1.0, -1.0, 2.0]), (1, None), (2, [1.0] * 64), (3, [1.0] * 65)], "id long, v array<double>")
+    codes = table.select("id", hamming_search.sign_code("v").alias("code"))
+    assert [r["code"] for r in codes.where("id < 3").orderBy("id").collect()] == [5, None, -1]
+    with pytest.raises(Exception, match="at most 64 components"):
+        codes.collect()
+
+
 def test_similar_vectors_meet_in_any_number_of_lists():
     rng = np.random.default_rng(8)
     base = rng.normal(size=(1500, 24))
