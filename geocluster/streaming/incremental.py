@@ -5,11 +5,11 @@ Layout under the target folder:
 - ``data/load_id=<n>/``: cleaned rows of one load;
 - ``ledger/load_id=<n>/``: the files that load covered, written after its data.
 
-A load counts only once its ledger partition exists. A run stopped before
+A load counts only once its ledger partition is complete. A run stopped before
 that leaves data nobody reads, and the next run loads the same files again
 under an id above all folders, half-written ones included, so reruns neither
-skip nor repeat files. Spark publishes a write's files only when the write
-commits, so no partial file is visible.
+skip nor repeat files. A write that stops while it commits may leave some of its
+files behind; only folders with Spark's success marker are read.
 """
 
 from __future__ import annotations
@@ -24,9 +24,12 @@ from geocluster.streaming.device_stream import STREAM_COLUMNS
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None while no write to it has committed."""
-    complete = any("_SUCCESS" in entries(spark, f"{path}/{load}") for load in entries(spark, path))
-    return spark.read.parquet(path) if complete else None
+    """The rows of every load whose write to ``path`` has committed, or None while there is none.
+
+    A folder without its success marker may hold only some of the write's files.
+    """
+    complete = [f"{path}/{load}" for load in entries(spark, path) if "_SUCCESS" in entries(spark, f"{path}/{load}")]
+    return spark.read.option("basePath", path).parquet(*complete) if complete else None
 
 
 def _last_load_id(spark: SparkSession, path: str) -> int:

@@ -101,6 +101,20 @@ def test_incremental_load_after_a_crash_while_writing(spark, data_root, scratch)
     assert read_loaded(spark, target).count() == device_etl(raw).count()
 
 
+def test_incremental_load_after_a_crash_while_committing_the_ledger(spark, data_root, scratch):
+    raw = read_table(spark, f"{data_root}/odd", "device_status_raw")
+    target = f"{scratch}/load"
+    files = raw.select("source_file").distinct().orderBy("source_file")
+    assert load_new_files(spark, raw.join(files.limit(3), "source_file", "left_semi"), target) == 1
+    assert load_new_files(spark, raw, target, stop_before_ledger=True) == 2
+    unmarked = files.limit(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked.parquet(f"{target}/ledger/load_id=2")  # only some of the files, and no success marker
+    assert load_new_files(spark, raw, target) == 3
+    got = read_loaded(spark, target)
+    ok, msg = rows_equal(got.collect(), [tuple(r) for r in device_etl(raw).select(*COLUMNS).collect()], COLUMNS)
+    assert ok, msg
+
+
 def test_merge_after_a_crash_while_writing(spark, scratch):
     path = f"{scratch}/table"
     rows = lambda *x: spark.createDataFrame(x, "id int, v string")
