@@ -271,16 +271,12 @@ def hot_cells_topk(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
 
 def device_track_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Great-circle length of each device's track through its reports in time order."""
-    reports = timed_reports(spark, data_dir)
-    seg = track_segments(reports)
-    length = seg.groupBy("device_id").agg(
-        F.sum(haversine_km("from_lat", "from_lon", "to_lat", "to_lon")).alias("track_km")
-    )
-    summary = reports.groupBy("device_id").agg(
-        F.count(F.lit(1)).alias("n_reports"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
-    )
-    return summary.join(length, "device_id", "left").select(
-        "device_id", "n_reports", "first_ts", "last_ts", F.coalesce("track_km", F.lit(0.0)).alias("track_km")
+    seg = track_segments(timed_reports(spark, data_dir), with_last=True)
+    return seg.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("n_reports"),
+        F.min("from_ts").alias("first_ts"),
+        F.max("from_ts").alias("last_ts"),
+        F.coalesce(F.sum(haversine_km("from_lat", "from_lon", "to_lat", "to_lon")), F.lit(0.0)).alias("track_km"),
     )
 
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geocluster.functions.geometry import chord_km, haversine_km
+from geocluster.functions.geometry import chord_km, haversine_km, with_cartesian
 from geocluster.operators.aggregates import bounding_box, cluster_centroids as centroids, cluster_vector_sums as vector_sums, point_density
 from geocluster.operators.layers import color_of
 from geocluster.operators.nearest import assign_nearest_by_group
@@ -96,6 +96,41 @@ def kmeans_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+#: Mean squared distances below this (km2) are rounding noise between equal places.
+SAME_PLACE_KM2 = 1e-18
+
+
+def run_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean silhouette of each saved run's labelled points, by squared chord distance.
+
+    The mean squared distance of a point to a cluster is its squared distance to the
+    cluster's mean vector plus the cluster's variance. So one pass over the points sums up
+    the clusters and a second one scores each point against them; points never meet.
+    """
+    points = with_cartesian(saved_points(spark, data_dir).select(*RUN_KEYS, "lat", "lon"))
+    # The mean of equal numbers is that number, without the rounding of a sum.
+    means = [F.when(F.min(a) == F.max(a), F.min(a)).otherwise(F.avg(a)).alias(a) for a in "xyz"]
+    spread = (F.var_pop("x") + F.var_pop("y") + F.var_pop("z")).alias("spread")
+    clusters = points.groupBy(*RUN_KEYS).agg(F.count(F.lit(1)).alias("n"), *means, spread)
+    runs = clusters.groupBy("run_id").agg(
+        F.sum("n").alias("n_points"), F.count(F.lit(1)).cast("int").alias("n_clusters"), F.collect_list(F.struct("cluster_id", "n", *"xyz", "spread")).alias("clusters")
+    )
+
+    def mean_distance(c: Column) -> Column:
+        gaps = [F.col(a) - c[a] for a in "xyz"]
+        d = gaps[0] * gaps[0] + gaps[1] * gaps[1] + gaps[2] * gaps[2] + c["spread"]
+        return F.when(d >= SAME_PLACE_KM2, d).otherwise(0.0)
+
+    own = F.filter("clusters", lambda c: c["cluster_id"] == F.col("cluster_id"))[0]
+    others = F.transform(F.filter("clusters", lambda c: c["cluster_id"] != F.col("cluster_id")), mean_distance)
+    scored = points.join(runs, "run_id").select("run_id", "n_points", "n_clusters", own["n"].alias("n"), mean_distance(own).alias("to_own"), F.array_min(others).alias("b"))
+    a = F.col("to_own") * F.col("n") / (F.col("n") - 1)  # the point itself does not count
+    largest = F.greatest("a", "b")
+    score = F.when((F.col("n") == 1) | (largest == 0), 0.0).otherwise((F.col("b") - F.col("a")) / largest)
+    scored = scored.withColumn("a", F.when(F.col("n") > 1, a).otherwise(0.0)).withColumn("score", score)
+    return scored.groupBy("run_id", "n_points", "n_clusters").agg(F.when(F.col("n_clusters") > 1, F.avg("score")).alias("silhouette"))
+
+
 def cluster_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and cluster: mean and largest great-circle distance to its center."""
     m = saved_points(spark, data_dir).join(centers_by_id(spark, data_dir), RUN_KEYS, "inner")
@@ -258,6 +293,17 @@ SELECT run_id, count(*) AS n_points, count(*) FILTER (WHERE center_lat IS NULL)
 FROM (SELECT *, CASE WHEN center_lat IS NOT NULL THEN {_chord('lat', 'lon', 'center_lat', 'center_lon')} END AS d FROM {_MATCHED})
 GROUP BY run_id
 """
+SILHOUETTE_SQL = f"""
+WITH p AS (SELECT *, row_number() OVER () AS rid, {_X} AS x, {_Y} AS y, {_Z} AS z FROM {_SP}),
+sizes AS (SELECT run_id, cluster_id, count(*) AS n FROM p GROUP BY 1, 2),
+d AS (SELECT p.run_id, p.rid, p.cluster_id, q.cluster_id AS other, sum(pow(p.x - q.x, 2) + pow(p.y - q.y, 2) + pow(p.z - q.z, 2)) AS d
+      FROM p JOIN p q ON p.run_id = q.run_id GROUP BY ALL),
+ab AS (SELECT d.run_id, d.rid, min(d.d / (s.n - 1)) FILTER (WHERE d.other = d.cluster_id AND s.n > 1) AS a, min(d.d / s.n) FILTER (WHERE d.other <> d.cluster_id) AS b
+       FROM d JOIN sizes s ON d.run_id = s.run_id AND d.other = s.cluster_id GROUP BY ALL)
+SELECT run_id, count(*) AS n_points, any_value(k) AS n_clusters,
+       CASE WHEN any_value(k) > 1 THEN avg(CASE WHEN a IS NULL OR greatest(a, b) < 1e-18 THEN 0.0 ELSE (b - a) / greatest(a, b) END) END AS silhouette
+FROM ab JOIN (SELECT run_id, CAST(count(*) AS INTEGER) AS k FROM sizes GROUP BY 1) USING (run_id) GROUP BY run_id
+"""
 RADIUS_SQL = f"""
 SELECT run_id, cluster_id, any_value(center_lat) AS center_lat, any_value(center_lon) AS center_lon, count(*) AS n_points,
        avg(d) AS mean_km, max(d) AS max_km
@@ -323,6 +369,7 @@ REFERENCE_SQL = {
     "cluster_centroids": CENTROIDS_SQL,
     "cluster_sizes_saved": SIZES_SAVED_SQL,
     "kmeans_cost": COST_SQL,
+    "run_silhouette": SILHOUETTE_SQL,
     "cluster_radius": RADIUS_SQL,
     "filter_cluster": FILTER_CLUSTER_SQL,
     "orphan_assignments": ORPHANS_SQL,

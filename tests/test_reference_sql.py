@@ -7,11 +7,11 @@ rows and repeated keys.
 import pytest
 
 from compare import compare, duckdb_for
-from geocluster.plans import centers, clustering, devices, points, runs
+from geocluster.plans import centers, clustering, devices, points, regions, runs
 from geocluster.streaming import device_stream, incremental
 
 JOBS = {}
-for module in (points, devices, runs, centers, clustering):
+for module in (points, devices, runs, centers, clustering, regions):
     for name, sql in module.REFERENCE_SQL.items():
         JOBS[name] = (getattr(module, name), sql)
 JOBS["device_status_stream_etl"] = (device_stream.device_status_stream_etl, devices.STREAM_ETL_SQL)
