@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import geocluster
-from geocluster.llm import byte_bpe, embedding_dedup, hamming_search, language_id, line_dedup, packing, quality, similarity_join, token_counts, toxicity
+from geocluster.llm import byte_bpe, embedding_dedup, hamming_search, language_id, line_dedup, packing, quality, similarity_join, token_counts, toxicity, url_filters
 from geocluster.llm.batches import id_remainder, read_table
 from geocluster.session import checkpoint_root
 
+#: Which URLs are wanted: (verdict, host, beginning of the path); the longest fitting rule counts.
+URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"), ("block", "net", "/es/"), ("block", "net", "/fr/")]
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table, in a session whose Python workers find this package where the calling program did."""
@@ -90,3 +93,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, part = table(spark, data_dir, "documents"), id_remainder("doc_id", 5)
     weights = toxicity.learn_toxicity(docs, table(spark, data_dir, "labels").where(part != 0), per_label=2000)
     return toxicity.score_toxicity(docs, weights).select("doc_id", F.coalesce(part == 0, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each page, by its URL: the rules, and elsewhere what they say about similar URLs."""
+    return url_filters.judge_urls(table(spark, data_dir, "pages"), URL_RULES)
