@@ -80,8 +80,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_encoded_and_decoded(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the bytes they decode to."""
-    ranks = _file(tokenizers, "byte_bpe_50k.tiktoken")
-    rows = byte_bpe.decode(byte_bpe.encode(table(spark, data_dir, "documents"), ranks), ranks)
+    rows = byte_bpe.round_trip(table(spark, data_dir, "documents"), _file(tokenizers, "byte_bpe_50k.tiktoken"))
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return rows.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
