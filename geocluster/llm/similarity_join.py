@@ -12,8 +12,8 @@ join uses this twice:
 
 Documents with equal sets count as one. Within a list, documents are first
 compared with its head, the one with the fewest shingles of its own, and after that
-only documents that are not yet known to be connected. In a list longer than its texts,
-these are found by how they differ from the head: two similar documents differ from it
+only documents that are not yet known to be connected. Where more than a few of these are left,
+they are found by how they differ from the head: two similar documents differ from it
 in much the same shingles, and few others share those. So neither near copies nor
 half-similar variants of one text are compared all with all. No list or group is cut short.
 """
@@ -32,6 +32,9 @@ from pyspark.sql import types as T
 from geocluster.llm.batches import by_bytes, maybe_broadcast, mixed, word_hashes
 from geocluster.llm.components import connected_components
 
+#: In a list with at most so many documents outside the head's group, each is compared with all members.
+FEW_OUTSIDERS = 8
+
 
 def shingle_sets(texts: list[str], width: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of all texts, ascending within each, and where each text's begin (and end).
@@ -243,11 +246,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     known = connected_components(links).checkpoint()
 
     members = prefix(F.col("matches")).join(known, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "id")).drop("node", "component").checkpoint()
-    mixed_lists = members.groupBy("token").agg(
-        F.min(F.struct(alone.alias("alone"), "id", "group", "n")).alias("head"), F.min("group").alias("_a"), F.max("group").alias("_b"), F.count("*").alias("size"), F.sum("n").alias("texts")
-    )
-    mixed_lists = mixed_lists.where("_a <> _b").select("token", F.col("head.id").alias("head"), F.col("head.group").alias("main"), (F.col("size") * (F.col("size") - F.col("head.n")) > F.col("texts")).alias("long"))
+    mixed_lists = members.groupBy("token").agg(F.min(F.struct(alone.alias("alone"), "id", "group")).alias("head"), F.min("group").alias("_a"), F.max("group").alias("_b"))
+    mixed_lists = mixed_lists.where("_a <> _b").select("token", F.col("head.id").alias("head"), F.col("head.group").alias("main"))
     members = members.join(mixed_lists, "token").checkpoint()
+    outsiders = members.where("group <> main").groupBy("token").agg((F.count("*") > FEW_OUTSIDERS).alias("long"))
+    members = members.join(outsiders, "token").checkpoint()
     far_pairs = _differing_alike(members.where("long").select("head", "main", "id", "group").distinct(), sets, percent)
 
     x, y = (members.where("not long").select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "met", "matches", "group", "main")]) for side in "xy")
