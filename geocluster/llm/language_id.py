@@ -112,26 +112,28 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return {lang: v / np.linalg.norm(v) for lang, v in sorted(prototypes.items()) if v.any()}
 
 
-def predict_language(docs: DataFrame, prototypes: dict[str, np.ndarray], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def predict_language(docs: DataFrame, prototypes: dict[str, np.ndarray], id_col: str = "doc_id", text_col: str = "text", with_row: bool = False) -> DataFrame:
     """(id, lang_pred, score) per row: the nearest prototype and its cosine, cut to 0..1.
 
     A text that is null or has no letter gets ``und`` and 0, as does every row
     when no language was learned. Equal cosines go to the first language by name.
-    Rows are judged by their text alone; other columns are ignored.
+    Rows are judged by their text alone; other columns are ignored. With ``with_row``,
+    the input columns come first and those of the same names are replaced.
     """
+    kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")] if with_row else [id_col]
     names = np.array([*prototypes, UNDETERMINED], object)
     matrix = np.array(list(prototypes.values()), np.float32) if prototypes else np.zeros((0, 1), np.float32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             best, score = np.full(batch.num_rows, len(matrix)), np.zeros(batch.num_rows)
-            for first, vectors in _bundles(batch.column(1), matrix.shape[1]):
+            for first, vectors in _bundles(batch.column(batch.num_columns - 1), matrix.shape[1]):
                 norms = np.linalg.norm(vectors, axis=1)
                 known = np.flatnonzero(norms) if len(matrix) else []
                 if len(known):
                     cosines = vectors[known] @ matrix.T / norms[known, None]
                     best[first + known], score[first + known] = cosines.argmax(1), cosines.max(1).clip(0, 1)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names[best], pa.string()), pa.array(score)], names=schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(names[best], pa.string()), pa.array(score)], names=schema.names)
 
-    schema = T.StructType([docs.schema[id_col]]).add("lang_pred", "string").add("score", "double")
-    return docs.select(id_col, text_col).mapInArrow(run, schema)
+    schema = T.StructType([docs.schema[c] for c in kept]).add("lang_pred", "string").add("score", "double")
+    return docs.select(*kept, docs[text_col].alias("_text")).mapInArrow(run, schema)

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 ALLOW, BLOCK = "allow", "block"
 WILDCARD = "*"
+#: Tasks that the URLs of one host are dealt over when they look up what is known of the host.
+SALTS = 16
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -45,6 +47,11 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
     return F.when(best.isNotNull(), F.struct(best["rule"].alias("rule"), best["verdict"].alias("verdict")))
 
 
+def _look_up(urls: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join to a small table; the URLs of one host go to several tasks, by their salt."""
+    return urls.join(known.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))), [*keys, "salt"], "left")
+
+
 def _templates(urls: DataFrame, least_share: float, least_urls: int) -> DataFrame:
     """``urls`` with ``template``: the path's segments, variable ones as wildcards."""
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
@@ -55,7 +62,7 @@ def _templates(urls: DataFrame, least_share: float, least_urls: int) -> DataFram
     fixed = fixed.groupBy("host").agg(F.collect_set(F.struct("place", "segment")).alias("fixed"))
     known = lambda s, i: F.coalesce(F.array_contains("fixed", F.struct(i.alias("place"), s.alias("segment"))), F.lit(False))
     template = F.transform("segments", lambda s, i: F.when(known(s, i), s).otherwise(WILDCARD))
-    return urls.join(fixed, "host", "left").withColumn("template", template).drop("fixed")
+    return _look_up(urls, fixed, ["host"]).withColumn("template", template).drop("fixed")
 
 
 def _rejected(urls: DataFrame, assumed: int, least_purity: float) -> DataFrame:
@@ -108,10 +115,10 @@ def judge_urls(
     null; other columns are ignored. URLs without a host are allowed.
     """
     host, path = host_and_path(F.col(url_col))
-    urls = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
+    urls = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"), F.pmod(F.xxhash64(id_col, url_col), F.lit(SALTS)).cast("int").alias("salt"))
     urls = urls.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
     urls = _templates(urls, least_share, least_urls)
     rejected = _rejected(urls, assumed, least_purity).withColumn("rejected", F.lit(True))
-    judged = urls.join(rejected, ["host", "template"], "left")
+    judged = _look_up(urls, rejected, ["host", "template"])
     verdict = F.coalesce("match.verdict", F.when(F.col("rejected"), BLOCK).otherwise(ALLOW))
     return judged.select(F.col("id").alias(id_col), "host", "path", F.col("match.rule").alias("rule"), verdict.alias("verdict"))
