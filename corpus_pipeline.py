@@ -10,30 +10,37 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geocluster.llm import jobs, language_id, line_dedup, packing, quality, similarity_join
 from geocluster.session import fresh_dir
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """Id, text and a record of all columns but the text, whose names can't clash with results."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
+
+
+def _unpacked(judged: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs``, some of them changed."""
+    return judged.select(*[changed.get(c, F.col("text") if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose text resembles a language seen in the corpus; a missing language is filled in.
 
-    Only texts without letters or next to no resemblance go. Repeated ids get
-    the best score of their rows.
+    Only texts without letters or next to no resemblance go.
     """
-    guesses = language_id.predict_language(docs, language_id.learn_languages(docs))
-    unknown = guesses.where((F.col("lang_pred") == language_id.UNDETERMINED) | (F.col("score") < 0.1))
-    found = guesses.join(docs.where("lang is null").select("doc_id"), "doc_id", "left_semi").groupBy("doc_id").agg(F.max("lang_pred").alias("_lang"))
-    kept = docs.join(unknown.select("doc_id").distinct(), "doc_id", "left_anti").join(found, "doc_id", "left")
-    return kept.withColumn("lang", F.coalesce("lang", "_lang")).select(*docs.columns)
+    judged = language_id.predict_language(_packed(docs), language_id.learn_languages(docs), with_row=True)
+    known = judged.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= 0.1))
+    return _unpacked(known, docs, lang=F.coalesce("row.lang", "lang_pred"))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality model does not reject."""
     model = quality.learn_quality(docs, jobs.table(spark, data_dir, "labels"))
-    return quality.grade_quality(docs, model, with_row=True).where("selected").select(*docs.columns)
+    return _unpacked(quality.grade_quality(_packed(docs), model, with_row=True).where("selected"), docs)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
