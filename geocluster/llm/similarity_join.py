@@ -32,6 +32,8 @@ from pyspark.sql import types as T
 from geocluster.llm.batches import by_bytes, maybe_broadcast, mixed, word_hashes
 from geocluster.llm.components import connected_components
 
+#: Prefix shingles that meet in one slot, about, and the least number of slots.
+SLOT_SHINGLES, LEAST_SLOTS = 1_000_000, 64
 #: In a list with at most so many documents outside the head's group, each is compared with all members.
 FEW_OUTSIDERS = 8
 
@@ -217,17 +219,16 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shingles and links with nothing, nor does a row with a null id. Rows with the
     same id are one document for the links of either. Other columns are ignored.
     """
-    spark = docs.sparkSession
-    slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
     profiles = _profiles(docs, id_col, text_col, width, percent).checkpoint()
     sized = profiles.where("n > 0 and id is not null")
+    slots = max(LEAST_SLOTS, (sized.agg(F.sum(F.length("prefix"))).first()[0] or 0) // (8 * SLOT_SHINGLES))
     classes = sized.groupBy("set1", "set2").agg(F.min("id").alias("id"), F.first("n").alias("n"))
     smallest = F.ceil(F.col("n") * percent / 100)  # a similar set has at least so many shingles
     wanted = F.greatest(F.lit(1), F.floor(smallest / 10))
     alive = classes.join(_repeated_in_prefixes(sized, slots), "set1").where(F.col("hits") >= wanted).select("id", "n").checkpoint()
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(maybe_broadcast(alive.select("id")), "id")
-    tokens = _sets(texts, "id", "text", width).select("id", F.explode("tokens").alias("token")).checkpoint()
+    tokens = _sets(texts, "id", "text", width).checkpoint().select("id", F.explode("tokens").alias("token"))
     lists = tokens.groupBy("token").agg(F.count("*").alias("docs")).where("docs > 1")
     sets = tokens.join(lists, "token").groupBy("id").agg(F.array_sort(F.collect_set(F.struct("docs", "token"))).alias("tokens")).join(alive, "id")
     # Shingles without a second document come first in the order but find nobody.
