@@ -9,13 +9,11 @@ repeat until the summed move of the centers is at most ``tol_km``.
 Execution model: the points, with their vectors, are persisted once. Each pass
 is a single aggregate query (one action) built from the persisted points and
 the current centers as literals, so the plan does not grow with the number of
-passes and only k rows per problem reach the driver. The per-cluster sums are
+passes and only k rows reach the driver. The per-cluster sums are
 combined on the map side, so a cluster holding most of the points costs no
 more than a small one.
 
-Several independent problems can run together: ``group_cols`` names the key of
-a problem (a saved run, or a candidate k); each group has its own centers and
-converges on its own.
+Several runs that advance together are in :mod:`geocluster.operators.kmeans_groups`.
 
 For large k, points are compared only with the centers that can still be
 nearest to their 100 km cube of space (see ``_PrunedAssigner``); the result is
@@ -24,17 +22,15 @@ the same as comparing with every center.
 
 from __future__ import annotations
 
-from itertools import count
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from geocluster.session import spread
+from geocluster.session import checkpoint_root, spread
 from geocluster.functions.geometry import (
     CENTROIDS,
     EARTH_RADIUS_KM,
@@ -118,11 +114,10 @@ def sort_centers(centers: DataFrame, id_col: str = "cluster_id") -> DataFrame:
 class KMeansResult:
     """Outcome of a k-means run.
 
-    ``centers`` holds one row per final center (group columns, cluster_id,
+    ``centers`` holds one row per final center (cluster_id,
     lat, lon, n_points, iterations, converged); ``assignments`` is the input
     labelled with its nearest final center (lazy). ``iterations``,
-    ``shift_km`` and ``converged`` are per group key (the empty tuple when
-    ungrouped).
+    ``shift_km`` and ``converged`` hold the run's figures under the empty tuple.
     """
 
     centers: DataFrame
@@ -146,24 +141,11 @@ def _move_km(method: str, a: Center, b: Center) -> float:
     return 2 * EARTH_RADIUS_KM * math.atan2(math.sqrt(h), math.sqrt(1 - h))
 
 
-CENTER_ARRAY = "array<struct<id:int,lat:double,lon:double,x:double,y:double,z:double>>"
-
-
 def _double_array(values) -> Column:
     """A literal ARRAY<DOUBLE>, built by one SQL expression; ``repr`` round-trips doubles."""
     return F.expr("array(" + ",".join(f"{v!r}D" for v in values) + ")")
 
 
-def centers_literal(centers: list[Center]) -> Column:
-    """The centers as one array-of-struct literal, built by a single SQL expression."""
-    items = ",".join(
-        f"named_struct('id', {c.cluster_id}, 'lat', {c.lat!r}D, 'lon', {c.lon!r}D, "
-        f"'x', {c.x!r}D, 'y', {c.y!r}D, 'z', {c.z!r}D)"
-        for c in centers
-    )
-    return F.expr(f"CAST(array({items}) AS {CENTER_ARRAY})")
-
-
 def nearest_position(method: str, first: Column, second: Column, third: Column | None = None) -> Column:
     """0-based position of the nearest center, given its coordinates as parallel arrays.
 
@@ -186,82 +168,61 @@ def nearest_position(method: str, first: Column, second: Column, third: Column |
     return (F.array_position(dist, F.array_min(dist)) - 1).cast("int")
 
 
+def _coordinates(method: str, centers: list[Center]) -> dict[str, Column]:
+    """The centers' coordinates as literal arrays: x, y, z for chords, else lat, lon."""
+    names = ("x", "y", "z") if method == "chord" else ("lat", "lon")
+    arrays = [[getattr(c, n) for c in centers] for n in names]
+    return {f"_c{i + 1}": _double_array(v) for i, v in enumerate([*arrays, [0.0]][:3])}
+
+
 class _Assigner:
     """Nearest-center labelling for every pass of one run.
 
     The labelling expression has the same shape every pass, so Spark reuses
-    its compiled code. When ungrouped, the centers are literal arrays folded
-    into the plan (complex literals are referenced, not spelled out in the
-    generated code). When grouped, one row per group holding its centers'
-    coordinate arrays is built on the driver and broadcast-joined to the
-    points on the group key, within a checked size. Center ids are their
-    positions, 0..k-1, in every pass.
+    its compiled code. The centers are literal arrays folded into the plan
+    (complex literals are referenced, not spelled out in the generated code).
+    Center ids are their positions, 0..k-1, in every pass.
     """
 
-    def __init__(self, spark, group_cols, group_types, method):
-        self.spark = spark
+    def __init__(self, method):
         self.method = method
-        self.group_cols = list(group_cols)
-        fields = [T.StructField(g, t) for g, t in zip(group_cols, group_types)]
-        arrays = [T.StructField(n, T.ArrayType(T.DoubleType())) for n in ("_c1", "_c2", "_c3")]
-        self.schema = T.StructType(fields + arrays)
         self.nearest = nearest_position(method, F.col("_c1"), F.col("_c2"), F.col("_c3"))
 
-    def _coords(self, cs):
-        if self.method == "chord":
-            return [c.x for c in cs], [c.y for c in cs], [c.z for c in cs]
-        return [c.lat for c in cs], [c.lon for c in cs], []
-
     def prepare(self, points: DataFrame) -> DataFrame:
         return points
 
-    def label(self, prepared: DataFrame, state: dict, id_col: str = "cluster_id") -> DataFrame:
-        """``prepared`` with ``id_col``, the nearest center of its own group."""
-        if not self.group_cols:
-            a, b, c = self._coords(state[()])
-            out = prepared.withColumns({"_c1": _double_array(a), "_c2": _double_array(b), "_c3": _double_array(c or [0.0])})
-        else:
-            rows = [(*g, *[list(v) for v in self._coords(cs)]) for g, cs in state.items()]
-            table = self.spark.createDataFrame(rows, self.schema)
-            if sum(len(cs) for cs in state.values()) <= BROADCAST_MAX:
-                table = F.broadcast(table)
-            out = prepared.join(table, self.group_cols)
-        return out.withColumn(id_col, self.nearest).drop("_c1", "_c2", "_c3")
+    def label(self, prepared: DataFrame, centers: list[Center]) -> DataFrame:
+        """``prepared`` with ``cluster_id``, the nearest center."""
+        out = prepared.withColumns(_coordinates(self.method, centers))
+        return out.withColumn("cluster_id", self.nearest).drop("_c1", "_c2", "_c3")
 
 
 # Side of the grid cells (km) used to prune candidate centers for large k.
 CELL_KM = 100.0
-# Candidates are pruned when points times centers reaches this much work per
-# pass, and when the occupied cells number at most PRUNE_MAX_CELLS.
+# Candidates are pruned when points times centers reaches this much work per pass.
 PRUNE_MIN_WORK = 5_000_000
-PRUNE_MAX_CELLS = 200_000
 
 
 class _PrunedAssigner:
     """Exact nearest center for large k, comparing each point with few centers.
 
-    Points are binned once into cubes of side ``CELL_KM`` of 3-D space; the
-    occupied cubes (at most the sphere's area over a cube face) are collected
-    once. Each pass, for every cube the driver keeps the centers whose smallest
+    Points are binned once into cubes of side ``CELL_KM`` of 3-D space, and the
+    occupied cubes are saved as a table. Each pass, every cube keeps the centers whose smallest
     possible distance to the cube is not above the smallest largest-possible
     distance of any center: no other center can be nearest to a point in the
-    cube, nor tie with the nearest. The candidate id lists travel as a
-    broadcast table keyed by cube; the centers' coordinates are literal arrays
-    indexed by id. Each point scans only its cube's candidates, in ascending id
+    cube, nor tie with the nearest. The points join their cube's candidates,
+    broadcast when cubes times centers is within a checked bound; the centers' coordinates
+    are literal arrays indexed by id. Each point scans only its cube's candidates, in ascending id
     order, so the lowest id still wins ties. The bounds use chord distance;
     great-circle distance grows with chord, so the candidates are the same,
     and a small slack covers rounding.
     """
 
-    def __init__(self, spark, method, cells):
-        import numpy as np
-
-        self.np = np
-        self.spark = spark
+    def __init__(self, method: str, points: DataFrame):
+        checkpoint_root(points.sparkSession)
         self.method = method
-        self.cells = np.asarray(cells, dtype=np.int64)
-        self.lo = self.cells * CELL_KM - 1e-6
-        self.hi = (self.cells + 1) * CELL_KM + 1e-6
+        self.cells = with_cells(points).select("_gx", "_gy", "_gz").distinct().coalesce(8).checkpoint()
+        self.n_cells = self.cells.count()
         cand = F.col("_cand")
         if method == "chord":
             px, py, pz = F.col("x"), F.col("y"), F.col("z")
@@ -282,26 +243,31 @@ class _PrunedAssigner:
     def prepare(self, points: DataFrame) -> DataFrame:
         return with_cells(points)
 
-    def _table(self, cs):
-        np = self.np
-        c = np.array([(v.x, v.y, v.z) for v in cs])
-        gap = np.maximum(np.maximum(self.lo[:, None, :] - c[None], 0.0), c[None] - self.hi[:, None, :])
-        near2 = (gap**2).sum(-1)
-        far = np.maximum(np.abs(c[None] - self.lo[:, None, :]), np.abs(c[None] - self.hi[:, None, :]))
-        bound = (far**2).sum(-1).min(1)
-        keep = near2 <= bound[:, None] * (1 + 1e-9) + 1e-6
-        rows = [(*cell, np.nonzero(mask)[0].tolist()) for cell, mask in zip(self.cells.tolist(), keep)]
-        return self.spark.createDataFrame(rows, "_gx bigint, _gy bigint, _gz bigint, _cand array<int>", verifySchema=False)
-
-    def label(self, prepared: DataFrame, state: dict, id_col: str = "cluster_id") -> DataFrame:
-        cs = state[()]
-        if self.method == "chord":
-            coords = [[v.x for v in cs], [v.y for v in cs], [v.z for v in cs]]
-        else:
-            coords = [[v.lat for v in cs], [v.lon for v in cs], [0.0]]
-        out = prepared.join(F.broadcast(self._table(cs)), ["_gx", "_gy", "_gz"])
-        out = out.withColumns({f"_c{i + 1}": _double_array(v) for i, v in enumerate(coords)})
-        return out.withColumn(id_col, self.nearest).drop("_cand", "_c1", "_c2", "_c3", "_gx", "_gy", "_gz")
+    def _candidates(self, centers: list[Center]) -> DataFrame:
+        """Each cube with ``_cand``, the ids of the centers that can be nearest in it."""
+
+        def bound(side: Callable[[Column, Column, Column], Column]) -> Column:
+            def squared(x, i):
+                gaps = []
+                for a, c in zip("xyz", (x, F.get("_c2", i), F.get("_c3", i))):
+                    low = F.col(f"_g{a}") * F.lit(CELL_KM) - 1e-6
+                    gaps.append(side(c, low, low + CELL_KM + 2e-6))
+                return gaps[0] * gaps[0] + gaps[1] * gaps[1] + gaps[2] * gaps[2]
+
+            return F.transform("_c1", squared)
+
+        near = bound(lambda c, low, high: F.greatest(low - c, c - high, F.lit(0.0)))
+        far = bound(lambda c, low, high: F.greatest(c - low, high - c))
+        cells = self.cells.withColumns(_coordinates("chord", centers)).withColumns({"_near": near, "_bound": F.array_min(far) * (1 + 1e-9) + 1e-6})
+        ids = F.filter(F.sequence(F.lit(0), F.lit(len(centers) - 1)), lambda i: F.get("_near", i) <= F.col("_bound"))
+        return cells.select("_gx", "_gy", "_gz", ids.alias("_cand"))
+
+    def label(self, prepared: DataFrame, centers: list[Center]) -> DataFrame:
+        candidates = self._candidates(centers)
+        if self.n_cells * len(centers) <= BROADCAST_MAX:
+            candidates = F.broadcast(candidates)
+        out = prepared.join(candidates, ["_gx", "_gy", "_gz"]).withColumns(_coordinates(self.method, centers))
+        return out.withColumn("cluster_id", self.nearest).drop("_cand", "_c1", "_c2", "_c3", "_gx", "_gy", "_gz")
 
 
 def with_cells(df: DataFrame) -> DataFrame:
@@ -309,24 +275,6 @@ def with_cells(df: DataFrame) -> DataFrame:
     return df.withColumns({f"_g{a}": F.floor(F.col(a) / size) for a in "xyz"})
 
 
-def _initial_state(init: DataFrame, group_cols) -> dict:
-    """Initial centers per group, renumbered 0.. in (group, cluster_id) order."""
-    x, y, z = cartesian("lat", "lon")
-    order = [*group_cols, "cluster_id"]
-    rows = (
-        init.where(valid_location(F.col("lat"), F.col("lon")))
-        .select(*group_cols, "cluster_id", "lat", "lon", x.alias("x"), y.alias("y"), z.alias("z"))
-        .orderBy(*order)
-        .collect()
-    )
-    state: dict = {}
-    for r in rows:
-        g = tuple(r[c] for c in group_cols)
-        cs = state.setdefault(g, [])
-        cs.append(Center(len(cs), r.lat, r.lon, r.x, r.y, r.z))
-    return state
-
-
 def kmeans(
     points: DataFrame,
     k: int | None = None,
@@ -337,18 +285,16 @@ def kmeans(
     max_iter: int | None = None,
     seed: int = 1,
     init: DataFrame | None = None,
-    group_cols: Sequence[str] = (),
     persist: bool = True,
     id_col: str | None = None,
 ) -> KMeansResult:
     """Cluster ``points`` (columns lat, lon, plus any others) with k-means.
 
-    Start from ``init`` (columns group_cols..., cluster_id, lat, lon; taken in
-    cluster_id order and renumbered 0..) or, when ungrouped and ``init`` is
+    Start from ``init`` (columns cluster_id, lat, lon; taken in
+    cluster_id order and renumbered 0..) or, when ``init`` is
     None, from ``k`` points drawn with ``seed``: the k distinct locations with
     the smallest ``md5("<seed>:<lat>,<lon>")``, or, with ``id_col``, the k
-    distinct ids with the smallest ``md5("<seed>:<id>")``. Stops per
-    group after the first pass whose summed move (by ``method``) is at most
+    distinct ids with the smallest ``md5("<seed>:<id>")``. Stops after the first pass whose summed move (by ``method``) is at most
     ``tol_km``, or after ``max_iter`` passes if that is given (``converged`` then false). At
     least one pass is made. Labels in ``assignments`` and ``n_points`` refer
     to the returned centers.
@@ -356,12 +302,8 @@ def kmeans(
     check_method(method)
     if centroid not in CENTROIDS:
         raise ValueError(f"unknown centroid rule {centroid!r}; expected one of {CENTROIDS}")
-    group_cols = tuple(group_cols)
-    if init is None:
-        if group_cols:
-            raise ValueError("grouped k-means needs initial centers")
-        if k is None or k < 1:
-            raise ValueError("k must be at least 1")
+    if init is None and (k is None or k < 1):
+        raise ValueError("k must be at least 1")
     if max_iter is not None and max_iter < 1:
         raise ValueError("max_iter must be at least 1")
 
@@ -370,7 +312,6 @@ def kmeans(
     if persist:
         pts = spread(pts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        group_types = [pts.schema[g].dataType for g in group_cols]
         if init is None:
             n_rows = pts.count()
             if n_rows == 0:
@@ -382,82 +323,34 @@ def kmeans(
             init = spark.createDataFrame(
                 [(i, r.lat, r.lon) for i, r in enumerate(rows)], "cluster_id int, lat double, lon double"
             )
-        state = _initial_state(init, group_cols)
-        if not state:
+        first = init.where(valid_location(F.col("lat"), F.col("lon"))).select("cluster_id", "lat", "lon", *[c.alias(a) for a, c in zip("xyz", cartesian("lat", "lon"))])
+        current = [Center(i, r.lat, r.lon, r.x, r.y, r.z) for i, r in enumerate(first.orderBy("cluster_id").collect())]
+        if not current:
             raise ValueError("no initial centers")
-        assigner = _Assigner(spark, group_cols, group_types, method)
+        assigner = _Assigner(method)
+        if len(current) > UNROLL_MAX and pts.count() * len(current) >= PRUNE_MIN_WORK:
+            assigner = _PrunedAssigner(method, pts)
         base = assigner.prepare(pts)
-        if not group_cols and len(state[()]) > UNROLL_MAX and pts.count() * len(state[()]) >= PRUNE_MIN_WORK:
-            cells = with_cells(pts).select("_gx", "_gy", "_gz").distinct().limit(PRUNE_MAX_CELLS + 1).collect()
-            if len(cells) <= PRUNE_MAX_CELLS:
-                assigner = _PrunedAssigner(spark, method, [tuple(r) for r in cells])
-                base = assigner.prepare(pts)
-        sum_exprs = [
-            F.count(F.lit(1)).alias("n"),
-            F.avg("x").alias("mx"),
-            F.avg("y").alias("my"),
-            F.avg("z").alias("mz"),
-        ]
+        means = [F.avg(a).alias(f"m{a}") for a in "xyz"]
         lat, lon = vector_to_latlon("mx", "my", "mz", centroid)
-        nx, ny, nz = cartesian(lat, lon)
-        out_exprs = [*group_cols, "cluster_id", lat.alias("lat"), lon.alias("lon"), nx.alias("x"), ny.alias("y"), nz.alias("z")]
-        done: dict = {}
-        shift: dict = {}
-        for it in count(1) if max_iter is None else range(1, max_iter + 1):
-            active = {g: cs for g, cs in state.items() if g not in done}
-            if not active:
-                break
-            assigned = assigner.label(base, active)
-            new_rows = assigned.groupBy(*group_cols, "cluster_id").agg(*sum_exprs).select(*out_exprs).collect()
-            by_group: dict = {}
-            for r in new_rows:
-                by_group.setdefault(tuple(r[c] for c in group_cols), []).append(r)
-            if not group_cols and () not in by_group:
+        vector = [c.alias(a) for a, c in zip("xyz", cartesian(lat, lon))]
+        moved, passes = math.inf, 0
+        while moved > tol_km and (max_iter is None or passes < max_iter):
+            found = assigner.label(base, current).groupBy("cluster_id").agg(*means).select("cluster_id", lat.alias("lat"), lon.alias("lon"), *vector).collect()
+            if not found:
                 raise ValueError("no points to cluster")
-            for g, cs in active.items():
-                got = sorted(by_group.get(g, []), key=lambda r: r.cluster_id)
-                if not got:
-                    # A group whose points all vanished keeps its centers and stops.
-                    done[g] = it
-                    shift[g] = 0.0
-                    continue
-                moved = 0.0
-                survivors = []
-                for pos, r in enumerate(got):
-                    c = Center(pos, r.lat, r.lon, r.x, r.y, r.z)
-                    moved += _move_km(method, cs[r.cluster_id], c)
-                    survivors.append(c)
-                state[g] = survivors
-                shift[g] = moved
-                if moved <= tol_km:
-                    done[g] = it
-        iterations = {g: done.get(g, max_iter) for g in state}
-        converged = {g: g in done for g in state}
-
-        final = assigner.label(base, state)
-        counts = {
-            (tuple(r[c] for c in group_cols), r.cluster_id): r.n
-            for r in final.groupBy(*group_cols, "cluster_id").agg(F.count(F.lit(1)).alias("n")).collect()
-        }
-        fields = [T.StructField(g, t) for g, t in zip(group_cols, group_types)] + [
-            T.StructField("cluster_id", T.IntegerType()),
-            T.StructField("lat", T.DoubleType()),
-            T.StructField("lon", T.DoubleType()),
-            T.StructField("n_points", T.LongType()),
-            T.StructField("iterations", T.IntegerType()),
-            T.StructField("converged", T.BooleanType()),
-        ]
-        rows = [
-            (*g, c.cluster_id, c.lat, c.lon, counts.get((g, c.cluster_id), 0), iterations[g], converged[g])
-            for g, cs in state.items()
-            for c in cs
-        ]
-        centers = spark.createDataFrame(rows, T.StructType(fields))
+            found = [(current[r.cluster_id], Center(i, r.lat, r.lon, r.x, r.y, r.z)) for i, r in enumerate(sorted(found, key=lambda r: r.cluster_id))]
+            moved, current, passes = sum(_move_km(method, old, new) for old, new in found), [new for _, new in found], passes + 1
+        converged = moved <= tol_km
+
+        sizes = {r.cluster_id: r["count"] for r in assigner.label(base, current).groupBy("cluster_id").count().collect()}
+        rows = [(c.cluster_id, c.lat, c.lon, sizes.get(c.cluster_id, 0), passes, converged) for c in current]
+        centers = spark.createDataFrame(rows, "cluster_id int, lat double, lon double, n_points bigint, iterations int, converged boolean")
         source = points if "x" in points.columns else with_cartesian(points)
-        labelled = assigner.label(assigner.prepare(source), state)
+        labelled = assigner.label(assigner.prepare(source), current)
         if "x" not in points.columns:
             labelled = labelled.drop("x", "y", "z")
-        return KMeansResult(centers, labelled, iterations, shift, converged)
+        return KMeansResult(centers, labelled, {(): passes}, {(): moved}, {(): converged})
     finally:
         if persist:
             pts.unpersist()

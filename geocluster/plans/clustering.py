@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geocluster.functions.geometry import check_method, with_cartesian
-from geocluster.operators.kmeans import KMeansResult, kmeans, kmeans_step as one_pass, sample_distinct
+from geocluster.functions.geometry import check_method, chord_from_vectors, chord_km, with_cartesian
+from geocluster.operators.kmeans import KMeansResult, kmeans, kmeans_step as one_pass, sample_distinct, sample_locations
+from geocluster.operators.kmeans_groups import centers_of, kmeans_by_group, label_groups, nearest_id, with_all_groups
 from geocluster.operators.nearest import assign_nearest
-from geocluster.plans.devices import device_locations
+from geocluster.plans.devices import device_locations, timed_reports
 from geocluster.plans.points import all_points, comma_points
 from geocluster.plans.reference_sql import center_set as _cs, chord as _chord, points_cte as _pts, xyz as _xyz
-from geocluster.session import fresh_dir
+from geocluster.session import fresh_dir, spread
 from geocluster.sources.center_sets import center_set
 from geocluster.sources.runs import read_run_assignments as typed_assignments
 from geocluster.sources.runs import read_run_centers as typed_centers
@@ -152,6 +157,16 @@ def save_grouped_centers(centers: DataFrame, group: str, target: str) -> None:
     )
 
 
+@contextmanager
+def stored(points: DataFrame) -> Iterator[DataFrame]:
+    """The points with their vectors, kept in memory or on disk while they are used."""
+    pts = spread(with_cartesian(points)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield pts
+    finally:
+        pts.unpersist()
+
+
 def elbow_runs(spark: SparkSession, data_dir: str, k_max: int, target: str) -> DataFrame:
     """Final centers of chord k-means for every k in 1..k_max, with their sizes and costs.
 
@@ -160,13 +175,7 @@ def elbow_runs(spark: SparkSession, data_dir: str, k_max: int, target: str) -> D
     Each k starts from the first k of one seeded draw of distinct locations.
     The centers are saved under ``target``, one folder per k.
     """
-    from pyspark import StorageLevel
-
-    from geocluster.operators.kmeans import sample_locations
-    from geocluster.session import spread
-
-    pts = spread(with_cartesian(comma_points(spark, data_dir))).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with stored(comma_points(spark, data_dir)) as pts:
         n = pts.count()
         if n == 0:
             raise ValueError("no points to cluster")
@@ -175,18 +184,14 @@ def elbow_runs(spark: SparkSession, data_dir: str, k_max: int, target: str) -> D
             [(k, i, r.lat, r.lon) for k in range(1, k_max + 1) for i, r in enumerate(seeds[:k])],
             "k int, cluster_id int, lat double, lon double",
         )
-        ks = F.explode(F.array(*[F.lit(k) for k in range(1, k_max + 1)]))
-        exploded = pts.withColumn("k", ks)
-        r = kmeans(exploded, method="chord", init=init, group_cols=["k"], persist=False)
-        dense = F.row_number().over(Window.partitionBy("k").orderBy("cluster_id")) - 1
-        centers = r.centers.select("k", dense.alias("cluster_id"), "lat", "lon", "iterations")
-        save_grouped_centers(centers, "k", target)
-        labelled = assign_nearest_grouped_cost(exploded, centers)
-        sizes = labelled.groupBy("k", "cluster_id").agg(F.count(F.lit(1)).alias("n_points"), F.sum(F.col("d") * F.col("d")).alias("cost_km2"))
-        out = centers.join(sizes, ["k", "cluster_id"], "left").fillna({"n_points": 0, "cost_km2": 0.0})
-        return spark.createDataFrame(out.collect(), out.schema)  # at most k_max * (k_max + 1) / 2 rows
-    finally:
-        pts.unpersist()
+        runs = kmeans_by_group(pts, init, "k", shared=True)
+        chosen = F.filter("_centers", lambda c: c["id"] == F.col("cluster_id"))[0]
+        centers = runs.select("k", "_centers")
+        labelled = label_groups(pts, runs, "k", shared=True).join(F.broadcast(centers), "k")
+        d = chord_from_vectors("x", "y", "z", chosen["x"], chosen["y"], chosen["z"])
+        out = centers_of(runs, labelled, "k", {"cost_km2": d * d}).checkpoint()
+        save_grouped_centers(out, "k", target)
+        return out
 
 
 def kmeans_elbow(spark: SparkSession, data_dir: str, k_max: int = 10, output_dir: str | None = None) -> DataFrame:
@@ -203,14 +208,6 @@ def kmeans_elbow_centers(spark: SparkSession, data_dir: str, k_max: int = 10, ou
     return runs.select("k", *CENTER_COLUMNS, "cost_km2")
 
 
-def assign_nearest_grouped_cost(points: DataFrame, centers: DataFrame) -> DataFrame:
-    from geocluster.operators.nearest import assign_nearest_by_group
-
-    return assign_nearest_by_group(
-        points, centers.select("k", "cluster_id", "lat", "lon"), ["k"], "chord", distance_col="d", xyz=("x", "y", "z")
-    )
-
-
 def kmeans_resume_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Continue every saved run from its saved centers until it converges.
 
@@ -218,19 +215,78 @@ def kmeans_resume_run(spark: SparkSession, data_dir: str, output_dir: str | None
     joined to their own centers. New centers are written per run next to the
     old ones (``<output_dir>/run_id=<id>``), replacing only that run's folder.
     """
-    pts = typed_assignments(read_table(spark, data_dir, RUN_ASSIGNMENTS)).select("run_id", "lat", "lon")
     centers = typed_centers(read_table(spark, data_dir, RUN_CENTERS))
-    runs_with_points = pts.select("run_id").distinct()
-    init = centers.join(runs_with_points, "run_id", "left_semi").select(
-        "run_id", F.col("line_no").alias("cluster_id"), "lat", "lon"
-    )
-    r = kmeans(pts, method="chord", init=init, group_cols=["run_id"])
-    out = r.centers.select("run_id", *CENTER_COLUMNS, "iterations")
-    out = spark.createDataFrame(out.collect(), out.schema)
+    with stored(typed_assignments(read_table(spark, data_dir, RUN_ASSIGNMENTS)).select("run_id", "lat", "lon")) as pts:
+        init = centers.join(pts.select("run_id").distinct(), "run_id", "left_semi").select("run_id", F.col("line_no").alias("cluster_id"), "lat", "lon")
+        runs = kmeans_by_group(pts, init, "run_id")
+        out = centers_of(runs, label_groups(pts, runs, "run_id"), "run_id").select("run_id", *CENTER_COLUMNS, "iterations").checkpoint()
     save_grouped_centers(out, "run_id", output_dir or fresh_dir(spark, "kmeans_resume_run"))
     return out
 
 
+def fewest_changed(table: dict[tuple[int, int], int]) -> int:
+    """Points outside the best one-to-one pairing of two labellings, given the points of each pair of clusters."""
+    rows, columns = sorted({a for a, _ in table}), sorted({b for _, b in table})
+    best = {frozenset(): 0}  # most points that stay, by the columns taken so far
+    for a in rows:
+        further = dict(best)
+        for taken, n in best.items():
+            for b in columns:
+                if b not in taken:
+                    key = taken | {b}
+                    further[key] = max(further.get(key, 0), n + table.get((a, b), 0))
+        best = further
+    return sum(table.values()) - max(best.values())
+
+
+def kmeans_stability(spark: SparkSession, data_dir: str, k: int = 5, seeds: int = 5, output_dir: str | None = None) -> DataFrame:
+    """How many comma-file points change cluster between k-means runs from different seeds.
+
+    The runs share their passes over the points. One more pass counts the points of each
+    combination of labels, from which the clusters of every two runs are paired. Each run's
+    final centers are saved under ``output_dir``, one folder per seed.
+    """
+    key = F.concat(F.col("source_file"), F.lit(":"), F.col("line_no").cast("string"))
+    with stored(comma_points(spark, data_dir)) as pts:
+        n = pts.count()
+        if n == 0:
+            raise ValueError("no points to cluster")
+        starts = [(s, i, r.lat, r.lon) for s in range(1, seeds + 1) for i, r in enumerate(sample_distinct(pts, key, k, s, ("source_file", "line_no", "lat", "lon"), n))]
+        runs = kmeans_by_group(pts, spark.createDataFrame(starts, "seed int, cluster_id int, lat double, lon double"), "seed", shared=True)
+        save_grouped_centers(runs.select("seed", F.inline("_centers")).withColumnRenamed("id", "cluster_id"), "seed", output_dir or fresh_dir(spark, "kmeans_stability"))
+        labels = F.transform("_groups", lambda g: nearest_id(g["_centers"]))
+        counts = with_all_groups(pts, runs, "seed").groupBy(labels.alias("labels")).count()
+        pairs = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a in range(seeds) for b in range(a + 1, seeds)])
+        tables = counts.select("labels", "count", F.explode(pairs).alias("pair")).groupBy("pair.a", "pair.b", F.get("labels", F.col("pair.a")).alias("one"), F.get("labels", F.col("pair.b")).alias("two"))
+        found: dict = {}
+        for r in tables.agg(F.sum("count").alias("n")).collect():  # at most k * k rows for two seeds
+            found.setdefault((r.a, r.b), {})[r.one, r.two] = r.n
+    rows = [(a + 1, b + 1, n, fewest_changed(table)) for (a, b), table in sorted(found.items())]
+    return spark.createDataFrame(rows, "seed_a int, seed_b int, n_points bigint, n_changed bigint")
+
+
+def daily_region_drift(spark: SparkSession, data_dir: str, set_name: str = "west_5", output_dir: str | None = None) -> DataFrame:
+    """How far the fleet's regions move from day to day.
+
+    All cleaned reports are clustered from a given center set; the final centers are the
+    regions. Each day's reports alone are then clustered from the regions, all days in the
+    same passes. The regions are saved as ``<output_dir>/regions`` and the labelled reports as
+    ``<output_dir>/reports``, one folder per day.
+    """
+    target = output_dir or fresh_dir(spark, "daily_region_drift")
+    reports = timed_reports(spark, data_dir).select("device_id", "ts", "lat", "lon", F.to_date("ts").alias("report_day"))
+    with stored(reports) as pts:
+        regions = kmeans(pts, init=center_set(read_table(spark, data_dir, CENTER_SETS), set_name), persist=False).centers
+        write_centers(regions, f"{target}/regions")
+        each = F.array(*[F.struct(F.lit(r.cluster_id).alias("cluster_id"), F.lit(r.lat).alias("lat"), F.lit(r.lon).alias("lon")) for r in regions.collect()])
+        days = kmeans_by_group(pts, pts.select("report_day").distinct().select("report_day", F.inline(each)), "report_day", keep_ids=True)
+        labelled = label_groups(pts, days, "report_day").drop("x", "y", "z")
+        labelled.hint("rebalance", F.col("report_day")).write.mode("overwrite").partitionBy("report_day").parquet(f"{target}/reports")
+        centers = centers_of(days, labelled, "report_day").checkpoint()
+    old = F.filter(each, lambda r: r["cluster_id"] == F.col("cluster_id"))[0]
+    return centers.select("report_day", "cluster_id", "lat", "lon", F.col("n_points").alias("n_reports"), chord_km("lat", "lon", old["lat"], old["lon"]).alias("shift_km"))
+
+
 def kmeans_model_apply(spark: SparkSession, data_dir: str, k: int = 5, model_dir: str | None = None) -> DataFrame:
     """Train chord k-means on the comma-file points, save the centers, then label
     every cleaned device report with the saved model (read back, not retrained)."""

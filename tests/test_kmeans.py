@@ -282,3 +282,61 @@ def test_job_arguments_checked_before_reading(spark, k, method):
     if method == "chord":
         with pytest.raises(ValueError):
             kmeans_chord(spark, "/nonexistent-folder", k=k)
+
+
+def test_fewest_changed_tries_all_pairings():
+    from itertools import permutations
+
+    from geocluster.plans.clustering import fewest_changed
+
+    rng = np.random.default_rng(2)
+    for rows, columns in ((5, 5), (3, 5), (5, 2)):
+        table = rng.integers(0, 50, (rows, columns))
+        size = max(rows, columns)
+        square = np.pad(table, ((0, size - rows), (0, size - columns)))
+        stays = max(sum(square[i, p[i]] for i in range(size)) for p in permutations(range(size)))
+        assert fewest_changed({(i, j): int(table[i, j]) for i in range(rows) for j in range(columns) if table[i, j]}) == table.sum() - stays
+
+
+def test_stability_compares_runs_from_different_seeds(spark, data_root, tmp_path):
+    from geocluster.plans.clustering import fewest_changed, kmeans_stability
+    from geocluster.plans.points import comma_points
+
+    d = f"{data_root}/sf0.001"
+    got = {(r.seed_a, r.seed_b): r for r in kmeans_stability(spark, d, output_dir=str(tmp_path)).collect()}
+    assert sorted(got) == [(a, b) for a in range(1, 6) for b in range(a + 1, 6)]
+    pts = comma_points(spark, d).withColumn("key", F.concat("source_file", F.lit(":"), F.col("line_no").cast("string")))
+    points = np.array([(r.lat, r.lon) for r in pts.collect()])
+    labels = {}
+    for seed in (1, 4):
+        starts = [(r.lat, r.lon) for r in sample_distinct(pts, F.col("key"), 5, seed)]
+        centers, _, _ = brute_force(points, starts)
+        saved = sorted(tuple(map(float, r.value.split(","))) for r in spark.read.text(f"{tmp_path}/seed={seed}").collect())
+        assert [c[1:] for c in saved] == [pytest.approx(c, abs=1e-7) for c in centers]
+        gaps = vec(points[:, 0], points[:, 1])[:, None] - vec(*np.array(centers).T)[None]
+        labels[seed] = (gaps**2).sum(-1).argmin(1).tolist()
+    pairs = list(zip(labels[1], labels[4]))
+    assert got[1, 4].n_points == len(points)
+    assert got[1, 4].n_changed == fewest_changed({p: pairs.count(p) for p in set(pairs)}) <= 0.8 * len(points)
+
+
+def test_daily_drift_matches_brute_force_per_day(spark, data_root, tmp_path):
+    from geocluster.plans.clustering import daily_region_drift
+    from geocluster.plans.devices import timed_reports
+
+    d = f"{data_root}/sf0.001"
+    rows = daily_region_drift(spark, d, output_dir=str(tmp_path)).collect()
+    regions = {int(i): (float(a), float(b)) for i, a, b in (r.value.split(",") for r in spark.read.text(f"{tmp_path}/regions").collect())}
+    days = {}
+    for r in timed_reports(spark, d).collect():
+        days.setdefault(r.ts.date(), []).append((r.lat, r.lon))
+    assert {r.report_day for r in rows} == set(days)
+    for day, points in days.items():
+        mine = sorted((r for r in rows if r.report_day == day), key=lambda r: r.cluster_id)
+        centers, sizes, _ = brute_force(np.array(points), [regions[i] for i in sorted(regions)])
+        assert [(r.lat, r.lon) for r in mine] == [pytest.approx(c, abs=1e-6) for c in centers]
+        assert [r.n_reports for r in mine] == list(sizes) and sum(sizes) == len(points)
+        for r in mine:
+            assert r.shift_km == pytest.approx(float(np.linalg.norm(vec(r.lat, r.lon) - vec(*regions[r.cluster_id]))), abs=1e-5)
+    saved = spark.read.parquet(f"{tmp_path}/reports")
+    assert {(r.report_day, r.cluster_id): r["count"] for r in saved.groupBy("report_day", "cluster_id").count().collect()} == {(r.report_day, r.cluster_id): r.n_reports for r in rows if r.n_reports}
