@@ -23,7 +23,7 @@ the same as comparing with every center.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -221,7 +221,7 @@ class _PrunedAssigner:
     def __init__(self, method: str, points: DataFrame):
         checkpoint_root(points.sparkSession)
         self.method = method
-        self.cells = with_cells(points).select("_gx", "_gy", "_gz").distinct().coalesce(8).checkpoint()
+        self.cells = with_cells(points).select("_gx", "_gy", "_gz").distinct().coalesce(1).checkpoint()
         self.n_cells = self.cells.count()
         cand = F.col("_cand")
         if method == "chord":
@@ -245,22 +245,25 @@ class _PrunedAssigner:
 
     def _candidates(self, centers: list[Center]) -> DataFrame:
         """Each cube with ``_cand``, the ids of the centers that can be nearest in it."""
-
-        def bound(side: Callable[[Column, Column, Column], Column]) -> Column:
-            def squared(x, i):
-                gaps = []
-                for a, c in zip("xyz", (x, F.get("_c2", i), F.get("_c3", i))):
-                    low = F.col(f"_g{a}") * F.lit(CELL_KM) - 1e-6
-                    gaps.append(side(c, low, low + CELL_KM + 2e-6))
-                return gaps[0] * gaps[0] + gaps[1] * gaps[1] + gaps[2] * gaps[2]
-
-            return F.transform("_c1", squared)
-
-        near = bound(lambda c, low, high: F.greatest(low - c, c - high, F.lit(0.0)))
-        far = bound(lambda c, low, high: F.greatest(c - low, high - c))
-        cells = self.cells.withColumns(_coordinates("chord", centers)).withColumns({"_near": near, "_bound": F.array_min(far) * (1 + 1e-9) + 1e-6})
-        ids = F.filter(F.sequence(F.lit(0), F.lit(len(centers) - 1)), lambda i: F.get("_near", i) <= F.col("_bound"))
-        return cells.select("_gx", "_gy", "_gz", ids.alias("_cand"))
+        import numpy as np
+        import pyarrow as pa
+
+        at, side = np.array([(c.x, c.y, c.z) for c in centers]), CELL_KM
+        rows = max(1, 1_000_000 // len(at))  # cubes compared at once
+
+        def run(batches):
+            for batch in batches:
+                for start in range(0, len(batch), rows):
+                    part = batch.slice(start, rows)
+                    low = np.stack([c.to_numpy() for c in part.columns], 1)[:, None] * side - 1e-6
+                    before, after = low - at, at - low - side - 2e-6
+                    near = (np.maximum(np.maximum(before, after), 0) ** 2).sum(2)
+                    far = (np.maximum(-before, -after) ** 2).sum(2).min(1, keepdims=True)
+                    cube, center = np.nonzero(near <= far * (1 + 1e-9) + 1e-6)
+                    ends = pa.array(np.searchsorted(cube, np.arange(len(part) + 1)).astype(np.int32))
+                    yield pa.RecordBatch.from_arrays([*part.columns, pa.ListArray.from_arrays(ends, pa.array(center.astype(np.int32)))], names=["_gx", "_gy", "_gz", "_cand"])
+
+        return self.cells.mapInArrow(run, "_gx bigint, _gy bigint, _gz bigint, _cand array<int>")
 
     def label(self, prepared: DataFrame, centers: list[Center]) -> DataFrame:
         candidates = self._candidates(centers)
