@@ -117,13 +117,16 @@ def test_cluster_layers_join_centers(spark):
     assert got[7].center_lat is None and got[7].color == "green"
 
 
-def test_co_location_matches_all_pairs(spark):
+@pytest.mark.parametrize("crowd", [2000, 7])
+def test_co_location_matches_all_pairs(spark, monkeypatch, crowd):
     import datetime
     import math
     import random
 
+    from geocluster.operators import colocation
     from geocluster.operators.colocation import co_located_pairs
 
+    monkeypatch.setattr(colocation, "CROWD", crowd)  # 7: every cube of the crowd is split
     rnd = random.Random(4)
     t0 = datetime.datetime(2026, 3, 1, 12, 0)
     rows = []
@@ -134,7 +137,9 @@ def test_co_location_matches_all_pairs(spark):
     rows += rows[:30]
     df = spark.createDataFrame(rows, "device_id string, slot timestamp, lat double, lon double")
     got = {}
-    for r in co_located_pairs(df).collect():
+    found = co_located_pairs(df).collect()
+    assert len(found) == len(set(found))
+    for r in found:
         k = (r.device_a, r.device_b, r.slot)
         got[k] = min(got.get(k, math.inf), r.distance_km)
 

@@ -2,25 +2,32 @@
 
 import os
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import rows_equal
-from geocluster.plans.devices import device_latest_location, latest_locations
+from geocluster.functions.parsing import parse_report_time
+from geocluster.operators.nearest import Center, assign_nearest
+from geocluster.plans.devices import LATEST_ORDER, device_latest_location, latest_locations
 from geocluster.plans.runs import run_summary
-from geocluster.sources.device_status import device_etl
+from geocluster.sources.device_status import N_FIELDS, device_etl, with_fields
 from geocluster.sources.keyed_table import merge_into, read_current
 from geocluster.sources.tables import read_table
 from geocluster.streaming import device_stream as ds
+from geocluster.streaming import keyed_stream_table
 from geocluster.streaming.incremental import load_new_files, read_loaded
 
 COLUMNS = ds.STREAM_COLUMNS
 
 
 def split_source(spark, data_dir, target, parts=4):
-    """Copy the raw table into several files, as if delivered one by one."""
+    """Copy the raw table into several files in order of arrival, as if delivered one by one."""
     raw = read_table(spark, data_dir, "device_status_raw")
+    part = F.ntile(parts).over(Window.orderBy("received_at", "source_file", "line_no"))
+    rows = raw.withColumn("part", part).persist()
     for i in range(parts):
-        raw.where(F.pmod(F.hash("source_file", "line_no"), F.lit(parts)) == i).coalesce(1).write.parquet(f"{target}/drop-{i}")
+        rows.where(F.col("part") == i + 1).drop("part").coalesce(1).write.parquet(f"{target}/drop-{i}")
     return raw
 
 
@@ -28,47 +35,78 @@ def stream_source(spark, folder):
     return ds.raw_stream(spark, folder + "/*", max_files_per_trigger=1)
 
 
-def test_stream_etl_survives_restart(spark, data_root, scratch):
-    data_dir = f"{data_root}/odd"
-    raw = split_source(spark, data_dir, f"{scratch}/in")
+def cleaned(raw):
+    return device_etl(raw).where("ts is not null")
+
+
+def late_lines(raw):
+    """The late-line report in one batch."""
+    timed = with_fields(raw).withColumn("t", F.when(F.col("n_fields") == N_FIELDS, parse_report_time(F.get("fields", 0))))
+    delay = F.floor(F.expr("timestampdiff(microsecond, t, received_at)") / 1_000_000)
+    late = F.count(F.when(F.col("d") > 3600, 1))
+    return timed.withColumn("d", delay).groupBy("source_file").agg(F.count("*"), F.count("d"), late, F.max("d"))
+
+
+def windows(raw):
+    slot = F.date_trunc("hour", "ts") + F.expr("make_dt_interval(0, 0, 10 * cast(floor(minute(ts) / 10) as int))")
+    return cleaned(raw).groupBy(slot.alias("w"), "manufacturer").agg(F.count("*"), F.countDistinct("device_id"))
+
+
+CENTERS = [Center(0, 0.0, 0.0, 6371.0, 0.0, 0.0), Center(1, 90.0, 0.0, 0.0, 0.0, 6371.0), Center(2, 0.0, -90.0, 0.0, -6371.0, 0.0)]
+STREAMS = {
+    "cleaning": (ds.start_stream_etl, lambda s, out, cp: s.read.parquet(out).select(*COLUMNS), lambda raw: device_etl(raw).select(*COLUMNS)),
+    "latest location": (
+        ds.start_latest_location_stream,
+        lambda s, out, cp: ds.read_latest_locations(s, out),
+        lambda raw: latest_locations(device_etl(raw)).select("device_id", *LATEST_ORDER, "n_reports"),
+    ),
+    "density grid": (
+        ds.start_density_stream,
+        lambda s, out, cp: ds.read_density_grid(s, out),
+        lambda raw: cleaned(raw).groupBy(F.to_date("ts"), F.expr("int(floor(lat))"), F.expr("int(floor(lon))")).count(),
+    ),
+    "late lines": (ds.start_late_line_stream, lambda s, out, cp: ds.read_late_lines(s, out), late_lines),
+    "windows": (
+        ds.start_window_counts_stream,
+        lambda s, out, cp: ds.read_final_windows(s, out).unionByName(ds.read_open_windows(s, cp)),
+        windows,
+    ),
+    "nearest center": (
+        lambda lines, out, cp, **kw: ds.start_assign_stream(lines, CENTERS, out, cp, **kw),
+        lambda s, out, cp: ds.center_counts(s.read.parquet(out)),
+        lambda raw: ds.center_counts(assign_nearest(device_etl(raw), CENTERS, "chord")),
+    ),
+}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_stream_stopped_and_restarted_equals_one_batch(spark, data_root, scratch, monkeypatch, name):
+    monkeypatch.setattr(keyed_stream_table, "SNAPSHOT_EVERY", 2)
+    start, read, at_once = STREAMS[name]
+    raw = split_source(spark, f"{data_root}/odd", f"{scratch}/in")
     out, cp = f"{scratch}/out", f"{scratch}/cp"
-    q = ds.start_stream_etl(stream_source(spark, f"{scratch}/in"), out, cp, available_now=False)
-    while q.lastProgress is None:
-        q.awaitTermination(0.5)
-    q.stop()
-    ds._finish(ds.start_stream_etl(stream_source(spark, f"{scratch}/in"), out, cp))
-    ds._finish(ds.start_stream_etl(stream_source(spark, f"{scratch}/in"), out, cp))
-    want = device_etl(raw).select(*COLUMNS).collect()
-    got = spark.read.parquet(out).select(*COLUMNS).collect()
-    ok, msg = rows_equal(got, [tuple(r) for r in want], COLUMNS)
-    assert ok, msg
-
-
-def test_latest_location_stream_survives_restart(spark, data_root, scratch):
-    data_dir = f"{data_root}/odd"
-    raw = split_source(spark, data_dir, f"{scratch}/in")
-    log, cp = f"{scratch}/log", f"{scratch}/cp"
-    q = ds.start_latest_location_stream(stream_source(spark, f"{scratch}/in"), log, cp, available_now=False)
+    q = start(stream_source(spark, f"{scratch}/in"), out, cp, available_now=False)
     while q.lastProgress is None:
         q.awaitTermination(0.5)
     q.stop()
-    ds._finish(ds.start_latest_location_stream(stream_source(spark, f"{scratch}/in"), log, cp))
-    got = ds.read_latest_locations(spark, log)
-    want = latest_locations(device_etl(raw))
-    ok, msg = rows_equal(got.collect(), [tuple(r) for r in want.select(*got.columns).collect()], got.columns)
+    ds._finish(start(stream_source(spark, f"{scratch}/in"), out, cp))
+    ds._finish(start(stream_source(spark, f"{scratch}/in"), out, cp))
+    got = read(spark, out, cp)
+    ok, msg = rows_equal(got.collect(), [tuple(r) for r in at_once(raw).collect()], got.columns)
     assert ok, msg
 
 
-def test_late_line_stream_survives_restart(spark, data_root, scratch):
-    raw = split_source(spark, f"{data_root}/odd", f"{scratch}/in")
-    log, cp = f"{scratch}/log", f"{scratch}/cp"
-    q = ds.start_late_line_stream(stream_source(spark, f"{scratch}/in"), log, cp, available_now=False)
-    while q.lastProgress is None:
-        q.awaitTermination(0.5)
-    q.stop()
-    ds._finish(ds.start_late_line_stream(stream_source(spark, f"{scratch}/in"), log, cp))
-    lines = {r.source_file: r.n_lines for r in ds.read_late_lines(spark, log).collect()}
-    assert lines == {r["source_file"]: r["count"] for r in raw.groupBy("source_file").count().collect()}
+def test_stream_table_takes_replayed_and_half_written_batches_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(keyed_stream_table, "SNAPSHOT_EVERY", 3)
+    total = lambda parts: parts.groupBy("k").agg(F.sum("n").alias("n"))
+    path = f"{scratch}/table"
+    half_written(f"{path}/batch-00000001-0")
+    half_written(f"{path}/table-00000002-0")
+    for batch in (0, 1, 1, 2, 2, 3, 3):
+        keyed_stream_table.add_batch(spark.createDataFrame([("a", 1), ("b", batch)], "k string, n long"), path, batch, total)
+    parts = keyed_stream_table.read_parts(spark, path)
+    assert {tuple(r) for r in total(parts).collect()} == {("a", 4), ("b", 6)}
+    assert parts.count() == 4  # the snapshot of batches 0 to 2, and batch 3
 
 
 def test_incremental_load_after_a_stopped_run(spark, data_root, scratch):
