@@ -3,8 +3,11 @@
 Documents are sequences of line ids. Prefix doubling ranks every suffix by its
 first 1, 2, 4, ... lines: the rank of twice the depth is the rank of the pair
 (this suffix, the one that many lines on). Suffixes whose prefix occurs once are
-dropped on the way, so later rounds see only repeated text. Neighbours in the
-suffix order that share a prefix of enough words form an interval; its first
+dropped on the way, so later rounds see only repeated text. The suffixes that share
+a prefix of n lines are an interval of the suffix order, the one whose common prefix
+is n or longer. For a power of two, the rank itself names it; for other n, the ranks of
+the prefix's first and last 2^k lines do, since together they cover it. So no range
+of neighbours is scanned. Of each interval whose prefix has enough words, the first
 suffix in document order stays and the others are copies. Overlapping copies are
 joined into maximal runs, which are cut from the text.
 
@@ -82,7 +85,8 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         here = here.withColumn("_tail", F.col("pos") + F.col("n") - depth).join(tails, [*DOC, "_tail"])
         place = F.struct("_id", *DOC, "pos")
         intervals = here.groupBy("n", "head", "tail").agg(F.min(place).alias("first"), F.count("*").alias("_n")).where("_n > 1")
-        later = here.join(intervals, ["n", "head", "tail"]).where(place > F.col("first")).select(*DOC, "begin_line", "end_line").checkpoint()
+        # Dealt out anew, the intervals are a shuffle of their own, and Spark can then split the copies of a very common run.
+        later = here.join(intervals.repartition("first"), ["n", "head", "tail"]).where(place > F.col("first")).select(*DOC, "begin_line", "end_line").checkpoint()
         copies = later if copies is None else copies.union(later)
         if 2 * depth > min_words:
             break
@@ -109,14 +113,13 @@ def remove_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str
     are one document: they are treated alike. A null id sorts first. An existing
     column ``removed_lines`` is replaced.
     """
-    runs = repeated_runs(docs, id_col, text_col, min_words)
-    docs = _keyed(docs.drop("removed_lines"), id_col, text_col).join(runs, DOC, "left")
+    runs = repeated_runs(docs.select(id_col, text_col), id_col, text_col, min_words)
+    others = [c for c in docs.columns if c not in (text_col, "removed_lines")]
+    rows = docs.select(id_col, text_col, F.struct(*others).alias("_row"))  # other columns may have any names
+    rows = _keyed(rows, id_col, text_col).join(runs, DOC, "left")
     lines = F.split(text_col, "\n")
     kept = F.filter(lines, lambda _, i: ~F.exists("_runs", lambda r: i.between(r["first"], r["last"])))
     removed = F.aggregate("_runs", F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1)
-    return docs.withColumns(
-        {
-            text_col: F.when(F.col("_runs").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")),
-            "removed_lines": F.coalesce(removed, F.lit(0)),
-        }
-    ).drop(*DOC, "_runs")
+    text = F.when(F.col("_runs").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")).alias(text_col)
+    columns = [text if c == text_col else F.col("_row")[c].alias(c) for c in docs.columns if c != "removed_lines"]
+    return rows.select(*columns, F.coalesce(removed, F.lit(0)).alias("removed_lines"))

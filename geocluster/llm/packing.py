@@ -116,29 +116,31 @@ def pack(pieces: DataFrame, capacity: int = 4096, id_col: str = "doc_id") -> Dat
     ``pieces`` has the id, ``piece``, ``length`` (1 to ``capacity``) and any more columns.
     Sequences have no gaps. Pieces of one length are interchangeable, so ties
     and repeated rows each get a place of their own. An empty table stays empty.
+    Existing columns ``sequence_id`` and ``offset`` are replaced.
     """
     spark = pieces.sparkSession
     slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pieces = pieces.drop("sequence_id", "offset")
     # Pieces of one length are numbered within slots, so a length shared by most pieces is no large group.
-    pieces = pieces.withColumn("_slot", F.pmod(F.xxhash64(*pieces.columns), slots)).checkpoint()
+    slot = F.pmod(F.xxhash64(*pieces.columns), slots).alias("_slot")
+    pieces = pieces.select("length", slot, F.struct(*pieces.columns).alias("_piece")).checkpoint()
     sizes = pieces.groupBy("length", "_slot").agg(F.count("*").alias("_n"))
     before = Window.partitionBy("length").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("length", "_slot", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     counts = {r["length"]: r["n"] for r in sizes.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
     plan = spark.sparkContext.broadcast(packing_plan(counts, capacity))
-    order = Window.partitionBy("length", "_slot").orderBy(*[c for c in pieces.columns if c not in ("length", "_slot")])
+    order = Window.partitionBy("length", "_slot").orderBy("_piece")
     ranked = pieces.withColumn("_row", F.row_number().over(order) - 1).join(starts, ["length", "_slot"])
-    ranked = ranked.select(*[c for c in pieces.columns if c != "_slot"], (F.col("_row") + F.col("_before")).alias("_rank"))
-    schema = T.StructType([*ranked.drop("_rank").schema.fields]).add("sequence_id", "long").add("offset", "long")
-    at = ranked.columns.index("length")
+    ranked = ranked.select("_piece", F.col("length").cast("long"), (F.col("_row") + F.col("_before")).alias("_rank"))
+    schema = T.StructType([ranked.schema["_piece"]]).add("sequence_id", "long").add("offset", "long")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         length, first, times, bins, offset = plan.value.T
         keys = length * (1 << 48) + first
         for batch in batches:
-            n, rank = batch.column(at).to_numpy(zero_copy_only=False), batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False)
+            n, rank = (batch.column(i).to_numpy(zero_copy_only=False) for i in (1, 2))
             row = np.searchsorted(keys, n * (1 << 48) + rank, "right") - 1
             copy, slot = np.divmod(rank - first[row], times[row])
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(bins[row] + copy), pa.array(offset[row] + slot * n)], names=schema.names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bins[row] + copy), pa.array(offset[row] + slot * n)], names=schema.names)
 
-    return ranked.mapInArrow(place, schema)
+    return ranked.mapInArrow(place, schema).select("_piece.*", "sequence_id", "offset")

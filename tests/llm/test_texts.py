@@ -128,6 +128,21 @@ def test_line_dedup_equals_brute_force(spark, docs):
     assert by_text(same, docs, "text") == {i: (t,) for i, t, *_ in ROWS}
 
 
+def test_other_columns_may_have_any_names(spark):
+    names = ["_doc1", "_doc2", "_runs", "_row", "_slot", "_piece", "_rank", "removed_lines", "sequence_id", "offset"]
+    rows = [(i, "a b\nc d", 4, *range(len(names))) for i in (1, 2)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, length int, " + ", ".join(f"{n} long" for n in names))
+    lean = line_dedup.remove_repeated_runs(table, min_words=4)
+    assert {(r["doc_id"], r["text"], r["removed_lines"]) for r in lean.collect()} == {(1, "a b\nc d", 0), (2, "", 2)}
+    placed = packing.pack(table, 8)
+    assert sorted((r["sequence_id"], r["offset"]) for r in placed.collect()) == [(0, 0), (0, 4)]
+    for found, replaced in ((lean, {"removed_lines"}), (placed, {"sequence_id", "offset"})):
+        assert sorted(found.columns) == sorted(table.columns)
+        assert all(r[n] == i for r in found.collect() for i, n in enumerate(names) if n not in replaced)
+    empty = table.limit(0)
+    assert line_dedup.remove_repeated_runs(empty).count() == packing.pack(empty).count() == 0
+
+
 def test_copies_reduced_to_line_ends_go(spark):
     paragraphs = [" ".join(f"{name}{i}" for i in range(60)) for name in "abc"]
     rows = [(1, "\n\n".join(paragraphs)), (2, "\n\n".join(paragraphs)), (3, "\n"), (4, "\n\n".join([*paragraphs, "more"]))]
