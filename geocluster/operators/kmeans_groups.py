@@ -6,16 +6,20 @@ unfinished groups reaches the driver. A pass labels the points of unfinished gro
 averages them per cluster, combined on the map side.
 
 Groups may also share all points, as when several starts are compared. Then the points
-are stored once, and a pass copies them only for the groups that still run.
+are stored once, and a pass copies them only for the groups that still run. Such groups are
+few; with ``cubes`` (see :class:`geocluster.operators.kmeans.PointCubes`), their centers go
+through the driver, and a pass copies only the points near a border between clusters.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from geocluster.functions.geometry import cartesian, chord_from_vectors, vector_to_latlon
-from geocluster.operators.nearest import BROADCAST_MAX, pack_centers
+from geocluster.operators.kmeans import PointCubes, mean_vector
+from geocluster.operators.nearest import BROADCAST_MAX, Center, pack_centers
 from geocluster.session import checkpoint_root
 
 XYZ = ("x", "y", "z")
@@ -44,7 +48,20 @@ def label_groups(points: DataFrame, groups: DataFrame, group: str, shared: bool
     return own.withColumn("cluster_id", nearest_id(F.col("_centers"))).drop("_centers")
 
 
-def kmeans_by_group(points: DataFrame, init: DataFrame, group: str, shared: bool = False, keep_ids: bool = False, tol_km: float = 0.1) -> DataFrame:
+def sums_of_groups(cubes: PointCubes, points: DataFrame, groups: DataFrame, group: str, sums: list[Column]) -> DataFrame:
+    """(group, cluster_id) with ``sums`` over the points of each center, all groups sharing the points."""
+    rows = groups.select(group, "_centers").collect()
+    sets = [[Center(*c) for c in r["_centers"]] for r in rows]
+    owners = [(r[group], c.cluster_id) for r, centers in zip(rows, sets) for c in centers]
+    schema = T.StructType([T.StructField("_at", T.IntegerType()), groups.schema[group], T.StructField("cluster_id", T.IntegerType())])
+    owners = points.sparkSession.createDataFrame([(i, *owner) for i, owner in enumerate(owners)], schema)
+    found = cubes.sums(points, *sets).groupBy(F.col("cluster_id").alias("_at")).agg(*sums)
+    return found.join(F.broadcast(owners), "_at").drop("_at")
+
+
+def kmeans_by_group(
+    points: DataFrame, init: DataFrame, group: str, shared: bool = False, keep_ids: bool = False, tol_km: float = 0.1, cubes: PointCubes | None = None
+) -> DataFrame:
     """Final centers of every group: (group, _centers, iterations), ``_centers`` being (id, lat, lon, x, y, z).
 
     ``points`` have lat, lon, x, y, z and, unless ``shared``, the group; ``init`` has the group,
@@ -63,7 +80,10 @@ def kmeans_by_group(points: DataFrame, init: DataFrame, group: str, shared: bool
     moved = lambda old, c: chord_from_vectors(*[F.filter(old, lambda o: o["id"] == c["id"])[0][a] for a in XYZ], *[c[a] for a in XYZ])
     while not state.where("not done").isEmpty():
         running = state.where("not done")
-        means = label_groups(points, running, group, shared).groupBy(group, "cluster_id").agg(*[F.avg(a).alias(f"m{a}") for a in XYZ])
+        if cubes:
+            means = sums_of_groups(cubes, points, running, group, mean_vector())
+        else:
+            means = label_groups(points, running, group, shared).groupBy(group, "cluster_id").agg(*[F.avg(a).alias(f"m{a}") for a in XYZ])
         means = means.select(group, F.col("cluster_id").alias("id"), lat.alias("lat"), lon.alias("lon"))
         means = means.withColumns(dict(zip(XYZ, cartesian("lat", "lon")))).groupBy(group).agg(F.array_sort(F.collect_list(F.struct("id", "lat", "lon", *XYZ))).alias("_new"))
         shift = F.aggregate("_new", F.lit(0.0), lambda total, c: total + moved(F.col("_centers"), c))
@@ -76,5 +96,11 @@ def kmeans_by_group(points: DataFrame, init: DataFrame, group: str, shared: bool
 def centers_of(groups: DataFrame, labelled: DataFrame, group: str, sums: dict[str, Column] | None = None) -> DataFrame:
     """(group, cluster_id, lat, lon, n_points, iterations) with further sums over each center's points."""
     sizes = labelled.groupBy(group, "cluster_id").agg(F.count(F.lit(1)).alias("n_points"), *[F.sum(c).alias(name) for name, c in (sums or {}).items()])
+    return with_sizes(groups, sizes, group)
+
+
+def with_sizes(groups: DataFrame, sizes: DataFrame, group: str) -> DataFrame:
+    """One row per center with its columns of ``sizes``, which has (group, cluster_id, n_points) and may have more sums."""
     rows = groups.select(group, "iterations", F.explode("_centers").alias("c")).select(group, F.col("c.id").alias("cluster_id"), "c.lat", "c.lon", "iterations")
-    return rows.join(sizes, [group, "cluster_id"], "left").fillna({"n_points": 0, **dict.fromkeys(sums or {}, 0.0)})
+    further = [c for c in sizes.columns if c not in (group, "cluster_id", "n_points")]
+    return rows.join(sizes, [group, "cluster_id"], "left").fillna({"n_points": 0, **dict.fromkeys(further, 0.0)})

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geocluster.functions.geometry import check_method, chord_from_vectors, chord_km, with_cartesian
-from geocluster.operators.kmeans import KMeansResult, kmeans, kmeans_step as one_pass, sample_distinct, sample_locations
-from geocluster.operators.kmeans_groups import centers_of, kmeans_by_group, label_groups, nearest_id, with_all_groups
+from geocluster.operators.kmeans import KMeansResult, kmeans, kmeans_step as one_pass, point_cubes, sample_distinct, sample_locations
+from geocluster.operators.kmeans_groups import centers_of, kmeans_by_group, label_groups, nearest_id, sums_of_groups, with_all_groups, with_sizes
 from geocluster.operators.nearest import assign_nearest
 from geocluster.plans.devices import device_locations, timed_reports
 from geocluster.plans.points import all_points, comma_points
@@ -184,12 +184,16 @@ def elbow_runs(spark: SparkSession, data_dir: str, k_max: int, target: str) -> D
             [(k, i, r.lat, r.lon) for k in range(1, k_max + 1) for i, r in enumerate(seeds[:k])],
             "k int, cluster_id int, lat double, lon double",
         )
-        runs = kmeans_by_group(pts, init, "k", shared=True)
-        chosen = F.filter("_centers", lambda c: c["id"] == F.col("cluster_id"))[0]
-        centers = runs.select("k", "_centers")
-        labelled = label_groups(pts, runs, "k", shared=True).join(F.broadcast(centers), "k")
-        d = chord_from_vectors("x", "y", "z", chosen["x"], chosen["y"], chosen["z"])
-        out = centers_of(runs, labelled, "k", {"cost_km2": d * d}).checkpoint()
+        cubes = point_cubes(pts, "chord", n, sum(range(1, k_max + 1)))
+        runs = kmeans_by_group(pts, init, "k", shared=True, cubes=cubes)
+        if cubes:
+            sizes = sums_of_groups(cubes, pts, runs, "k", [F.sum("n").alias("n_points"), F.sum("cost_km2").alias("cost_km2")])
+            out = with_sizes(runs, sizes, "k").checkpoint()
+        else:
+            chosen = F.filter("_centers", lambda c: c["id"] == F.col("cluster_id"))[0]
+            labelled = label_groups(pts, runs, "k", shared=True).join(F.broadcast(runs.select("k", "_centers")), "k")
+            d = chord_from_vectors("x", "y", "z", chosen["x"], chosen["y"], chosen["z"])
+            out = centers_of(runs, labelled, "k", {"cost_km2": d * d}).checkpoint()
         save_grouped_centers(out, "k", target)
         return out
 
@@ -252,7 +256,7 @@ def kmeans_stability(spark: SparkSession, data_dir: str, k: int = 5, seeds: int
         if n == 0:
             raise ValueError("no points to cluster")
         starts = [(s, i, r.lat, r.lon) for s in range(1, seeds + 1) for i, r in enumerate(sample_distinct(pts, key, k, s, ("source_file", "line_no", "lat", "lon"), n))]
-        runs = kmeans_by_group(pts, spark.createDataFrame(starts, "seed int, cluster_id int, lat double, lon double"), "seed", shared=True)
+        runs = kmeans_by_group(pts, spark.createDataFrame(starts, "seed int, cluster_id int, lat double, lon double"), "seed", shared=True, cubes=point_cubes(pts, "chord", n, k * seeds))
         save_grouped_centers(runs.select("seed", F.inline("_centers")).withColumnRenamed("id", "cluster_id"), "seed", output_dir or fresh_dir(spark, "kmeans_stability"))
         labels = F.transform("_groups", lambda g: nearest_id(g["_centers"]))
         counts = with_all_groups(pts, runs, "seed").groupBy(labels.alias("labels")).count()
