@@ -244,6 +244,21 @@ def test_elbow_centers_hold_the_points_nearest_to_them(spark, data_root, tmp_pat
         assert spark.read.text(str(tmp_path / "centers" / f"k={k}")).count() == len(rows)
 
 
+def test_runs_over_shared_points_are_the_same_by_cubes(spark, data_root, monkeypatch):
+    import geocluster.operators.kmeans as km
+    from geocluster.plans.clustering import kmeans_elbow_centers
+
+    def centers():
+        return sorted(map(tuple, kmeans_elbow_centers(spark, f"{data_root}/sf0.001", k_max=5).collect()))
+
+    plain = centers()
+    monkeypatch.setattr(km, "PRUNE_MIN_WORK", 0)
+    by_cubes = centers()
+    assert [(r[0], r[1], r[4]) for r in by_cubes] == [(r[0], r[1], r[4]) for r in plain]
+    for got, want in zip(by_cubes, plain):
+        assert got == pytest.approx(want, rel=1e-9, abs=1e-6)
+
+
 @pytest.mark.parametrize("method", ["chord", "great_circle"])
 def test_pruned_candidates_give_the_same_run(spark, monkeypatch, method):
     import geocluster.operators.kmeans as km
