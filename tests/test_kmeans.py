@@ -244,6 +244,24 @@ def test_elbow_centers_hold_the_points_nearest_to_them(spark, data_root, tmp_pat
         assert spark.read.text(str(tmp_path / "centers" / f"k={k}")).count() == len(rows)
 
 
+@pytest.mark.parametrize("method", ["chord", "great_circle"])
+def test_a_pass_reads_only_points_near_borders(spark, method):
+    from geocluster.functions.geometry import with_cartesian
+    from geocluster.operators.kmeans import PointCubes
+    from geocluster.operators.nearest import collect_centers
+
+    rng = np.random.default_rng(5)
+    pts = np.stack([rng.uniform(30, 40, 20_000), rng.uniform(-120, -110, 20_000)], 1)
+    df = with_cartesian(spark.createDataFrame([(float(a), float(b)) for a, b in pts], "lat double, lon double")).cache()
+    places = [(0, 32.0, -118.0), (1, 38.0, -112.0), (2, 33.0, -111.0)]
+    centers = collect_centers(spark.createDataFrame(places, "cluster_id int, lat double, lon double"))
+    rows = PointCubes(df, method, len(pts), len(centers)).sums(df, centers)
+    assert rows.count() < len(pts) / 3
+    counts = {r.cluster_id: r.n for r in rows.groupBy("cluster_id").agg(F.sum("n").alias("n")).collect()}
+    squares = ((vec(pts[:, 0], pts[:, 1])[:, None] - np.array([(c.x, c.y, c.z) for c in centers])) ** 2).sum(-1)
+    assert counts == dict(enumerate(np.bincount(squares.argmin(1)).tolist()))
+
+
 def test_runs_over_shared_points_are_the_same_by_cubes(spark, data_root, monkeypatch):
     import geocluster.operators.kmeans as km
     from geocluster.plans.clustering import kmeans_elbow_centers
