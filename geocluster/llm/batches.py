@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 #: Bytes of text that a task works on at once.
 BATCH_BYTES = 2_000_000
+#: Bytes of text whose words are hashed at once; each takes about 50 bytes of memory meanwhile.
+HASH_BYTES = 250_000
 #: Largest row count that is sent to every executor; larger tables are joined with a shuffle.
 BROADCAST_ROWS = 1_000_000
 
@@ -73,7 +75,7 @@ NOT_ALPHANUMERIC = np.array([i < 128 and not chr(i).isalnum() for i in range(256
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse modulo 2**64."""
     if len(_POWERS["up"]) < n:
-        size = max(n, 2 * BATCH_BYTES)
+        size = max(n, 2 * HASH_BYTES)
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
             steps = np.full(size, base, np.uint64)
             steps[0] = 1
@@ -106,7 +108,7 @@ def word_hashes(texts: list[str], ends_word: np.ndarray = WHITE_SPACE, prefix: i
 
     With ``prefix``, only that many first bytes of each word count.
     A rolling sum gives every word's hash without a Python step per word.
-    Texts beyond the batch size are hashed in parts that end between words.
+    Texts beyond ``HASH_BYTES`` are hashed in parts that end between words.
     """
     hashes, owners, group, first = [], [], [], 0
 
@@ -121,11 +123,11 @@ def word_hashes(texts: list[str], ends_word: np.ndarray = WHITE_SPACE, prefix: i
     size = 0
     for i, text in enumerate(texts):
         data = text.encode("utf-8", "replace").lower()
-        if len(data) > BATCH_BYTES:
+        if len(data) > HASH_BYTES:
             flush(i)
             at = 0
             while at < len(data):
-                end = min(at + BATCH_BYTES, len(data))
+                end = min(at + HASH_BYTES, len(data))
                 while end < len(data) and not ends_word[data[end]]:
                     end += 1
                 first = i
@@ -138,7 +140,7 @@ def word_hashes(texts: list[str], ends_word: np.ndarray = WHITE_SPACE, prefix: i
             first, size = i, 0
         group.append(data)
         size += len(data)
-        if size > BATCH_BYTES:
+        if size > HASH_BYTES:
             flush(i + 1)
     flush(len(texts))
     if not hashes:

@@ -20,7 +20,7 @@ from geocluster.llm.batches import by_bytes, maybe_broadcast, sample_ids
 
 DIMENSIONS = 1024
 #: Characters handled at once, and letter triples whose vectors are held at once.
-BATCH_CHARS, BATCH_TRIPLES = 500_000, 8192
+BATCH_CHARS, BATCH_TRIPLES = 500_000, 2048
 UNDETERMINED = "und"
 
 _LETTER: list[np.ndarray] = []
@@ -62,7 +62,7 @@ def bundle(texts: list[str], dimensions: int = DIMENSIONS) -> np.ndarray:
     triple, owner = triple[whole], owner[:-2][whole]
     if not len(triple):
         return out
-    if size**3 <= 1 << 22:
+    if size**3 <= 1 << 20:
         found = np.flatnonzero(np.bincount(triple, minlength=size**3))
         place = np.zeros(size**3, np.int64)
         place[found] = np.arange(len(found))
@@ -75,7 +75,9 @@ def bundle(texts: list[str], dimensions: int = DIMENSIONS) -> np.ndarray:
         part = found[start : start + BATCH_TRIPLES]
         inside = (place >= start) & (place < start + len(part)) if len(found) > BATCH_TRIPLES else slice(None)
         counts = np.bincount(owner[inside] * len(part) + place[inside] - start, minlength=len(texts) * len(part))
-        bound = first[part // size**2] * second[part // size % size] * vectors[part % size]
+        bound = first[part // size**2]
+        bound *= second[part // size % size]
+        bound *= vectors[part % size]
         out += counts.reshape(len(texts), -1).astype(np.float32) @ bound
     return out
 

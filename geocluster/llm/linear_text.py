@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from geocluster.llm.batches import NOT_ALPHANUMERIC, by_bytes, maybe_broadcast, sample_ids, word_hashes
 
 FEATURES = 1 << 18
-BATCH_CHARS = 500_000
+BATCH_CHARS = 250_000
 
 #: Byte classes of a text's shape: A-Z, a-z with all non-ASCII letters, digits, white space; the rest stand for themselves.
 _SHAPE = np.array([65 if 65 <= b <= 90 else 97 if 97 <= b <= 122 or b >= 128 else 48 if 48 <= b <= 57 else 32 if b <= 32 else b for b in range(256)], np.uint32)

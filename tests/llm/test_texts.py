@@ -281,3 +281,20 @@ def test_toxicity_ignores_group_names(spark, docs):
     a, b = (r["score"] for r in toxicity.score_toxicity(pair, weights).collect())
     assert abs(a - b) < 0.1
     assert toxicity.score_toxicity(docs, weights).count() == len(ROWS)
+
+
+def test_working_memory_for_long_texts_is_small():
+    import tracemalloc
+
+    from geocluster.llm import batches, language_id
+
+    rng = np.random.default_rng(3)
+    letters = np.array(list("abcdefghijklmnopqrstuvwxyzäöüéèñ "))
+    texts = ["".join(rng.choice(letters, 2000)) for _ in range(1000)]  # random letters made up for the test
+    batches._POWERS.update(up=np.ones(1, np.uint64), down=np.ones(1, np.uint64))
+    for work, most_mb in ((lambda: batches.word_hashes(texts), 60), (lambda: language_id.bundle(texts[:100]), 60)):
+        tracemalloc.start()
+        work()
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < most_mb * 1e6
