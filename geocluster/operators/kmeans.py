@@ -17,7 +17,8 @@ Several runs that advance together are in :mod:`geocluster.operators.kmeans_grou
 
 For many points, cubes of space that lie within one cluster are counted as a
 whole, and only the points of other cubes are compared with centers (see
-``PointCubes``); the result is the same as comparing every point with every center.
+``PointCubes``). Once centers move little, passes read only the points that can still change
+cluster (see ``UnsettledPoints``). The result is the same as comparing every point with every center.
 """
 
 from __future__ import annotations
@@ -221,6 +222,9 @@ CUBE_WORK = 20_000_000
 CUBE_SIDES = [2.0**i for i in range(8)]
 # Points by which the side is chosen: a cube should hold 16 of them or more on average.
 CUBE_TRIAL = 1_000_000
+# Points that can change cluster are kept apart for as long as no center moves this many times as far as in the last
+# pass, if their cubes hold at most this share of all points.
+REACH, MOST_UNSETTLED = 5, 0.5
 
 
 def cube_id(side: float) -> Column:
@@ -270,9 +274,10 @@ class PointCubes:
         self.distances = F.transform(cand, d)
         self.nearest = F.get(cand, F.array_position("_distances", F.array_min("_distances")) - 1)
 
-    def _candidates(self, sets: list[list[Center]]) -> DataFrame:
+    def _candidates(self, sets: list[list[Center]], reach: list[float] | None = None) -> DataFrame:
         """Each cube, once per set, with ``_cand``: positions in the joined sets of the centers that can be nearest in it.
 
+        With ``reach``, also those that can become nearest while no center of the set moves farther than that (km).
         ``cost_km2`` is the sum of squared chords from the cube's points to the first of them.
         """
         import numpy as np
@@ -280,21 +285,25 @@ class PointCubes:
 
         every = [np.array([(c.x, c.y, c.z) for c in centers]) for centers in sets]
         starts = np.cumsum([0, *map(len, every)])
+        reach = reach or [0.0] * len(sets)
 
         def run(batches):
             for batch in batches:
-                for at, start in zip(every, starts):
+                for at, start, move in zip(every, starts, reach):
                     rows = max(1, 200_000 // len(at))  # cubes compared at once
                     for part in (batch.slice(i, rows) for i in range(0, len(batch), rows)):
                         low, high, mean = (np.stack([part[f"{name}_{a}"].to_numpy() for a in "xyz"]) for name in ("low", "high", "mean"))
                         middle = (low + high) / 2
-                        near = at[sum((middle[a][:, None] - at[:, a]) ** 2 for a in range(3)).argmin(1)]
+                        squares = sum((middle[a][:, None] - at[:, a]) ** 2 for a in range(3))
+                        near = at[squares.argmin(1)]
                         lead = 0.0  # by how much the squared distance of ``near`` is less, at the corner that favours the other most
                         for a in range(3):
                             apart = at[:, a] - near[:, a, None]
                             corner = np.where(apart > 0, high[a][:, None], low[a][:, None])
                             lead = lead + apart * (at[:, a] + near[:, a, None] - 2 * corner)
-                        cube, center = np.nonzero(lead <= 1e-5)
+                        # Distances differ by the difference of their squares over their sum, and by 2 * move less once centers moved.
+                        farthest = np.sqrt(squares) + np.sqrt(squares.min(1))[:, None] + np.sqrt(((high - low) ** 2).sum(0))[:, None] if move else 0.0
+                        cube, center = np.nonzero(lead <= 1e-5 + 2 * move * farthest)
                         ends = np.searchsorted(cube, np.arange(len(part) + 1))
                         cost = part["spread"].to_numpy() + part["n"].to_numpy() * ((mean.T - at[center[ends[:-1]]]) ** 2).sum(1)
                         cand = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array((center + start).astype(np.int32)))
@@ -302,12 +311,12 @@ class PointCubes:
 
         return self.cubes.mapInArrow(run, "_cube bigint, _cand array<int>, " + ", ".join(f"{c} bigint" for c in SUMS) + ", cost_km2 double")
 
-    def _nearest(self, points: DataFrame, candidates: DataFrame, centers: list[Center]) -> DataFrame:
-        """``points`` with ``cluster_id`` and ``_distances``, for each row of ``candidates`` of their cube."""
+    def _nearest(self, points: DataFrame, candidates: DataFrame, centers: list[Center], keep: bool = False) -> DataFrame:
+        """``points`` with ``cluster_id`` and ``_distances``, for each row of ``candidates`` of their cube; ``_cand`` stays with ``keep``."""
         candidates = candidates.select("_cube", "_cand")
         out = points.withColumn("_cube", cube_id(self.side)).join(F.broadcast(candidates) if self.few else candidates, "_cube")
         out = out.withColumns(_coordinates(self.method, centers)).withColumn("_distances", self.distances)
-        return out.withColumn("cluster_id", self.nearest).drop("_cube", "_cand", "_c1", "_c2", "_c3")
+        return out.withColumn("cluster_id", self.nearest).drop("_cube", "_c1", "_c2", "_c3", *([] if keep else ["_cand"]))
 
     def label(self, points: DataFrame, centers: list[Center]) -> DataFrame:
         """``points`` with ``cluster_id``, the nearest center."""
@@ -324,6 +333,100 @@ class PointCubes:
         near_border = self._nearest(points, cubes.where(F.size("_cand") > 1), [c for centers in sets for c in centers])
         return whole.union(near_border.select("cluster_id", *as_sums(), F.pow(F.array_min("_distances"), 2)))
 
+    def unsettled(self, points: DataFrame, sets: list[list[Center]], reach: list[float]) -> UnsettledPoints | None:
+        """The points whose nearest center can change while no center moves farther than its set's ``reach``; None if they are many."""
+        cubes = self._candidates(sets, reach)
+        shared = F.size("_cand") > 1
+        share = cubes.agg(F.sum(F.when(shared, F.col("n")).otherwise(0)) / F.sum("n")).first()[0]
+        if share > MOST_UNSETTLED:
+            return None
+        slack = _double_array([2 * r + 0.001 for centers, r in zip(sets, reach) for _ in centers])
+        near = self._nearest(points.select("lat", "lon", "x", "y", "z"), cubes.where(shared), [c for centers in sets for c in centers], keep=True)
+        most = F.array_min("_distances") + F.get(slack, F.col("_cand")[0])
+        near = near.withColumn("_most", most).withColumn("_cand", F.filter("_cand", lambda c, i: F.get("_distances", i) <= F.col("_most")))
+        return UnsettledPoints(self, near.where(F.size("_cand") > 1).select("lat", "lon", "x", "y", "z", "_cand"), sets, reach)
+
+
+class UnsettledPoints:
+    """The few points that passes still have to read once centers move little.
+
+    All other points keep their nearest center until some center is farther than ``reach`` from
+    where it was, so their sums stay as they are.
+    """
+
+    def __init__(self, cubes: PointCubes, points: DataFrame, sets: list[list[Center]], reach: list[float]):
+        self.cubes, self.sets, self.reach = cubes, sets, reach
+        self.points = points.persist(StorageLevel.MEMORY_AND_DISK)
+        self.settled = None
+
+    def settle(self, totals: dict[int, list[int]]) -> None:
+        """Take the sums of all points by center, as they are for the centers given at first."""
+        own = {r[0]: r[1:] for r in self._own(self.sets).groupBy("cluster_id").agg(*[F.sum(c) for c in SUMS]).collect()}
+        rows = [(i, *[a - b for a, b in zip(total, own.get(i, [0] * len(SUMS)))]) for i, total in totals.items()]
+        self.settled = self.points.sparkSession.createDataFrame([r for r in rows if r[1]], "cluster_id int, " + ", ".join(f"{c} bigint" for c in SUMS)).coalesce(1)
+
+    def hold_for(self, sets: list[list[Center]]) -> bool:
+        """Whether no center vanished or moved too far."""
+        if list(map(len, sets)) != list(map(len, self.sets)):
+            return False
+        return all(_move_km(self.cubes.method, a, b) <= r for old, new, r in zip(self.sets, sets, self.reach) for a, b in zip(old, new))
+
+    def _own(self, sets: list[list[Center]]) -> DataFrame:
+        out = self.points.withColumns(_coordinates(self.cubes.method, [c for centers in sets for c in centers]))
+        return out.withColumn("_distances", self.cubes.distances).select(self.cubes.nearest.alias("cluster_id"), *as_sums())
+
+    def sums(self, sets: list[list[Center]]) -> DataFrame:
+        """(cluster_id, ``SUMS``) as :meth:`PointCubes.sums` has them."""
+        return self._own(sets).union(self.settled)
+
+
+@dataclass
+class Run:
+    """Centers of a k-means run, its passes so far and the summed move of the last one."""
+
+    centers: list[Center]
+    passes: int = 0
+    moved_km: float = math.inf
+
+
+def run_passes(points: DataFrame, starts: list[list[Center]], assigner, centroid: str = "mean_z", tol_km: float = 0.1, max_iter: int | None = None) -> list[Run]:
+    """Runs over the same ``points`` from several sets of centers, each until it moves ``tol_km`` or less or made ``max_iter`` passes.
+
+    ``assigner`` is a :class:`PointCubes`; for a single run, it may be one that compares all points with all centers.
+    """
+    lat, lon = vector_to_latlon("mx", "my", "mz", centroid)
+    vector = [c.alias(a) for a, c in zip("xyz", cartesian(lat, lon))]
+    runs, unsettled, covered = [Run(centers) for centers in starts], None, []
+    try:
+        while running := [r for r in runs if r.moved_km > tol_km and (max_iter is None or r.passes < max_iter)]:
+            if unsettled and not unsettled.hold_for([r.centers for r in covered]):
+                unsettled.points.unpersist()
+                unsettled = None
+            every = unsettled is None
+            covered = running if every else covered
+            sets = [r.centers for r in covered]
+            rows = assigner.sums(points, *sets) if every else unsettled.sums(sets)
+            sums = rows.groupBy("cluster_id").agg(*[F.sum(c).alias(c) for c in SUMS], *mean_vector())
+            found = {r.cluster_id: r for r in sums.select("cluster_id", *SUMS, lat.alias("lat"), lon.alias("lon"), *vector).collect()}
+            start, reach = 0, []
+            for run, old in zip(covered, sets):
+                both = [(c, found[start + i]) for i, c in enumerate(old) if start + i in found]
+                start += len(old)
+                if not any(run is r for r in running):
+                    continue
+                new = [Center(i, r.lat, r.lon, r.x, r.y, r.z) for i, (_, r) in enumerate(both)]
+                moves = [_move_km(assigner.method, c, n) for (c, _), n in zip(both, new)]
+                run.centers, run.passes, run.moved_km = new, run.passes + 1, sum(moves)
+                reach.append(REACH * max(moves))
+            if every and isinstance(assigner, PointCubes) and any(r.moved_km > tol_km for r in running):
+                unsettled = assigner.unsettled(points, sets, reach)
+                if unsettled:
+                    unsettled.settle({i: [r[c] for c in SUMS] for i, r in found.items()})
+        return runs
+    finally:
+        if unsettled:
+            unsettled.points.unpersist()
+
 
 def kmeans(
     points: DataFrame,
@@ -379,13 +482,8 @@ def kmeans(
         if not current:
             raise ValueError("no initial centers")
         assigner = point_cubes(pts, method, n_rows, len(current)) or _Assigner(method)
-        lat, lon = vector_to_latlon("mx", "my", "mz", centroid)
-        vector = [c.alias(a) for a, c in zip("xyz", cartesian(lat, lon))]
-        moved, passes = math.inf, 0
-        while moved > tol_km and (max_iter is None or passes < max_iter):
-            found = assigner.sums(pts, current).groupBy("cluster_id").agg(*mean_vector()).select("cluster_id", lat.alias("lat"), lon.alias("lon"), *vector).collect()
-            found = [(current[r.cluster_id], Center(i, r.lat, r.lon, r.x, r.y, r.z)) for i, r in enumerate(sorted(found, key=lambda r: r.cluster_id))]
-            moved, current, passes = sum(_move_km(method, old, new) for old, new in found), [new for _, new in found], passes + 1
+        run = run_passes(pts, [current], assigner, centroid, tol_km, max_iter)[0]
+        current, passes, moved = run.centers, run.passes, run.moved_km
         converged = moved <= tol_km
 
         sizes = {r.cluster_id: r.n for r in assigner.sums(pts, current).groupBy("cluster_id").agg(F.sum("n").alias("n")).collect()}

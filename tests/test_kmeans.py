@@ -262,6 +262,26 @@ def test_a_pass_reads_only_points_near_borders(spark, method):
     assert counts == dict(enumerate(np.bincount(squares.argmin(1)).tolist()))
 
 
+def test_later_passes_read_only_points_that_can_change_cluster(spark, monkeypatch):
+    import geocluster.operators.kmeans as km
+    from geocluster.functions.geometry import with_cartesian
+    from geocluster.operators.nearest import collect_centers
+
+    rng = np.random.default_rng(5)
+    pts = np.stack([rng.uniform(30, 40, 20_000), rng.uniform(-120, -110, 20_000)], 1)
+    df = with_cartesian(spark.createDataFrame([(float(a), float(b)) for a, b in pts], "lat double, lon double")).cache()
+    places = [(0, 32.0, -118.0), (1, 38.0, -112.0), (2, 33.0, -111.0)]
+    starts = [collect_centers(spark.createDataFrame(places[:k], "cluster_id int, lat double, lon double")) for k in (2, 3)]
+    whole, short, sums = [], [], km.UnsettledPoints.sums
+    by_cubes = km.PointCubes(df, "great_circle", len(pts), 5)
+    all_sums = by_cubes.sums
+    by_cubes.sums = lambda *args: whole.append(1) or all_sums(*args)
+    monkeypatch.setattr(km.UnsettledPoints, "sums", lambda self, sets: short.append(self.points.count()) or sums(self, sets))
+    found = km.run_passes(df, starts, by_cubes, max_iter=12)
+    assert short and max(short) < len(pts) and len(whole) + len(short) == max(r.passes for r in found)
+    assert found == [km.run_passes(df, [start], km._Assigner("great_circle"), max_iter=12)[0] for start in starts]
+
+
 def test_runs_over_shared_points_are_the_same_by_cubes(spark, data_root, monkeypatch):
     import geocluster.operators.kmeans as km
     from geocluster.plans.clustering import kmeans_elbow_centers
