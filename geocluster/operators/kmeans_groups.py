@@ -8,7 +8,7 @@ averages them per cluster, combined on the map side.
 Groups may also share all points, as when several starts are compared. Then the points
 are stored once, and a pass copies them only for the groups that still run. Such groups are
 few; with ``cubes`` (see :class:`geocluster.operators.kmeans.PointCubes`), their centers go
-through the driver, and a pass copies only the points near a border between clusters.
+through the driver, and a pass copies only the points that can still change cluster.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geocluster.functions.geometry import cartesian, chord_from_vectors, vector_to_latlon
-from geocluster.operators.kmeans import PointCubes, mean_vector
+from geocluster.operators.kmeans import PointCubes, run_passes
 from geocluster.operators.nearest import BROADCAST_MAX, Center, pack_centers
 from geocluster.session import checkpoint_root
 
@@ -76,14 +76,16 @@ def kmeans_by_group(
         return centers if keep_ids else F.transform(centers, lambda c, i: c.withField("id", i.cast("int")))
 
     state = pack_centers(init, [group]).select(group, numbered(F.col("_centers")).alias("_centers"), F.lit(0).alias("iterations"), F.lit(False).alias("done")).checkpoint()
+    if cubes:
+        groups = state.select(group, "_centers").collect()
+        runs = run_passes(points, [[Center(*c) for c in g["_centers"]] for g in groups], cubes, tol_km=tol_km)
+        rows = [(g[group], [(c.cluster_id, c.lat, c.lon, c.x, c.y, c.z) for c in r.centers], r.passes) for g, r in zip(groups, runs)]
+        return points.sparkSession.createDataFrame(rows, state.drop("done").schema)
     lat, lon = vector_to_latlon("mx", "my", "mz")
     moved = lambda old, c: chord_from_vectors(*[F.filter(old, lambda o: o["id"] == c["id"])[0][a] for a in XYZ], *[c[a] for a in XYZ])
     while not state.where("not done").isEmpty():
         running = state.where("not done")
-        if cubes:
-            means = sums_of_groups(cubes, points, running, group, mean_vector())
-        else:
-            means = label_groups(points, running, group, shared).groupBy(group, "cluster_id").agg(*[F.avg(a).alias(f"m{a}") for a in XYZ])
+        means = label_groups(points, running, group, shared).groupBy(group, "cluster_id").agg(*[F.avg(a).alias(f"m{a}") for a in XYZ])
         means = means.select(group, F.col("cluster_id").alias("id"), lat.alias("lat"), lon.alias("lon"))
         means = means.withColumns(dict(zip(XYZ, cartesian("lat", "lon")))).groupBy(group).agg(F.array_sort(F.collect_list(F.struct("id", "lat", "lon", *XYZ))).alias("_new"))
         shift = F.aggregate("_new", F.lit(0.0), lambda total, c: total + moved(F.col("_centers"), c))
