@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geocluster.session import release_finished_steps
+
 #: Columns that name a document: two hashes of its id and text.
 DOC = ["_doc1", "_doc2"]
 
@@ -88,6 +90,7 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         # Dealt out anew, the intervals are a shuffle of their own, and Spark can then split the copies of a very common run.
         later = here.join(intervals.repartition("first"), ["n", "head", "tail"]).where(place > F.col("first")).select(*DOC, "begin_line", "end_line").checkpoint()
         copies = later if copies is None else copies.union(later)
+        release_finished_steps(docs.sparkSession)
         if 2 * depth > min_words:
             break
         further = Window.partitionBy(*DOC).orderBy("pos").rangeBetween(depth, depth)

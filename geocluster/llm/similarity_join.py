@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from geocluster.llm.batches import by_bytes, maybe_broadcast, mixed, word_hashes
 from geocluster.llm.components import connected_components
+from geocluster.session import release_finished_steps
 
 #: Prefix shingles that meet in one slot, about, and the least number of slots.
 SLOT_SHINGLES, LEAST_SLOTS = 1_000_000, 64
@@ -236,6 +237,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     sets = sets.withColumn("spare", spare.cast("int")).where("spare >= 0")
     cost = F.aggregate(F.slice("tokens", 1, F.col("spare") + 1), F.lit(0).cast("long"), lambda a, t: a + t["docs"]) / (F.col("spare") + 1)
     sets = sets.withColumn("matches", F.least(1 + F.floor(F.log2(cost)), F.size("tokens") - F.col("spare")).cast("int")).checkpoint()
+    release_finished_steps(docs.sparkSession)
 
     def prefix(extra: Column) -> DataFrame:
         return sets.select("id", "n", "matches", F.size("tokens").alias("met"), F.explode(F.slice("tokens", 1, F.col("spare") + extra)["token"]).alias("token"))
@@ -252,6 +254,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     members = members.join(mixed_lists, "token").checkpoint()
     outsiders = members.where("group <> main").groupBy("token").agg((F.count("*") > FEW_OUTSIDERS).alias("long"))
     members = members.join(outsiders, "token").checkpoint()
+    release_finished_steps(docs.sparkSession)
     far_pairs = _differing_alike(members.where("long").select("head", "main", "id", "group").distinct(), sets, percent)
 
     x, y = (members.where("not long").select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "met", "matches", "group", "main")]) for side in "xy")
@@ -260,6 +263,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     pairs = x.where("group_x <> main_x").join(y, "token").where((F.col("group_x") != F.col("group_y")) & once & _fits("x", "y", percent))
     # Lists with different main groups meet a pair in different directions.
     pairs = pairs.groupBy(F.least("id_x", "id_y").alias("x"), F.greatest("id_x", "id_y").alias("y")).agg(F.count("*").alias("shared"), F.first(F.least("matches_x", "matches_y")).alias("least"))
+    release_finished_steps(docs.sparkSession)
     links = links.union(_similar(pairs.where("shared >= least").select("x", "y").union(far_pairs).distinct(), sets, percent))
     found = connected_components(links)
 
