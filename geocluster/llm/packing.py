@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geocluster.llm.batches import by_bytes
-from geocluster.llm.token_cache import WordEncoder, without_space, worker_encoder
+from geocluster.llm.token_cache import WordEncoder, worker_encoder
 
 
 def word_encoder(content: str) -> WordEncoder:
@@ -42,9 +42,9 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096,
         encoder = worker_encoder(content.value, word_encoder)
         for batch in batches:
             for first, texts in by_bytes(batch.column(1)):
-                rows = []
-                for i, ids in enumerate(encoder.values(map(without_space, texts))):
-                    data = b"".join([*ids, end])
+                rows, (ids, stops) = [], encoder.text_ids(texts)
+                for i, found in enumerate(np.split(ids, stops[:-1])):
+                    data = found.tobytes() + end
                     for piece, at in enumerate(range(0, len(data), 4 * capacity)):
                         part = data[at : at + 4 * capacity]
                         rows.append((first + i, piece, at // 4, len(part) // 4, zlib.crc32(part)))

@@ -11,15 +11,16 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from array import array
 from collections.abc import Callable, Iterable
 
 import numpy as np
+import pyarrow as pa
 
-#: What the tokenizers and Unicode call white space.
-SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: What the tokenizers and Unicode call white space, beyond ASCII and in all.
+WIDE_SPACE = r"\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+SPACE = r"\t-\r " + WIDE_SPACE
 WITH_SPACE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-WITHOUT_SPACE = re.compile(f"[^{SPACE}]+")
+_WIDE = re.compile(f"[{WIDE_SPACE}]")
 #: Pieces kept per worker, and the longest piece that is kept.
 MAX_PIECES, MAX_PIECE_CHARS = 400_000, 64
 #: New pieces are encoded in batches of about this many characters.
@@ -28,13 +29,6 @@ BATCH_CHARS = 200_000
 _LOADED: dict[str, "PieceEncoder"] = {}
 
 
-def without_space(text: str) -> list[str]:
-    """Pieces of a text whose white space yields no token."""
-    if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # str.split() also cuts at these separators
-        return WITHOUT_SPACE.findall(text)
-    return text.split()
-
-
 class PieceEncoder:
     """Encodes lists of pieces; ``as_counts`` keeps token counts instead of ids."""
 
@@ -76,43 +70,97 @@ def worker_encoder(source: str, load: Callable[[str], PieceEncoder]) -> PieceEnc
     return _LOADED[key]
 
 
-#: A word of Latin letters, with at most a space before and a comma or full stop after it.
-_PLAIN = re.compile("( ?[a-zA-ZÀ-ÖØ-öø-įı-ž]+)([,.]?)")
+#: Which bytes of UTF-8 text are white space, and which ASCII letters.
+_BYTES = np.arange(256, dtype=np.uint8)
+_IS_SPACE = np.isin(_BYTES, [*range(9, 14), 32])
+_IS_LETTER = np.isin(_BYTES | 32, range(97, 123)) & (_BYTES < 128)
+
+#: A word of Latin letters, with at most a space before and a few punctuation marks after it.
+_PLAIN = re.compile("( ?[a-zA-ZÀ-ÖØ-öø-įı-ž]+)([!-/:-@[-`{-~]{0,3})")
 _PROBES = ["Word", "word.", "Äpfel,", "élève", "straße", "ŠKODA", "Thereandbackagain."]
 
 
 class WordEncoder(PieceEncoder):
     """For byte-level tokenizers that encode runs of letters as words, in lower case or as they are.
 
-    Where white space yields no token, pieces must come without it. Most new pieces are a plain word, and the tokenizer's model encodes it
-    directly, past the steps that find words in a text. Whether the tokenizer is
-    of that kind is tried on a few words first; if not, everything takes the
-    full way.
+    Where white space yields no token, pieces must come without it. Most new
+    pieces are a plain word, and the tokenizer's model encodes them together,
+    past the steps that find words in a text. Whether the tokenizer is of that
+    kind is tried on a few words first; if not, everything takes the full way.
     """
 
     def __init__(self, tokenizer, lower: bool):
         super().__init__(tokenizer)
         self._lower = lower
         from geocluster.llm.byte_bpe import byte_characters
-
-        characters = byte_characters()
-        self._spelled = {i: "".join(characters[b] for b in chr(i).encode()) for i in (0x20, *range(0x80, 0x180))}
-        self._model = tokenizer.model
-        self._marks = dict(zip((",", "."), super()._encode([",", "."]))) | {"": b""}
-        self._direct = [self._plain(_PLAIN.fullmatch(p)) for p in _PROBES] == super()._encode(_PROBES)
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self._characters = np.array([ord(c) for c in byte_characters()], "<u4")
+        self._characters[ord("\n")] = ord("\n")
+        self._words_only = Tokenizer(tokenizer.model)
+        self._words_only.pre_tokenizer = pre_tokenizers.CharDelimiterSplit("\n")
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None) or ""
+        vocab = tokenizer.get_vocab()
+        self._lengths = np.zeros(max(vocab.values()) + 1, np.int64)
+        self._lengths[[*vocab.values()]] = [len(token.removesuffix(suffix)) for token in vocab]
+        # Words end before these marks, which no added token contains.
+        self._added = {c for token in tokenizer.get_added_tokens_decoder().values() for c in token.content}
+        marks = [c for c in map(chr, range(33, 127)) if not c.isalnum() and c not in self._added]
+        self._marks = {"": b""} | dict(zip(marks, super()._encode(marks)))
+        self._is_mark = np.isin(_BYTES, [ord(c) for c in marks])
+        probes = _PROBES + ["Word" + c for c in marks]
         if not lower:
-            spaced = [" " + p for p in _PROBES]
-            self._direct &= [self._plain(_PLAIN.fullmatch(p)) for p in spaced] == super()._encode(spaced)
-
-    def _plain(self, match: re.Match) -> bytes:
-        word = match[1].lower() if self._lower else match[1]
-        if not word.isascii() or word[0] == " ":
-            word = word.translate(self._spelled)
-        return array("I", [t.id for t in self._model.tokenize(word)]).tobytes() + self._marks[match[2]]
+            probes += [" " + p for p in probes]
+        self._direct = self._plain([_PLAIN.fullmatch(p) for p in probes]) == super()._encode(probes)
+
+    def _plain(self, matches: list[re.Match]) -> list[bytes]:
+        """The ids of plain words, encoded together; the tokens' lengths tell where each word ends."""
+        text = "\n".join([m[1] for m in matches])
+        codes = np.frombuffer(f"{text.lower() if self._lower else text}\n".encode(), np.uint8)
+        text = self._characters[codes].tobytes().decode("utf-32-le")
+        ids = np.array(self._words_only.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(codes == ord("\n"))
+        stops = (4 * np.searchsorted(np.cumsum(self._lengths[ids]), ends - np.arange(len(ends)), "right")).tolist()
+        data = ids.tobytes()
+        return [data[a:b] + self._marks[m[2]] for a, b, m in zip([0, *stops], stops, matches)]
 
     def _encode(self, pieces: list[str]) -> list[bytes]:
         if not self._direct:
             return super()._encode(pieces)
         found = [_PLAIN.fullmatch(p) for p in pieces]
+        new = [m for m in {match[2] for match in found if match}.difference(self._marks) if self._added.isdisjoint(m)]
+        self._marks.update(zip(new, super()._encode(new)))
+        found = [match if match and match[2] in self._marks else None for match in found]
+        plain = iter(self._plain([match for match in found if match]))
         rest = iter(super()._encode([p for p, match in zip(pieces, found) if not match]))
-        return [self._plain(match) if match else next(rest) for match in found]
+        return [next(plain if match else rest) for match in found]
+
+    def text_ids(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and where each text's ids end. White space must yield no token.
+
+        The words are found and compared as arrays of bytes, so only the
+        different ones become Python objects. A word counts as the same in upper
+        and lower case, and whatever punctuation follows it, when the tokenizer
+        treats it so.
+        """
+        data = [(t if t.isascii() else _WIDE.sub(" ", t)).encode() for t in texts]
+        ends = np.cumsum([len(t) + 1 for t in data])
+        codes = np.frombuffer(b"\n".join([*data, b""]), np.uint8)
+        space = _IS_SPACE[codes]
+        begins = ~space
+        begins[1:] &= space[:-1]
+        if self._direct:
+            begins[1:] |= self._is_mark[codes[1:]] & _IS_LETTER[codes[:-1]]
+        words_before = np.searchsorted(np.flatnonzero(begins), ends)
+        codes, begins = codes[~space], np.flatnonzero(begins[~space])
+        edges = np.append(begins, len(codes)).astype(np.int32)
+        if self._direct and self._lower and len(codes):
+            only_letters = np.logical_and.reduceat(_IS_LETTER[codes], begins)
+            codes |= np.repeat(only_letters.astype(np.uint8) << 5, np.diff(edges))
+        words = pa.StringArray.from_buffers(len(begins), pa.py_buffer(edges), pa.py_buffer(codes)).dictionary_encode()
+        found = self.values([words.dictionary.to_numpy(zero_copy_only=False).tolist()])[0]
+        ids, sizes = np.frombuffer(b"".join(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found)) // 4
+        word = words.indices.to_numpy()
+        n, first = sizes[word], (np.cumsum(sizes) - sizes)[word]
+        stops = np.concatenate(([0], np.cumsum(n)))
+        return ids[np.repeat(first - stops[:-1], n) + np.arange(stops[-1])], stops[words_before]

@@ -93,6 +93,20 @@ def test_packing_places_every_piece_without_gaps(docs):
     assert packing.pack(pieces.limit(0)).count() == 0
 
 
+@needs_tokenizers
+def test_a_word_is_encoded_once_however_it_is_written():
+    with open(os.path.join(TOKENIZERS, "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = packing.word_encoder(f.read())
+    # Made-up text, special strings included.
+    parts = ["Harbour", "harbour,", "HARBOUR!?", "harbour's", "É", "é.", "H\u0331", "=\u0338", "7", "×.", "海", "<|endoftext|>", "<|ENDOFTEXT|>", " ", "\n", "\xa0", "\x1c"]
+    rng = random.Random(5)
+    texts = ["Harbour harbour, HARBOUR! harbour.", "", *("".join(rng.choices(parts, k=12)) for _ in range(2000))]
+    encoder.text_ids(texts[:1])
+    assert set(encoder.known) == {"harbour", ",", "!", "."}
+    ids, ends = encoder.text_ids(texts)
+    assert [x.tolist() for x in np.split(ids, ends[:-1])] == [x.ids for x in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_packing_plan_is_full_where_lengths_allow():
     counts = {40: 1000, 24: 1000, 60: 500, 4: 500, 3: 7}
     plan = packing.packing_plan(counts, 64)
