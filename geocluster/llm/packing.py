@@ -20,6 +20,9 @@ from pyspark.sql import types as T
 from geocluster.llm.batches import by_bytes
 from geocluster.llm.token_cache import WordEncoder, worker_encoder
 
+#: Bytes of text whose words are looked up at once.
+TEXT_BYTES = 1_000_000
+
 
 def word_encoder(content: str) -> WordEncoder:
     from tokenizers import Tokenizer
@@ -41,7 +44,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(content.value, word_encoder)
         for batch in batches:
-            for first, texts in by_bytes(batch.column(1)):
+            for first, texts in by_bytes(batch.column(1), TEXT_BYTES):
                 rows, (ids, stops) = [], encoder.text_ids(texts)
                 for i, found in enumerate(np.split(ids, stops[:-1])):
                     data = found.tobytes() + end

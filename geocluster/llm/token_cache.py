@@ -24,7 +24,7 @@ _WIDE = re.compile(f"[{WIDE_SPACE}]")
 #: Pieces kept per worker, and the longest piece that is kept.
 MAX_PIECES, MAX_PIECE_CHARS = 400_000, 64
 #: New pieces are encoded in batches of about this many characters.
-BATCH_CHARS = 200_000
+BATCH_CHARS = 50_000
 
 _LOADED: dict[str, "PieceEncoder"] = {}
 
